@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import dimensions as dims
-from encore.operators import facts
+from encore.operators import facts, reports
 from encore.plans import etl
 from encore.schemas import SONGS_SCHEMA, TIME_SCHEMA
 from encore.sources.tables import (
@@ -166,3 +166,115 @@ def read_stored_songs(spark: SparkSession, folder: str) -> DataFrame:
     etl.store_songs(_songs(spark, folder), table_path(root, etl.SONGS))
     return read_table(spark, table_path(root, etl.SONGS), SONGS_SCHEMA)
 
+
+
+# --- reports ------------------------------------------------------------------------
+
+
+def _fact(spark, folder):
+    return facts.resolved_plays(_plays(spark, folder), _songs(spark, folder))
+
+
+def top_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty songs with the most fact rows, with distinct listeners."""
+    return reports.top_by_plays(_fact(spark, folder), "song_id", 20)
+
+
+def top_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty artists with the most fact rows, with distinct listeners."""
+    return reports.top_by_plays(_fact(spark, folder), "artist_id", 20)
+
+
+def plays_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per UTC hour of day."""
+    return reports.plays_by_hour(_plays(spark, folder))
+
+
+def weekday_hour_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per weekday and hour."""
+    return reports.weekday_hour_plays(_plays(spark, folder))
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and distinct active and paying users per UTC day."""
+    return reports.daily_active_users(_plays(spark, folder))
+
+
+def plays_by_level_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, listeners and hours per month and level."""
+    return reports.plays_by_level_month(_plays(spark, folder))
+
+
+def listening_time_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user plays, listening time and play-time range."""
+    return reports.listening_time_per_user(_plays(spark, folder))
+
+
+def plays_by_user_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, listeners and paid share per user location."""
+    return reports.plays_by_user_location(_plays(spark, folder))
+
+
+def user_agent_platforms(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, plays and users per client platform."""
+    return reports.user_agent_platforms(_events(spark, folder))
+
+
+def page_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and users per UTC day and page."""
+    return reports.page_counts_by_day(_events(spark, folder))
+
+
+def error_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed and redirected requests per UTC day."""
+    return reports.error_rate_by_day(_events(spark, folder))
+
+
+def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One activity profile row per user."""
+    return reports.user_activity_summary(_events(spark, folder))
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per app session."""
+    return reports.user_sessions(_events(spark, folder))
+
+
+def user_latest_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's level and profile from their latest event."""
+    return reports.user_latest_level(_events(spark, folder))
+
+
+def event_time_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct event time with its whole-second timestamp and calendar parts."""
+    return reports.event_time_parts(_events(spark, folder))
+
+
+def timestamp_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each play second written as text and parsed back."""
+    return reports.timestamp_text_roundtrip(_plays(spark, folder))
+
+
+def preview_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The five earliest rows of the time dimension."""
+    return reports.preview_time(dims.time_dimension(_plays(spark, folder)), 5)
+
+
+def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-arriving events per daily file."""
+    return reports.late_arrivals_report(_events(spark, folder))
+
+
+def event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct events at their earliest arrival day, with their copies."""
+    return reports.event_dedup(_events(spark, folder))
+
+
+def title_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of plays whose title finds a catalogue song."""
+    return reports.title_match_rate(_plays(spark, folder), _songs(spark, folder))
+
+
+def unmatched_play_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Played titles that find no catalogue song."""
+    return reports.unmatched_play_titles(_plays(spark, folder), _songs(spark, folder))
