@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import dimensions as dims
-from encore.operators import facts, reports
+from encore.operators import facts, journeys, quality, reports, sketches
 from encore.plans import etl
 from encore.schemas import SONGS_SCHEMA, TIME_SCHEMA
 from encore.sources.tables import (
@@ -278,3 +278,83 @@ def title_match_rate(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_play_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Played titles that find no catalogue song."""
     return reports.unmatched_play_titles(_plays(spark, folder), _songs(spark, folder))
+
+
+# --- quality, journeys and sketches -------------------------------------------------
+
+
+def catalogue_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of missing keys, placeholders, repeats and conflicts in the catalogue."""
+    return quality.catalogue_quality_report(_records(spark, folder))
+
+
+def event_log_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking each rule the star schema relies on."""
+    return quality.event_log_validation(_events(spark, folder))
+
+
+def artists_with_conflicting_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists with several rows in the artists dimension."""
+    return quality.artists_with_conflicting_attributes(dims.artists_dimension(_records(spark, folder)))
+
+
+def users_with_conflicting_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with several rows in the users dimension."""
+    return quality.users_with_conflicting_attributes(dims.users_dimension(_plays(spark, folder)))
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, standard deviation, minimum and maximum of every numeric input column."""
+    return quality.profile_columns(
+        _records(spark, folder), "song_records", quality.SONG_RECORD_NUMERIC_COLUMNS
+    ).unionByName(quality.profile_columns(_events(spark, folder), "event_log", quality.EVENT_LOG_NUMERIC_COLUMNS))
+
+
+def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Users at each step from free towards paying."""
+    return journeys.upgrade_funnel(_events(spark, folder))
+
+
+def churned_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who cancelled, with their listening before and activity after."""
+    return journeys.churned_users(_events(spark, folder))
+
+
+def registration_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Active users per registration cohort and month."""
+    return journeys.registration_cohort_retention(_events(spark, folder))
+
+
+def guest_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Guest sessions and registrations per day."""
+    return journeys.guest_conversion(_events(spark, folder))
+
+
+def session_length_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and percentiles of plays per user session."""
+    return journeys.session_length_stats(_events(spark, folder))
+
+
+def top_songs_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most played songs of each month, ties kept."""
+    return journeys.top_songs_per_month(_fact(spark, folder), 5)
+
+
+def approx_daily_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily plays with an approximate count of distinct users."""
+    return sketches.approx_daily_distinct_users(_plays(spark, folder))
+
+
+def approx_play_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of played song length."""
+    return sketches.approx_play_length_quantiles(_plays(spark, folder))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs holding at least half a percent of all plays."""
+    return sketches.heavy_hitter_songs(_plays(spark, folder), 0.005)
+
+
+def sample_plays_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded one-percent sample of plays, independent within every level."""
+    return sketches.sample_plays_by_level(dims.song_plays(_events(spark, folder)).drop("start_time"), 0.01, 42)

@@ -28,7 +28,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("0",)
-        return ("f", round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}"))
+        return ("f", float(f"{v:.9g}"))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm_value(x) for x in v))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
