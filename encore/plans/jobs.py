@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.operators import dimensions as dims
 from encore.operators import facts, journeys, quality, reports, sketches
 from encore.plans import etl
-from encore.schemas import SONGS_SCHEMA, TIME_SCHEMA
+from encore.schemas import EVENT_SCHEMA, SONG_RECORD_SCHEMA, SONGS_SCHEMA, TIME_SCHEMA, struct_of
+from encore.sources import raw_json
 from encore.sources.tables import (
     fresh_location,
     load_event_log,
@@ -58,6 +60,10 @@ def _songs(spark, folder):
     return dims.songs_dimension(_records(spark, folder))
 
 
+PARSED_EVENT_SCHEMA = struct_of([("file_name", T.StringType()), ("line_no", T.LongType())] + [(f.name, f.dataType) for f in EVENT_SCHEMA.fields])
+PARSED_SONG_SCHEMA = struct_of([("path", T.StringType())] + [(f.name, f.dataType) for f in SONG_RECORD_SCHEMA.fields])
+
+
 # --- plays and dimensions -----------------------------------------------------------
 
 
@@ -358,3 +364,52 @@ def approx_heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
 def sample_plays_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded one-percent sample of plays, independent within every level."""
     return sketches.sample_plays_by_level(dims.song_plays(_events(spark, folder)).drop("start_time"), 0.01, 42)
+
+
+# --- raw JSON -----------------------------------------------------------------------
+
+LINE_KEYS = ["file_name", "line_no"]
+
+
+def _parsed_log_lines(spark, folder):
+    lines = spark.read.parquet(log_lines_path(folder))
+    return raw_json.parse_strict(lines, "line", EVENT_SCHEMA, LINE_KEYS)
+
+
+def _parsed_song_files(spark, folder):
+    files = spark.read.parquet(song_files_path(folder))
+    return raw_json.parse_strict(files, "body", SONG_RECORD_SCHEMA, ["path"])
+
+
+def scan_json_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse raw log lines strictly; store events and quarantined lines; return the stored events."""
+    root = fresh_location(spark, "log-lines")
+    parsed = _parsed_log_lines(spark, folder)
+    events_path, quarantine_path = table_path(root, "events"), table_path(root, "quarantine")
+    write_table(raw_json.parsed_rows(parsed, LINE_KEYS, EVENT_SCHEMA), events_path)
+    write_table(raw_json.rejected_rows(parsed, LINE_KEYS, "line"), quarantine_path)
+    return read_table(spark, events_path, PARSED_EVENT_SCHEMA)
+
+
+def malformed_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw log lines that are not valid events under the declared schema."""
+    return raw_json.rejected_rows(_parsed_log_lines(spark, folder), LINE_KEYS, "line")
+
+
+def scan_json_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse raw catalogue files strictly; store songs and quarantined files; return the stored songs."""
+    root = fresh_location(spark, "song-files")
+    parsed = _parsed_song_files(spark, folder)
+    songs_path, quarantine_path = table_path(root, "song_records"), table_path(root, "quarantine")
+    write_table(raw_json.parsed_rows(parsed, ["path"], SONG_RECORD_SCHEMA), songs_path)
+    write_table(raw_json.rejected_rows(parsed, ["path"], "body"), quarantine_path)
+    return read_table(spark, songs_path, PARSED_SONG_SCHEMA)
+
+
+def infer_json_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The schema implied by all raw log lines and all raw song files, one row per field."""
+    lines = spark.read.parquet(log_lines_path(folder))
+    files = spark.read.parquet(song_files_path(folder))
+    return raw_json.field_kinds(lines, "line", "log_lines").unionByName(
+        raw_json.field_kinds(files, "body", "song_files")
+    )
