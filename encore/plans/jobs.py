@@ -9,6 +9,8 @@ they read back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -413,3 +415,49 @@ def infer_json_schema(spark: SparkSession, folder: str) -> DataFrame:
     return raw_json.field_kinds(lines, "line", "log_lines").unionByName(
         raw_json.field_kinds(files, "body", "song_files")
     )
+
+
+# --- stored-table maintenance ---------------------------------------------------------
+
+
+def insert_select_songplays(spark: SparkSession, folder: str) -> DataFrame:
+    """Create an empty songplays table, append the strict rows by column-listed INSERT, return its content."""
+    from encore.plans import maintenance
+
+    name = f"songplays_{uuid.uuid4().hex}"
+    maintenance.create_songplays_table(spark, name, table_path(fresh_location(spark, "insert"), etl.SONGPLAYS))
+    maintenance.insert_strict_songplays(spark, name, facts.strict_songplays(_plays(spark, folder), _records(spark, folder)))
+    return spark.table(name)
+
+
+def songplays_month_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star schema, then rebuild only December 2026 of songplays; return that partition."""
+    from encore.plans import maintenance
+
+    root = fresh_location(spark, "star")
+    etl.etl_star_schema(spark, song_records_path(folder), event_log_path(folder), root)
+    path = table_path(root, etl.SONGPLAYS)
+    songs = etl.read_songs_table(spark, table_path(root, etl.SONGS))
+    maintenance.rebuild_songplays_month(spark, _events(spark, folder), songs, path, 2026, 12)
+    stored = read_table(spark, path, etl.SONGPLAYS_SCHEMA)
+    return stored.where((F.col("year") == 2026) & (F.col("month") == 12)).drop("songplay_id")
+
+
+def compact_songs_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the songs table, compact it in place, and return its rows read back."""
+    from encore.plans import maintenance
+
+    root = fresh_location(spark, "star")
+    etl.etl_song_data(spark, song_records_path(folder), root)
+    path = table_path(root, etl.SONGS)
+    maintenance.compact_songs_table(spark, path)
+    return etl.read_songs_table(spark, path)
+
+
+def etl_incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the catalogue, then load the log one daily file at a time; stored row counts."""
+    from encore.plans import incremental
+
+    root = fresh_location(spark, "daily")
+    etl.etl_song_data(spark, song_records_path(folder), root)
+    return incremental.load_daily(spark, event_log_path(folder), root)
