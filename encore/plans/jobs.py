@@ -461,3 +461,85 @@ def etl_incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_location(spark, "daily")
     etl.etl_song_data(spark, song_records_path(folder), root)
     return incremental.load_daily(spark, event_log_path(folder), root)
+
+
+# --- streaming ----------------------------------------------------------------------
+
+
+def _stream_root(spark):
+    root = fresh_location(spark, "stream")
+    return root, root + "/_checkpoints"
+
+
+def stream_songplays(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into the songplays table and return the stored rows."""
+    from encore.streaming import jobs as streams
+
+    root, checkpoints = _stream_root(spark)
+    out = table_path(root, etl.SONGPLAYS)
+    streams.stream_songplays(
+        streams.event_stream(spark, event_log_path(folder)), _songs(spark, folder), out, checkpoints + "/songplays"
+    )
+    return read_table(spark, out, etl.SONGPLAYS_SCHEMA)
+
+
+def stream_plays_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into per-minute play counts and return the stored windows."""
+    from encore.streaming import jobs as streams
+
+    root, checkpoints = _stream_root(spark)
+    out = table_path(root, "plays_per_minute")
+    streams.stream_plays_per_minute(streams.event_stream(spark, event_log_path(folder)), out, checkpoints + "/minutes")
+    return spark.read.parquet(out).select("window_start", "plays")
+
+
+def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log through deduplication and return the distinct events passed on."""
+    from encore.streaming import jobs as streams
+
+    root, checkpoints = _stream_root(spark)
+    out = table_path(root, "events")
+    streams.stream_dedup_events(streams.event_stream(spark, event_log_path(folder)), out, checkpoints + "/dedup")
+    return spark.read.schema(EVENT_SCHEMA).parquet(out)
+
+
+def stream_user_level_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into the stored table of current user levels and return it."""
+    from encore.streaming import jobs as streams
+
+    root, checkpoints = _stream_root(spark)
+    out = table_path(root, "user_levels")
+    streams.stream_user_level_upsert(streams.event_stream(spark, event_log_path(folder)), out, checkpoints + "/levels")
+    return streams.user_levels(spark.read.parquet(out))
+
+
+def stream_session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into per-session summaries and return the stored rows."""
+    from encore.streaming import jobs as streams
+
+    root, checkpoints = _stream_root(spark)
+    out = table_path(root, "sessions")
+    streams.stream_session_summary(streams.event_stream(spark, event_log_path(folder)), out, checkpoints + "/sessions")
+    return streams.session_rows(spark.read.parquet(out))
+
+
+def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into daily plays and distinct users and return the stored days."""
+    from encore.streaming import jobs as streams
+
+    root, checkpoints = _stream_root(spark)
+    out = table_path(root, "daily_users")
+    streams.stream_daily_active_users(streams.event_stream(spark, event_log_path(folder)), out, checkpoints + "/daily")
+    return spark.read.parquet(out).select("day", "plays", "active_users", "paid_users")
+
+
+def stream_log_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream raw log lines into events and quarantine tables and return the landed events."""
+    from encore.streaming import jobs as streams
+
+    root, checkpoints = _stream_root(spark)
+    events_out, quarantine_out = table_path(root, "events"), table_path(root, "quarantine")
+    streams.stream_log_lines_ingest(
+        streams.line_stream(spark, log_lines_path(folder)), events_out, quarantine_out, checkpoints + "/lines"
+    )
+    return read_table(spark, events_out, PARSED_EVENT_SCHEMA)
