@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators import dimensions as dims
-from encore.operators import facts, journeys, quality, reports, sketches
+from encore.operators import facts, journeys, quality, reports, sessions, sketches
 from encore.plans import etl
 from encore.schemas import EVENT_SCHEMA, SONG_RECORD_SCHEMA, SONGS_SCHEMA, TIME_SCHEMA, struct_of
 from encore.sources import raw_json
@@ -543,3 +543,25 @@ def stream_log_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
         streams.line_stream(spark, log_lines_path(folder)), events_out, quarantine_out, checkpoints + "/lines"
     )
     return read_table(spark, events_out, PARSED_EVENT_SCHEMA)
+
+
+# --- ordered sequences ----------------------------------------------------------------
+
+
+def sessionize_by_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Listening sessions per user rebuilt from event times with a 30-minute idle gap."""
+    return sessions.sessionize_by_gap(_events(spark, folder))
+
+
+def song_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of which song follows which within a session."""
+    return sessions.song_transitions(_events(spark, folder))
+
+
+def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the log into a stored slowly changing level history and return the stored table."""
+    from encore.plans import history
+
+    path = table_path(fresh_location(spark, "history"), "users_level_history")
+    history.merge_into_history(spark, _events(spark, folder), path)
+    return history.read_history(spark, path)
