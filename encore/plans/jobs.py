@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators import dimensions as dims
-from encore.operators import facts, journeys, quality, reports, sessions, sketches
+from encore.operators import facts, graph, journeys, quality, reports, sessions, sketches
 from encore.plans import etl
 from encore.schemas import EVENT_SCHEMA, SONG_RECORD_SCHEMA, SONGS_SCHEMA, TIME_SCHEMA, struct_of
 from encore.sources import raw_json
@@ -565,3 +565,21 @@ def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
     path = table_path(fresh_location(spark, "history"), "users_level_history")
     history.merge_into_history(spark, _events(spark, folder), path)
     return history.read_history(spark, path)
+
+
+# --- graphs ---------------------------------------------------------------------------
+
+
+def artist_coplay_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Artist pairs played in at least two common sessions."""
+    return graph.artist_coplay_pairs(_fact(spark, folder), 2)
+
+
+def artist_coplay_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities of artists connected through shared sessions."""
+    return graph.artist_components(_fact(spark, folder))
+
+
+def song_transition_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of songs over the song-to-next-song graph."""
+    return graph.song_pagerank(sessions.song_transitions(_events(spark, folder)))
