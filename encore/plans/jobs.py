@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators import dimensions as dims
-from encore.operators import facts, graph, journeys, quality, reports, sessions, sketches
+from encore.operators import facts, graph, journeys, models, quality, reports, sessions, sketches
 from encore.plans import etl
 from encore.schemas import EVENT_SCHEMA, SONG_RECORD_SCHEMA, SONGS_SCHEMA, TIME_SCHEMA, struct_of
 from encore.sources import raw_json
@@ -583,3 +583,16 @@ def artist_coplay_components(spark: SparkSession, folder: str) -> DataFrame:
 def song_transition_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of songs over the song-to-next-song graph."""
     return graph.song_pagerank(sessions.song_transitions(_events(spark, folder)))
+
+
+# --- models ---------------------------------------------------------------------------
+
+
+def song_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten song recommendations per user from implicit play feedback."""
+    return models.song_recommendations(_fact(spark, folder), 10)
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn risk per user, with held-out users for judging the model."""
+    return models.churn_prediction(_events(spark, folder))
