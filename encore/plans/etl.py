@@ -57,8 +57,8 @@ def read_input(spark: SparkSession, path: str, schema, input_format: str = "parq
 
 
 def store_songs(songs: DataFrame, path: str) -> None:
-    """Store the songs table partitioned by year, then artist_id (one file per directory when small)."""
-    write_table(songs, path, SONGS_PARTITIONS)
+    """Store the songs table partitioned by year, then artist_id, one file per directory."""
+    write_table(songs, path, SONGS_PARTITIONS, one_task_per_directory=True)
 
 
 def store_time(time_rows: DataFrame, path: str) -> None:

@@ -62,8 +62,6 @@ def _songs(spark, folder):
     return dims.songs_dimension(_records(spark, folder))
 
 
-PARSED_EVENT_SCHEMA = struct_of([("file_name", T.StringType()), ("line_no", T.LongType())] + [(f.name, f.dataType) for f in EVENT_SCHEMA.fields])
-PARSED_SONG_SCHEMA = struct_of([("path", T.StringType())] + [(f.name, f.dataType) for f in SONG_RECORD_SCHEMA.fields])
 
 
 # --- plays and dimensions -----------------------------------------------------------
@@ -373,39 +371,37 @@ def sample_plays_by_level(spark: SparkSession, folder: str) -> DataFrame:
 LINE_KEYS = ["file_name", "line_no"]
 
 
-def _parsed_log_lines(spark, folder):
+LINE_KEY_SCHEMA = struct_of([("file_name", T.StringType()), ("line_no", T.LongType())])
+PATH_KEY_SCHEMA = struct_of([("path", T.StringType())])
+
+
+def _stored_log_lines(spark, folder):
+    path = table_path(fresh_location(spark, "log-lines"), "parsed_lines")
     lines = spark.read.parquet(log_lines_path(folder))
-    return raw_json.parse_strict(lines, "line", EVENT_SCHEMA, LINE_KEYS)
+    raw_json.store_parsed(raw_json.parse_strict(lines, "line", EVENT_SCHEMA, LINE_KEYS), path)
+    return path
 
 
-def _parsed_song_files(spark, folder):
+def _stored_song_files(spark, folder):
+    path = table_path(fresh_location(spark, "song-files"), "parsed_files")
     files = spark.read.parquet(song_files_path(folder))
-    return raw_json.parse_strict(files, "body", SONG_RECORD_SCHEMA, ["path"])
+    raw_json.store_parsed(raw_json.parse_strict(files, "body", SONG_RECORD_SCHEMA, ["path"]), path)
+    return path
 
 
 def scan_json_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse raw log lines strictly; store events and quarantined lines; return the stored events."""
-    root = fresh_location(spark, "log-lines")
-    parsed = _parsed_log_lines(spark, folder)
-    events_path, quarantine_path = table_path(root, "events"), table_path(root, "quarantine")
-    write_table(raw_json.parsed_rows(parsed, LINE_KEYS, EVENT_SCHEMA), events_path)
-    write_table(raw_json.rejected_rows(parsed, LINE_KEYS, "line"), quarantine_path)
-    return read_table(spark, events_path, PARSED_EVENT_SCHEMA)
+    """Parse raw log lines strictly into a stored events table and quarantine; return the events."""
+    return raw_json.read_parsed(spark, _stored_log_lines(spark, folder), LINE_KEY_SCHEMA, EVENT_SCHEMA)
 
 
 def malformed_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw log lines that are not valid events under the declared schema."""
-    return raw_json.rejected_rows(_parsed_log_lines(spark, folder), LINE_KEYS, "line")
+    """Raw log lines that are not valid events under the declared schema (the stored quarantine)."""
+    return raw_json.read_quarantine(spark, _stored_log_lines(spark, folder), LINE_KEY_SCHEMA, "line")
 
 
 def scan_json_songs(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse raw catalogue files strictly; store songs and quarantined files; return the stored songs."""
-    root = fresh_location(spark, "song-files")
-    parsed = _parsed_song_files(spark, folder)
-    songs_path, quarantine_path = table_path(root, "song_records"), table_path(root, "quarantine")
-    write_table(raw_json.parsed_rows(parsed, ["path"], SONG_RECORD_SCHEMA), songs_path)
-    write_table(raw_json.rejected_rows(parsed, ["path"], "body"), quarantine_path)
-    return read_table(spark, songs_path, PARSED_SONG_SCHEMA)
+    """Parse raw catalogue files strictly into a stored songs table and quarantine; return the songs."""
+    return raw_json.read_parsed(spark, _stored_song_files(spark, folder), PATH_KEY_SCHEMA, SONG_RECORD_SCHEMA)
 
 
 def infer_json_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -534,15 +530,13 @@ def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_log_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream raw log lines into events and quarantine tables and return the landed events."""
+    """Stream raw log lines into the events and quarantine partitions and return the landed events."""
     from encore.streaming import jobs as streams
 
     root, checkpoints = _stream_root(spark)
-    events_out, quarantine_out = table_path(root, "events"), table_path(root, "quarantine")
-    streams.stream_log_lines_ingest(
-        streams.line_stream(spark, log_lines_path(folder)), events_out, quarantine_out, checkpoints + "/lines"
-    )
-    return read_table(spark, events_out, PARSED_EVENT_SCHEMA)
+    out = table_path(root, "parsed_lines")
+    streams.stream_log_lines_ingest(streams.line_stream(spark, log_lines_path(folder)), out, checkpoints + "/lines")
+    return raw_json.read_parsed(spark, out, LINE_KEY_SCHEMA, EVENT_SCHEMA)
 
 
 # --- ordered sequences ----------------------------------------------------------------

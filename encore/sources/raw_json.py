@@ -40,6 +40,9 @@ STRICT_JSON_OPTIONS = {
 }
 
 CORRUPT = "_corrupt_text"
+STATUS = "parse_status"
+OK = "ok"
+REJECTED = "rejected"
 
 
 def is_blank(text: Column) -> Column:
@@ -62,14 +65,16 @@ def _string_field_fits(text: Column, value: Column, name: str) -> Column:
 
 
 def parse_strict(df: DataFrame, text_col: str, schema: T.StructType, keep: list[str]) -> DataFrame:
-    """Parse ``text_col`` against ``schema``; returns ``keep`` columns, the typed fields and ``_status``.
+    """Parse the non-blank texts of ``text_col`` against ``schema``.
 
-    ``_status`` is 'ok', 'blank' or 'rejected'. Typed fields are NULL unless 'ok'.
+    Returns ``keep`` columns, the text (kept only for rejected rows), the typed
+    fields (NULL unless accepted) and ``parse_status``: 'ok' or 'rejected'. Blank texts are
+    dropped first with a plain text test, which Spark can push to the scan.
     """
     text = F.col(text_col)
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     options = dict(STRICT_JSON_OPTIONS, columnNameOfCorruptRecord=CORRUPT)
-    parsed = df.select(*keep, text.alias("_text"), F.from_json(text, with_corrupt, options).alias("_j"))
+    parsed = df.where(~is_blank(text)).select(*keep, text.alias("_text"), F.from_json(text, with_corrupt, options).alias("_j"))
 
     checks = [F.col(f"_j.{CORRUPT}").isNull(), F.col("_j").isNotNull(), _single_value(F.col("_text"))]
     for field in schema.fields:
@@ -79,20 +84,52 @@ def parse_strict(df: DataFrame, text_col: str, schema: T.StructType, keep: list[
         elif isinstance(field.dataType, T.DoubleType):
             checks.append(value.isNull() | ~(F.isnan(value) | (F.abs(value) == float("inf"))))
     valid = reduce(lambda a, b: a & b, checks)
-    status = F.when(is_blank(F.col("_text")), "blank").when(valid, "ok").otherwise("rejected")
-    with_status = parsed.withColumn("_status", status)
-    fields = [F.when(F.col("_status") == "ok", F.col(f"_j.{f.name}")).alias(f.name) for f in schema.fields]
-    return with_status.select(*keep, F.col("_text").alias(text_col), *fields, "_status")
+    with_status = parsed.withColumn(STATUS, F.when(valid, OK).otherwise(REJECTED))
+    accepted = F.col(STATUS) == OK
+    fields = [F.when(accepted, F.col(f"_j.{f.name}")).alias(f.name) for f in schema.fields]
+    return with_status.select(*keep, F.when(~accepted, F.col("_text")).alias(text_col), *fields, STATUS)
+
+
+def store_parsed(parsed: DataFrame, path: str) -> None:
+    """Store accepted and rejected texts in one pass, as the ``parse_status=ok`` and ``parse_status=rejected``
+    partitions of one table: the parsed events and the quarantine.
+
+    Splitting the parse into two filtered writes would evaluate it twice (and Spark
+    would push each filter below the parse); one partitioned write parses each text once.
+    """
+    parsed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(STATUS).parquet(path)
+
+
+def read_parsed(spark, path: str, keep_schema: T.StructType, schema: T.StructType) -> DataFrame:
+    """The accepted rows of a stored parse: ``keep`` columns then the typed fields."""
+    full = T.StructType(keep_schema.fields + schema.fields + [T.StructField(STATUS, T.StringType(), True)])
+    return (
+        spark.read.schema(full)
+        .parquet(path)
+        .where(F.col(STATUS) == OK)
+        .select(*keep_schema.fieldNames(), *schema.fieldNames())
+    )
+
+
+def read_quarantine(spark, path: str, keep_schema: T.StructType, text_col: str) -> DataFrame:
+    """The rejected rows of a stored parse: ``keep`` columns and the original text."""
+    full = T.StructType(keep_schema.fields + [T.StructField(text_col, T.StringType(), True), T.StructField(STATUS, T.StringType(), True)])
+    return (
+        spark.read.schema(full)
+        .parquet(path)
+        .where(F.col(STATUS) == REJECTED)
+        .select(*keep_schema.fieldNames(), text_col)
+    )
 
 
 def parsed_rows(parsed: DataFrame, keep: list[str], schema: T.StructType) -> DataFrame:
-    """The accepted rows: ``keep`` columns followed by the typed fields."""
-    return parsed.where(F.col("_status") == "ok").select(*keep, *schema.fieldNames())
+    """The accepted rows of an in-memory parse: ``keep`` columns followed by the typed fields."""
+    return parsed.where(F.col(STATUS) == OK).select(*keep, *schema.fieldNames())
 
 
 def rejected_rows(parsed: DataFrame, keep: list[str], text_col: str) -> DataFrame:
-    """The quarantined rows: ``keep`` columns and the original text, unchanged."""
-    return parsed.where(F.col("_status") == "rejected").select(*keep, text_col)
+    """The rejected rows of an in-memory parse: ``keep`` columns and the original text."""
+    return parsed.where(F.col(STATUS) == REJECTED).select(*keep, text_col)
 
 
 def field_kinds(df: DataFrame, text_col: str, source: str) -> DataFrame:

@@ -70,6 +70,7 @@ def write_table(
     mode: str = "overwrite",
     sort_within: list[str] | None = None,
     overwrite_partitions: str = "static",
+    one_task_per_directory: bool = False,
 ) -> None:
     """Store a DataFrame as Parquet at ``path``.
 
@@ -80,10 +81,19 @@ def write_table(
     (AQE splits skewed ones and merges small ones). When ``sort_within`` is given,
     the caller has already arranged the partitions; the sort keys must start with
     the partition columns so the writer adds no sort of its own.
+
+    ``one_task_per_directory`` suits tables with many small directories (such as
+    songs by year and artist): rows are hash-partitioned by the partition columns
+    into the session's shuffle-partition count, so each directory gets exactly one
+    file and the directories are written in parallel. (The adaptive rebalance would
+    merge such a small table into one task that creates every directory in turn.)
     """
     writer_df = df
     if sort_within:
         writer_df = df.sortWithinPartitions(*sort_within)
+    elif partition_by and one_task_per_directory:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_df = df.repartition(n, *partition_by)
     elif partition_by:
         writer_df = df.hint("rebalance", *partition_by)
     writer = writer_df.write.mode(mode)

@@ -205,18 +205,16 @@ def stream_daily_active_users(events: DataFrame, out_path: str, checkpoint: str,
 LINE_KEYS = ["file_name", "line_no"]
 
 
-def stream_log_lines_ingest(lines: DataFrame, events_path: str, quarantine_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Parse arriving raw lines strictly: valid events to one table, rejected lines to quarantine."""
+def stream_log_lines_ingest(lines: DataFrame, out_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Parse arriving raw lines strictly into one stored table with ``parse_status=ok`` (the events) and
+    ``parse_status=rejected`` (the quarantine) partitions; blank lines are skipped.
+
+    Each micro-batch is parsed once and written once, under its own batch
+    partitions, so a replayed batch replaces its earlier attempt.
+    """
     parsed = raw_json.parse_strict(lines, "line", EVENT_SCHEMA, LINE_KEYS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            sinks.append_batch(raw_json.parsed_rows(batch, LINE_KEYS, EVENT_SCHEMA), events_path, batch_id)
-            sinks.append_batch(raw_json.rejected_rows(batch, LINE_KEYS, "line"), quarantine_path, batch_id)
-        finally:
-            batch.unpersist()
+        sinks.append_batch(batch, out_path, batch_id, [raw_json.STATUS])
 
     return run(parsed.writeStream.foreachBatch(write), checkpoint, trigger)
-
-

@@ -96,11 +96,12 @@ def test_edge_lines(spark):
     from encore.schemas import EVENT_SCHEMA
 
     parsed = raw_json.parse_strict(df, "line", EVENT_SCHEMA, ["line_no"]).collect()
-    got = {r.line: r._status for r in parsed}
-    assert got == cases
+    by_no = dict(enumerate(cases))
+    got = {by_no[r.line_no]: r.parse_status for r in parsed}
+    assert got == {t: s for t, s in cases.items() if s != "blank"}
     for text, status in cases.items():
         assert ref.judge(text, EVENT_FIELDS)[0] == status, text
-    song = {r.line: r.song for r in parsed}
+    song = {by_no[r.line_no]: r.song for r in parsed}
     assert song['  {"song": "caf\\u00e9 \\/ x"}  '] == "café / x"
     assert song['{"Song": "x", "extra": [1, 2]}'] is None
 

@@ -10,6 +10,7 @@ from encore.operators.dimensions import song_plays, songs_dimension
 from encore.operators.facts import RESOLVED_PLAYS_DUCKDB_SQL
 from encore.plans import jobs
 from encore.schemas import EVENT_SCHEMA, SONGPLAYS_SCHEMA
+from encore.sources import raw_json
 from encore.sources.tables import fresh_location, read_table
 from encore.streaming import jobs as streams
 from tests.compare import assert_same_rows
@@ -91,13 +92,13 @@ def test_log_lines_stream_equals_batch(spark, odd_folder):
     lines = spark.read.parquet(jobs.log_lines_path(odd_folder))
     source = root + "/source"
     lines.repartition(6).write.parquet(source)
-    events_out, quarantine_out, checkpoint = root + "/events", root + "/quarantine", root + "/checkpoint"
+    out, checkpoint = root + "/parsed", root + "/checkpoint"
     for _ in range(2):
-        streams.stream_log_lines_ingest(streams.line_stream(spark, source, 2), events_out, quarantine_out, checkpoint)
-    got = read_table(spark, events_out, jobs.PARSED_EVENT_SCHEMA)
+        streams.stream_log_lines_ingest(streams.line_stream(spark, source, 2), out, checkpoint)
+    got = raw_json.read_parsed(spark, out, jobs.LINE_KEY_SCHEMA, EVENT_SCHEMA)
     expected = jobs.scan_json_events(spark, odd_folder)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    bad = spark.read.parquet(quarantine_out).select("file_name", "line_no", "line")
+    bad = raw_json.read_quarantine(spark, out, jobs.LINE_KEY_SCHEMA, "line")
     expected_bad = jobs.malformed_log_lines(spark, odd_folder)
     assert bad.exceptAll(expected_bad).count() == 0 and expected_bad.exceptAll(bad).count() == 0
 
