@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators import dimensions as dims
-from encore.operators import facts, graph, journeys, models, quality, reports, sessions, sketches
+from encore.functions import calendar
+from encore.operators import basics, facts, graph, journeys, models, quality, reports, sessions, sketches
 from encore.plans import etl
 from encore.schemas import EVENT_SCHEMA, SONG_RECORD_SCHEMA, SONGS_SCHEMA, TIME_SCHEMA, struct_of
 from encore.sources import raw_json
@@ -590,3 +591,193 @@ def song_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Churn risk per user, with held-out users for judging the model."""
     return models.churn_prediction(_events(spark, folder))
+
+
+# --- building blocks --------------------------------------------------------------------
+
+
+def scan_parquet_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the time table partitioned by year and month, then read it back with its declared schema."""
+    path = table_path(fresh_location(spark, "time"), etl.TIME)
+    etl.store_time(dims.time_dimension(_plays(spark, folder)), path)
+    return read_table(spark, path, TIME_SCHEMA)
+
+
+def sink_parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the artists table twice at one path; the second write replaces the first."""
+    path = table_path(fresh_location(spark, "artists"), etl.ARTISTS)
+    artists = dims.artists_dimension(_records(spark, folder))
+    write_table(artists, path)
+    write_table(artists, path)
+    return read_table(spark, path, dims_schema("artists"))
+
+
+def sink_parquet_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the plays partitioned by year and month twice at one path; read back the replaced table."""
+    plays = _plays(spark, folder).withColumns(
+        {"year": F.year("start_time").cast("int"), "month": F.month("start_time").cast("int")}
+    )
+    path = table_path(fresh_location(spark, "plays"), "plays")
+    write_table(plays, path, ["year", "month"])
+    write_table(plays, path, ["year", "month"])
+    return read_table(spark, path, plays.schema)
+
+
+def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the log as a named view and select its song plays with SQL."""
+    _events(spark, folder).createOrReplaceTempView("staging_events")
+    return spark.sql("SELECT * FROM staging_events WHERE page = 'NextSong'")
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The five song columns of the catalogue, in order."""
+    return basics.project_columns(_records(spark, folder), ["song_id", "title", "artist_id", "year", "duration"])
+
+
+def project_rename(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue's artist fields under the artists table's names."""
+    return basics.project_rename(
+        _records(spark, folder),
+        {
+            "artist_id": "artist_id",
+            "artist_name": "name",
+            "artist_location": "location",
+            "artist_latitude": "latitude",
+            "artist_longitude": "longitude",
+        },
+    )
+
+
+def derive_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays joined to songs by title, with the play's year and month replacing the song's year."""
+    joined = basics.join_left_title(_plays(spark, folder), _songs(spark, folder))
+    derived = basics.derive_columns(
+        joined, {"year": F.year("start_time").cast("int"), "month": F.month("start_time").cast("int")}
+    )
+    return derived.select(
+        "start_time", "year", "month", F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
+        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
+    )
+
+
+def filter_song_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows whose page is exactly 'NextSong'."""
+    return basics.filter_song_plays(_events(spark, folder))
+
+
+def filter_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue rows with a song_id."""
+    return basics.filter_not_null(_records(spark, folder), "song_id")
+
+
+def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue rows with both song_id and artist_id."""
+    return basics.drop_null_keys(_records(spark, folder), ["song_id", "artist_id"])
+
+
+def join_left_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Every play with the ids of each song of the same title (NULL ids when none)."""
+    return basics.join_left_title(_plays(spark, folder), _songs(spark, folder))
+
+
+def join_inner_title_artist(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays matching a raw catalogue record on both title and artist name."""
+    return basics.join_inner_title_artist(_plays(spark, folder), _records(spark, folder))
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue without repeated rows."""
+    return basics.distinct_rows(_records(spark, folder))
+
+
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the five star-schema tables computed from the inputs."""
+    plays = _plays(spark, folder)
+    records = _records(spark, folder)
+    songs = dims.songs_dimension(records)
+    return basics.row_counts(
+        {
+            "songs": songs,
+            "artists": dims.artists_dimension(records),
+            "users": dims.users_dimension(plays),
+            "time": dims.time_dimension(plays),
+            "songplays": facts.resolved_plays(plays, songs),
+        }
+    )
+
+
+def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The time dimension in ascending start_time order."""
+    return basics.sort_by(dims.time_dimension(_plays(spark, folder)), "start_time")
+
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five rows of the time dimension by start_time."""
+    return basics.preview_rows(dims.time_dimension(_plays(spark, folder)), 5, ["start_time"])
+
+
+def epoch_ms_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct event time with its whole-second UTC timestamp."""
+    return (
+        _events(spark, folder)
+        .select("ts")
+        .where(F.col("ts").isNotNull())
+        .distinct()
+        .select("ts", calendar.epoch_ms_to_timestamp("ts").alias("start_time"))
+    )
+
+
+def _play_seconds(spark, folder):
+    return _plays(spark, folder).select("start_time").where(F.col("start_time").isNotNull()).distinct()
+
+
+def _date_field(spark, folder, field):
+    return _play_seconds(spark, folder).select("start_time", calendar.calendar_fields("start_time")[field].alias(field))
+
+
+def date_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour of day (0-23) of each play second."""
+    return _date_field(spark, folder, "hour")
+
+
+def date_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Day of month of each play second."""
+    return _date_field(spark, folder, "day")
+
+
+def date_week(spark: SparkSession, folder: str) -> DataFrame:
+    """ISO-8601 week of each play second."""
+    return _date_field(spark, folder, "week")
+
+
+def date_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Month of each play second."""
+    return _date_field(spark, folder, "month")
+
+
+def date_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar year of each play second."""
+    return _date_field(spark, folder, "year")
+
+
+def date_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday of each play second, 1 = Sunday to 7 = Saturday."""
+    return _date_field(spark, folder, "weekday")
+
+
+def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Uniqueness report of the songplay_id given to every fact row."""
+    keyed = facts.songplays_fact(_plays(spark, folder), _songs(spark, folder))
+    return basics.surrogate_key_report(keyed, "songplay_id")
+
+
+def extract_date_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar fields of each play second spelled with SQL EXTRACT."""
+    return basics.extract_date_parts_sql(_plays(spark, folder))
+
+
+def scalar_udf_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """The epoch-ms conversion as a vectorised Python function, for parity with the native one."""
+    convert = calendar.python_udf_epoch_ms_to_timestamp()
+    stamps = _events(spark, folder).select("ts").where(F.col("ts").isNotNull()).distinct()
+    return stamps.select("ts", convert("ts").alias("start_time"))
