@@ -1,7 +1,7 @@
 """Resumable daily loading of the event log into users, time and songplays.
 
 Each distinct ``log_date`` is one daily file. Days are applied in ascending order;
-after a day's rows are committed its date is appended to a progress table, so a
+after a day's rows are committed a marker file named by its date is created, so a
 run that stops anywhere resumes at the first day without a progress row.
 
 Idempotence per day makes a half-applied day safe to redo:
@@ -20,6 +20,7 @@ Spark's partition-and-row id in the low 48 bits, so ids stay unique across days.
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -32,6 +33,11 @@ from encore.plans.etl import SONGPLAYS, TIME, USERS, read_songs_table
 from encore.schemas import EVENT_LOG_SCHEMA, SONGPLAYS_SCHEMA, TIME_PARTITIONS, TIME_SCHEMA, USERS_SCHEMA
 from encore.sources.tables import count_rows, path_exists, read_table, table_path, write_table
 
+
+def _fs(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
 PROGRESS = "_progress"
 _DAY_ZERO = datetime.date(2000, 1, 1)
 _ID_BITS = 48
@@ -48,11 +54,12 @@ def _ensure_empty(spark: SparkSession, path: str, schema, partition_by=None) ->
 
 
 def finished_days(spark: SparkSession, output_root: str) -> set:
-    """Days recorded as finished in the progress table."""
-    path = table_path(output_root, PROGRESS)
-    if not path_exists(spark, path):
+    """Days recorded as finished: the names of the marker files in the progress folder."""
+    fs, folder = _fs(spark, table_path(output_root, PROGRESS))
+    if not fs.exists(folder):
         return set()
-    return {r.log_date for r in spark.read.parquet(path).select("log_date").distinct().collect()}
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return {datetime.date.fromisoformat(n) for n in names if not n.startswith(".") and not n.startswith("_")}
 
 
 def apply_day(spark: SparkSession, events: DataFrame, songs: DataFrame, output_root: str, day: datetime.date) -> None:
@@ -83,9 +90,18 @@ def apply_day(spark: SparkSession, events: DataFrame, songs: DataFrame, output_r
 
 
 def mark_finished(spark: SparkSession, output_root: str, day: datetime.date) -> None:
-    """Durably record a finished day (an appended Parquet row, committed by Spark's job commit)."""
-    row = spark.createDataFrame([(day,)], "log_date date")
-    write_table(row.coalesce(1), table_path(output_root, PROGRESS), mode="append")
+    """Durably record a finished day: an empty marker file named by the date.
+
+    The marker is created under a temporary name and renamed into place, so it either
+    exists whole or not at all; creating it costs one file-system call, not a Spark job.
+    """
+    fs, folder = _fs(spark, table_path(output_root, PROGRESS))
+    fs.mkdirs(folder)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    staged = jvm_path(folder, f"_{day.isoformat()}.{uuid.uuid4().hex}")
+    fs.create(staged, False).close()
+    if not fs.rename(staged, jvm_path(folder, day.isoformat())) and not fs.exists(jvm_path(folder, day.isoformat())):
+        raise OSError(f"could not record {day} as finished")
 
 
 def load_daily(
@@ -103,7 +119,9 @@ def load_daily(
     day is recorded; both exist so that a stop can be scheduled at any point.
     """
     events = spark.read.schema(EVENT_LOG_SCHEMA).parquet(event_input)
-    songs = read_songs_table(spark, table_path(output_root, "songs"))
+    # The stored songs table has a directory per (year, artist); reading it once into the
+    # checkpoint folder keeps every day's join from listing and opening those files again.
+    songs = read_songs_table(spark, table_path(output_root, "songs")).checkpoint()
     _ensure_empty(spark, table_path(output_root, USERS), USERS_SCHEMA)
     _ensure_empty(spark, table_path(output_root, TIME), TIME_SCHEMA, TIME_PARTITIONS)
     done = finished_days(spark, output_root)
