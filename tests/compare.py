@@ -28,7 +28,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("0",)
-        return ("f", float(f"{v:.9g}"))
+        return ("f", float(v))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm_value(x) for x in v))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -67,8 +67,29 @@ def assert_same_rows(df, folder: str, sql: str, ordered: bool = False) -> None:
     assert list(expected_pdf.columns) == cols, (list(expected_pdf.columns), cols)
     expected = normalized_rows(expected_pdf.astype(object).where(expected_pdf.notna(), None))
     if not ordered:
-        got = sorted(got, key=repr)
-        expected = sorted(expected, key=repr)
+        got = sorted(got, key=_coarse)
+        expected = sorted(expected, key=_coarse)
     assert len(got) == len(expected), (len(got), len(expected))
     for a, b in zip(got, expected):
-        assert a == b, (a, b)
+        assert _close(a, b), (a, b)
+
+
+def _coarse(row):
+    """Sort key with floats rounded to 6 significant digits, so summation order cannot reorder rows."""
+
+    def c(v):
+        if v[0] == "f":
+            return ("f", float(f"{v[1]:.6g}"))
+        if v[0] == "l":
+            return ("l", tuple(c(x) for x in v[1]))
+        return v
+
+    return repr(tuple(c(v) for v in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == 2 and a[:1] == ("f",) and b[:1] == ("f",):
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
