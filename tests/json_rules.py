@@ -23,7 +23,7 @@ def _load(text: str):
     return json.loads(text, parse_float=_Raw, parse_int=_Raw, parse_constant=_reject_constant)
 
 
-def judge(text: str, fields) -> tuple[str, dict | None]:
+def classify(text: str, fields) -> tuple[str, dict | None]:
     """('blank' | 'ok' | 'rejected', typed values)."""
     if _BLANK.match(text):
         return "blank", None

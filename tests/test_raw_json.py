@@ -8,7 +8,7 @@ import pytest
 from encore.plans import jobs
 from encore.schemas import EVENT_FIELDS, SONG_FIELDS, SONG_RECORD_SCHEMA
 from encore.sources import raw_json
-from tests import json_reference as ref
+from tests import json_rules as rules
 
 
 def _table(folder, name):
@@ -29,7 +29,7 @@ def test_log_lines_split_exactly(spark, which):
     lines = _table(folder, "log_lines")
     expected_ok, expected_bad = {}, set()
     for r in lines.itertuples():
-        status, values = ref.judge(r.line, EVENT_FIELDS)
+        status, values = rules.classify(r.line, EVENT_FIELDS)
         if status == "ok":
             expected_ok[(r.file_name, r.line_no)] = values
         elif status == "rejected":
@@ -49,7 +49,7 @@ def test_song_files_split_exactly(spark, which):
     files = _table(folder, "song_files")
     expected = {}
     for r in files.itertuples():
-        status, values = ref.judge(r.body, SONG_FIELDS)
+        status, values = rules.classify(r.body, SONG_FIELDS)
         if status == "ok":
             expected[r.path] = values
     got = {r.path: r.asDict() for r in jobs.scan_json_songs(spark, folder).collect()}
@@ -62,8 +62,8 @@ def test_song_files_split_exactly(spark, which):
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_inferred_schema(spark, which):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
-    expected = ref.infer(_table(folder, "log_lines").line, "log_lines")
-    expected.update(ref.infer(_table(folder, "song_files").body, "song_files"))
+    expected = rules.infer(_table(folder, "log_lines").line, "log_lines")
+    expected.update(rules.infer(_table(folder, "song_files").body, "song_files"))
     got = {(r.source, r.column_name): r.data_type for r in jobs.infer_json_schema(spark, folder).collect()}
     assert got == expected
 
@@ -100,7 +100,7 @@ def test_edge_lines(spark):
     got = {by_no[r.line_no]: r.parse_status for r in parsed}
     assert got == {t: s for t, s in cases.items() if s != "blank"}
     for text, status in cases.items():
-        assert ref.judge(text, EVENT_FIELDS)[0] == status, text
+        assert rules.classify(text, EVENT_FIELDS)[0] == status, text
     song = {by_no[r.line_no]: r.song for r in parsed}
     assert song['  {"song": "caf\\u00e9 \\/ x"}  '] == "café / x"
     assert song['{"Song": "x", "extra": [1, 2]}'] is None
