@@ -57,8 +57,9 @@ def heavy_hitter_songs(plays: DataFrame, support: float = 0.005) -> DataFrame:
     """
     songs = plays.where(F.col("song").isNotNull())
     counted = songs.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
-    # The total is a scalar subquery: Spark runs it as its own aggregate and inlines one value.
-    total = songs.agg(F.count(F.lit(1))).scalar()
+    # The total sums the per-pair counts in a scalar subquery; the grouped counts behind it
+    # are the same shuffle as the main query's, which Spark reuses, so the log is read once.
+    total = counted.agg(F.sum("plays")).scalar()
     return counted.where(F.col("plays") >= F.lit(support) * total).select(
         "song",
         "artist",

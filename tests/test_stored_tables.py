@@ -134,3 +134,23 @@ def test_daily_load_resumes_without_loss_or_repeats(spark, odd_folder):
     assert a.drop("songplay_id").exceptAll(b.drop("songplay_id")).count() == 0
     assert b.drop("songplay_id").exceptAll(a.drop("songplay_id")).count() == 0
     assert a.select("songplay_id").distinct().count() == a.count()
+
+
+def test_pipeline_reads_raw_json_from_nested_folders(spark, odd_folder, tmp_path):
+    """The song load reads one-object-per-file JSON from nested folders, as delivered."""
+    import pandas as pd
+
+    files = pd.read_parquet(os.path.join(odd_folder, "song_files.parquet"))
+    root = tmp_path / "song_data"
+    for r in files.itertuples():
+        target = root / r.path.split("song_data/", 1)[1]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(r.body)
+    out = fresh_location(spark, "json")
+    counts = {row.table_name: row.row_count for row in etl.etl_song_data(spark, str(root / "*" / "*" / "*" / "*.json"), out, "json").collect()}
+    # The JSON reader is permissive (a mistyped field becomes NULL instead of rejecting the
+    # file), so every song the strict parser accepts must be among the stored songs.
+    strict = dimensions.songs_dimension(jobs.scan_json_songs(spark, odd_folder))
+    stored = etl.read_songs_table(spark, table_path(out, "songs"))
+    assert counts["songs"] == stored.count() > 0
+    assert strict.exceptAll(stored).count() == 0
