@@ -27,14 +27,31 @@ _ROW_BITS = 33
 
 
 def arrange(df: DataFrame, keys: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort ``df`` on keys then order, number the rows and checkpoint them."""
+    """Range-partition and sort ``df`` on keys then order, number the rows and checkpoint them.
+
+    ``partitions`` should grow with the data (see :func:`partitions_for`); adaptive
+    execution can merge small range partitions but never splits large ones. The
+    default is the larger of the shuffle-partition setting and the cluster's cores.
+    """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     sorted_rows = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
     numbered = sorted_rows.withColumn(POS, F.monotonically_increasing_id())
     return numbered.withColumn(PART, F.shiftright(F.col(POS), _ROW_BITS)).checkpoint()
 
 
+def partitions_for(spark, paths: list[str], bytes_per_partition: int = 128 << 20) -> int:
+    """A range-partition count for data read from ``paths``: one per ``bytes_per_partition`` of
+    stored input (one file-system summary call per path), never below the shuffle setting."""
+    total = 0
+    for path in paths:
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        total += int(fs.getContentSummary(hadoop_path).getLength())
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(floor, -(-total // bytes_per_partition))
+
+
 def _same(a: list[Column], b: list[Column]) -> Column:
     return reduce(lambda x, y: x & y, [x.eqNullSafe(y) for x, y in zip(a, b)])
 

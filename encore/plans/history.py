@@ -22,14 +22,14 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
 
-def merge_into_history(spark: SparkSession, events: DataFrame, path: str) -> str | None:
+def merge_into_history(spark: SparkSession, events: DataFrame, path: str, partitions: int | None = None) -> str | None:
     """Close changed periods and add new ones for the users in ``events``; swap the new version in.
 
     The merged table is written completely beside the stored one before it replaces
     it; the previous version's location is returned and left in place.
     """
     stored = read_history(spark, path) if path_exists(spark, path) else None
-    merged = merge_level_history(stored, events)
+    merged = merge_level_history(stored, events, partitions)
     staged = staging_path(path)
     merged.write.mode("overwrite").parquet(staged)
     return swap_in(spark, staged, path)

@@ -543,14 +543,20 @@ def stream_log_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # --- ordered sequences ----------------------------------------------------------------
 
 
+def _log_partitions(spark, folder):
+    from encore.operators.sequences import partitions_for
+
+    return partitions_for(spark, [event_log_path(folder)])
+
+
 def sessionize_by_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Listening sessions per user rebuilt from event times with a 30-minute idle gap."""
-    return sessions.sessionize_by_gap(_events(spark, folder))
+    return sessions.sessionize_by_gap(_events(spark, folder), partitions=_log_partitions(spark, folder))
 
 
 def song_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of which song follows which within a session."""
-    return sessions.song_transitions(_events(spark, folder))
+    return sessions.song_transitions(_events(spark, folder), _log_partitions(spark, folder))
 
 
 def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -558,7 +564,7 @@ def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
     from encore.plans import history
 
     path = table_path(fresh_location(spark, "history"), "users_level_history")
-    history.merge_into_history(spark, _events(spark, folder), path)
+    history.merge_into_history(spark, _events(spark, folder), path, _log_partitions(spark, folder))
     return history.read_history(spark, path)
 
 
@@ -577,7 +583,7 @@ def artist_coplay_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_transition_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of songs over the song-to-next-song graph."""
-    return graph.song_pagerank(sessions.song_transitions(_events(spark, folder)))
+    return graph.song_pagerank(sessions.song_transitions(_events(spark, folder), _log_partitions(spark, folder)))
 
 
 # --- models ---------------------------------------------------------------------------
