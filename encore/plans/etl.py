@@ -100,8 +100,30 @@ def etl_song_data(spark: SparkSession, song_input: str, output_root: str, input_
     )
 
 
-def etl_log_data(spark: SparkSession, event_input: str, output_root: str, input_format: str = "parquet") -> DataFrame:
-    """Load the log; store users, time and songplays (resolved against the stored songs table)."""
+# Largest stored songs table (compressed Parquet bytes) that is broadcast to the fact join.
+BROADCAST_SONGS_LIMIT_BYTES = 128 << 20
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (one file-system summary call)."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def etl_log_data(
+    spark: SparkSession,
+    event_input: str,
+    output_root: str,
+    input_format: str = "parquet",
+    broadcast_limit_bytes: int = BROADCAST_SONGS_LIMIT_BYTES,
+) -> DataFrame:
+    """Load the log; store users, time and songplays (resolved against the stored songs table).
+
+    The stored songs table's size is checked first: under ``broadcast_limit_bytes``
+    the catalogue is broadcast, so the plays are joined where they are read without
+    a shuffle; above it Spark sort-merge joins, with AQE splitting very popular titles.
+    """
     events = read_input(spark, event_input, EVENT_LOG_SCHEMA, input_format)
     plays = song_plays(events)
     users_path = table_path(output_root, USERS)
@@ -109,8 +131,10 @@ def etl_log_data(spark: SparkSession, event_input: str, output_root: str, input_
     songplays_path = table_path(output_root, SONGPLAYS)
     write_table(users_dimension(plays), users_path)
     store_time(time_dimension(plays), time_path)
-    songs = read_songs_table(spark, table_path(output_root, SONGS))
-    store_songplays(songplays_fact(plays, songs), songplays_path)
+    songs_path = table_path(output_root, SONGS)
+    songs = read_songs_table(spark, songs_path)
+    small = stored_bytes(spark, songs_path) <= broadcast_limit_bytes
+    store_songplays(songplays_fact(plays, songs, broadcast_songs=small), songplays_path)
     return (
         count_rows(read_table(spark, users_path, USERS_SCHEMA), USERS)
         .unionByName(count_rows(read_table(spark, time_path, TIME_SCHEMA), TIME))
