@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,30 +64,37 @@ def finished_days(spark: SparkSession, output_root: str) -> set:
 
 
 def apply_day(spark: SparkSession, events: DataFrame, songs: DataFrame, output_root: str, day: datetime.date) -> None:
-    """Apply one daily file's plays to the stored tables (safe to repeat)."""
+    """Apply one daily file's plays to the stored tables (safe to repeat).
+
+    The three writes depend only on the day's plays and the stored tables, so they
+    are submitted as concurrent Spark jobs; the call returns when all have committed.
+    """
     plays = song_plays(events.where(F.col("log_date") == F.lit(day)))
     day_number = (day - _DAY_ZERO).days
-    fact = resolved_plays(plays, songs).select(
-        (F.lit(day_number).cast("long") * F.lit(1 << _ID_BITS) + F.monotonically_increasing_id()).alias("songplay_id"),
-        "*",
-        F.lit(day).alias("log_date"),
-    )
-    write_table(
-        fact,
-        table_path(output_root, SONGPLAYS),
-        ["year", "month", "log_date"],
-        overwrite_partitions="dynamic",
-    )
-    users_path = table_path(output_root, USERS)
-    new_users = _anti_join_null_safe(
-        users_dimension(plays), read_table(spark, users_path, USERS_SCHEMA), USERS_SCHEMA.fieldNames()
-    )
-    write_table(new_users, users_path, mode="append")
-    time_path = table_path(output_root, TIME)
-    new_seconds = _anti_join_null_safe(
-        time_dimension(plays), read_table(spark, time_path, TIME_SCHEMA), ["start_time"]
-    )
-    write_table(new_seconds, time_path, TIME_PARTITIONS, mode="append")
+
+    def write_songplays():
+        fact = resolved_plays(plays, songs).select(
+            (F.lit(day_number).cast("long") * F.lit(1 << _ID_BITS) + F.monotonically_increasing_id()).alias("songplay_id"),
+            "*",
+            F.lit(day).alias("log_date"),
+        )
+        write_table(fact, table_path(output_root, SONGPLAYS), ["year", "month", "log_date"], overwrite_partitions="dynamic")
+
+    def write_users():
+        users_path = table_path(output_root, USERS)
+        stored = read_table(spark, users_path, USERS_SCHEMA)
+        new_users = _anti_join_null_safe(users_dimension(plays), stored, USERS_SCHEMA.fieldNames())
+        write_table(new_users, users_path, mode="append")
+
+    def write_time():
+        time_path = table_path(output_root, TIME)
+        stored = read_table(spark, time_path, TIME_SCHEMA)
+        new_seconds = _anti_join_null_safe(time_dimension(plays), stored, ["start_time"])
+        write_table(new_seconds, time_path, TIME_PARTITIONS, mode="append")
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for done in [pool.submit(write_songplays), pool.submit(write_users), pool.submit(write_time)]:
+            done.result()
 
 
 def mark_finished(spark: SparkSession, output_root: str, day: datetime.date) -> None:
