@@ -209,3 +209,34 @@ UNION ALL SELECT 'artists', count(*) FROM (
   SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
   FROM song_records WHERE artist_id IS NOT NULL)
 """
+
+LOG_TABLE_COUNTS_DUCKDB_SQL = "WITH" + PLAYS_DUCKDB_CTE + "," + _SONGS_CTE + """
+SELECT 'users' AS table_name, count(*) AS row_count FROM (
+  SELECT DISTINCT userId, firstName, lastName, gender, level FROM plays WHERE userId IS NOT NULL)
+UNION ALL SELECT 'time', count(DISTINCT start_time) FROM plays
+UNION ALL SELECT 'songplays', count(*) FROM plays p LEFT JOIN songs s ON p.song = s.title
+"""
+
+PLAYS_PER_MINUTE_DUCKDB_SQL = "WITH" + PLAYS_DUCKDB_CTE + """
+SELECT date_trunc('minute', start_time) AS window_start, count(*) AS plays
+FROM plays WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+MONTH_REBUILD_DUCKDB_SQL = "WITH" + PLAYS_DUCKDB_CTE + "," + _SONGS_CTE + """
+SELECT * FROM (
+  SELECT p.start_time, year(p.start_time)::INTEGER AS year, month(p.start_time)::INTEGER AS month,
+    p.userId AS user_id, p.level, s.song_id, s.artist_id, p.sessionId AS session_id,
+    p.location, p.userAgent AS user_agent
+  FROM plays p LEFT JOIN songs s ON p.song = s.title
+) t WHERE year = 2026 AND month = 12
+"""
+
+ARTIST_COPLAY_PAIRS_DUCKDB_SQL = "WITH" + PLAYS_DUCKDB_CTE + "," + _SONGS_CTE + """,
+sa AS (
+  SELECT DISTINCT p.sessionId AS session_id, s.artist_id
+  FROM plays p JOIN songs s ON p.song = s.title WHERE p.sessionId IS NOT NULL AND s.artist_id IS NOT NULL
+)
+SELECT a.artist_id AS artist_a, b.artist_id AS artist_b, count(*) AS sessions
+FROM sa a JOIN sa b ON a.session_id = b.session_id AND a.artist_id < b.artist_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""

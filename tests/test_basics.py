@@ -46,3 +46,16 @@ def test_sorted_and_previewed_in_order(spark, folder):
         "SELECT CAST(row_number() OVER (ORDER BY start_time) AS INTEGER) AS rank, ", "SELECT "
     )
     assert_same_rows(jobs.preview_rows(spark, folder), folder, preview_sql, ordered=True)
+
+
+MORE = [
+    ("etl_log_data", jobs.etl_log_data, basics.LOG_TABLE_COUNTS_DUCKDB_SQL),
+    ("stream_plays_per_minute", jobs.stream_plays_per_minute, basics.PLAYS_PER_MINUTE_DUCKDB_SQL),
+    ("compact_songs_table", jobs.compact_songs_table, dimensions.SONGS_DIMENSION_DUCKDB_SQL),
+    ("artist_coplay_pairs", jobs.artist_coplay_pairs, basics.ARTIST_COPLAY_PAIRS_DUCKDB_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_jobs_match_duckdb(spark, folder, name, job, sql):
+    assert_same_rows(job(spark, folder), folder, sql)
