@@ -65,6 +65,13 @@ def _songs(spark, folder):
 
 
 
+def dims_schema(name: str):
+    """Declared schema of the stored artists or users table."""
+    from encore import schemas
+
+    return {"artists": schemas.ARTISTS_SCHEMA, "users": schemas.USERS_SCHEMA}[name]
+
+
 # --- plays and dimensions -----------------------------------------------------------
 
 
@@ -121,12 +128,6 @@ def dim_time_sql(spark: SparkSession, folder: str) -> DataFrame:
     return dims.time_dimension_sql(_plays(spark, folder))
 
 
-def dims_schema(name: str):
-    from encore import schemas
-
-    return {"artists": schemas.ARTISTS_SCHEMA, "users": schemas.USERS_SCHEMA}[name]
-
-
 # --- facts --------------------------------------------------------------------------
 
 
