@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from encore.functions.calendar import epoch_ms_to_timestamp
 from encore.functions.text import known_user
 from encore.operators.dimensions import PLAY_PAGE, song_plays
 from encore.operators.facts import FACT_COLUMNS, resolved_plays
@@ -103,14 +104,26 @@ def stream_plays_per_minute(
     return run(shaped.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
-def stream_dedup_events(events: DataFrame, out_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def stream_dedup_events(
+    events: DataFrame, out_path: str, checkpoint: str, trigger=None, retention: str | None = None
+) -> StreamingQuery:
     """Pass each distinct event (all columns but log_date) on once, at its first arrival.
 
     The seen events are the deduplication state in the checkpoint; the Parquet file
-    sink commits each batch exactly once through its own log.
+    sink commits each batch exactly once through its own log. By default every
+    event ever seen is remembered, which is exact for copies arriving any time
+    later. With ``retention`` (such as '14 days') state is bounded: copies are
+    dropped while within that span of event time (the event's second, or its
+    arrival day when ts is missing), and events arriving later than the span
+    behind the newest event time are dropped as late.
     """
     keys = [f.name for f in EVENT_SCHEMA.fields]
-    first = events.dropDuplicates(keys).select(*keys)
+    if retention:
+        event_time = F.coalesce(epoch_ms_to_timestamp("ts"), F.col("log_date").cast("timestamp_ntz")).cast("timestamp")
+        timed = events.withColumn("_event_time", event_time).withWatermark("_event_time", retention)
+        first = timed.dropDuplicatesWithinWatermark(keys).select(*keys)
+    else:
+        first = events.dropDuplicates(keys).select(*keys)
     return run(first.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint, trigger)
 
 

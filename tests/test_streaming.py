@@ -106,3 +106,11 @@ def test_log_lines_stream_equals_batch(spark, odd_folder):
 def test_registered_stream_jobs_run_on_a_single_file(spark, folder):
     got = jobs.stream_session_summary(spark, folder)
     assert_same_rows(got, folder, reports.USER_SESSIONS_DUCKDB_SQL)
+
+
+def test_dedup_with_bounded_state_equals_batch_when_copies_arrive_in_time(spark, landing):
+    out = _run_in_two_parts(
+        spark, landing, lambda s, o, c: streams.stream_dedup_events(s, o, c, retention="30 days")
+    )
+    got = spark.read.schema(EVENT_SCHEMA).parquet(out)
+    assert_same_rows(got, landing["folder"], f"SELECT * EXCLUDE (log_date, copies) FROM ({reports.EVENT_DEDUP_DUCKDB_SQL})")
