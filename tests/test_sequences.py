@@ -40,3 +40,22 @@ def test_neighbours_and_running_counts(spark, partitions):
     assert prev == expected_prev
     assert nxt == expected_next
     assert counts == expected_counts
+
+
+def test_a_hot_key_is_split_across_partitions(spark):
+    """One key holding a third of the rows is spread over several range partitions, not one task."""
+    from pyspark.sql import functions as F
+
+    n = 30000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("u"), (F.col("id") % 997).cast("string"))).alias("k"),
+        F.col("id").alias("t"),
+    )
+    arranged = sequences.arrange(df, ["k"], ["t"], 12)
+    per_part = {
+        r.p: r.c for r in arranged.where("k = 'hot'").groupBy(F.col(sequences.PART).alias("p")).count().withColumnRenamed("count", "c").collect()
+    }
+    assert len(per_part) >= 3
+    assert max(per_part.values()) < n / 3 * 0.6
+    counts = sequences.running_count(arranged.withColumn("f", F.lit(True)), ["k"], "f", "n")
+    assert counts.where("k = 'hot'").agg(F.max("n")).first()[0] == n // 3
