@@ -788,3 +788,8 @@ def scalar_udf_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     convert = calendar.python_udf_epoch_ms_to_timestamp()
     stamps = _events(spark, folder).select("ts").where(F.col("ts").isNotNull()).distinct()
     return stamps.select("ts", convert("ts").alias("start_time"))
+
+
+def level_changes_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Upgrades and downgrades between free and paid per month."""
+    return sessions.level_changes_by_month(_events(spark, folder), _log_partitions(spark, folder))

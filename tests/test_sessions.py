@@ -12,6 +12,7 @@ CASES = [
     ("sessionize_by_gap", jobs.sessionize_by_gap, sessions.SESSIONIZE_BY_GAP_DUCKDB_SQL),
     ("song_transitions", jobs.song_transitions, sessions.SONG_TRANSITIONS_DUCKDB_SQL),
     ("users_level_history", jobs.users_level_history, sessions.USERS_LEVEL_HISTORY_DUCKDB_SQL),
+    ("level_changes_by_month", jobs.level_changes_by_month, sessions.LEVEL_CHANGES_BY_MONTH_DUCKDB_SQL),
 ]
 
 
