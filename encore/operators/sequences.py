@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from encore.sources.tables import materialize
+
 POS = "_pos"
 PART = "_part"
 _ROW_BITS = 33
@@ -37,7 +39,7 @@ def arrange(df: DataFrame, keys: list[str], order: list[str], partitions: int |
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     sorted_rows = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
     numbered = sorted_rows.withColumn(POS, F.monotonically_increasing_id())
-    return numbered.withColumn(PART, F.shiftright(F.col(POS), _ROW_BITS)).checkpoint()
+    return materialize(numbered.withColumn(PART, F.shiftright(F.col(POS), _ROW_BITS)))
 
 
 def partitions_for(spark, paths: list[str], bytes_per_partition: int = 128 << 20) -> int:

@@ -171,3 +171,19 @@ def swap_in(spark: SparkSession, staged: str, path: str) -> str | None:
 def staging_path(path: str) -> str:
     """A sibling location to write a new version of the table at ``path``."""
     return f"{path.rstrip('/')}.staged-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    An eager checkpoint counts the rows and then writes them; persisting in between
+    lets the write reuse the counted partitions instead of recomputing the plan.
+    The result reads from the checkpoint files, so its lineage is cut and a lost
+    executor recomputes nothing before it.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint()
+    cached.unpersist()
+    return stored

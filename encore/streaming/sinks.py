@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.sources.tables import path_exists, write_table
+from encore.sources.tables import materialize, path_exists, write_table
 
 BATCH = "batch"
 BUCKET = "bucket"
@@ -51,7 +51,7 @@ def upsert(
     if not touched:
         return
     stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = combine(stored.unionByName(incoming)).checkpoint()
+    merged = materialize(combine(stored.unionByName(incoming)))
     write_table(merged, path, [BUCKET], overwrite_partitions="dynamic")
 
 
