@@ -15,11 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.operators import dimensions as dims
 from encore.functions import calendar
 from encore.operators import basics, facts, graph, journeys, models, quality, reports, sessions, sketches
+from encore.operators import dimensions as dims
 from encore.plans import etl
-from encore.schemas import EVENT_SCHEMA, SONG_RECORD_SCHEMA, SONGS_SCHEMA, TIME_SCHEMA, struct_of
+from encore.schemas import (
+    ARTISTS_SCHEMA,
+    EVENT_SCHEMA,
+    SONG_RECORD_SCHEMA,
+    SONGS_SCHEMA,
+    TIME_SCHEMA,
+    USERS_SCHEMA,
+    struct_of,
+)
 from encore.sources import raw_json
 from encore.sources.tables import (
     fresh_location,
@@ -63,13 +71,9 @@ def _songs(spark, folder):
     return dims.songs_dimension(_records(spark, folder))
 
 
-
-
 def dims_schema(name: str):
     """Declared schema of the stored artists or users table."""
-    from encore import schemas
-
-    return {"artists": schemas.ARTISTS_SCHEMA, "users": schemas.USERS_SCHEMA}[name]
+    return {"artists": ARTISTS_SCHEMA, "users": USERS_SCHEMA}[name]
 
 
 # --- plays and dimensions -----------------------------------------------------------
