@@ -513,3 +513,22 @@ FROM plays
 WHERE song IS NOT NULL AND song NOT IN (SELECT title FROM songs WHERE title IS NOT NULL)
 GROUP BY song, artist
 """
+
+
+def artist_listeners_by_month(fact: DataFrame) -> DataFrame:
+    """Per (year, month, artist_id): fact rows and distinct known listeners, to follow artists' reach."""
+    return (
+        fact.where(F.col("artist_id").isNotNull() & F.col("start_time").isNotNull())
+        .groupBy("year", "month", "artist_id")
+        .agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.count_distinct(F.when(known_user("user_id"), F.col("user_id"))).alias("listeners"),
+        )
+    )
+
+
+ARTIST_LISTENERS_BY_MONTH_DUCKDB_SQL = "WITH" + PLAYS_DUCKDB_CTE + "," + _SONGS_CTE + "," + _FACT_CTE + """
+SELECT year(start_time)::INTEGER AS year, month(start_time)::INTEGER AS month, artist_id, count(*) AS plays,
+  count(DISTINCT CASE WHEN user_id IS NOT NULL AND user_id <> '' THEN user_id END) AS listeners
+FROM fact WHERE artist_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -797,3 +797,8 @@ def scalar_udf_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 def level_changes_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Upgrades and downgrades between free and paid per month."""
     return sessions.level_changes_by_month(_events(spark, folder), _log_partitions(spark, folder))
+
+
+def artist_listeners_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and distinct listeners per artist and month."""
+    return reports.artist_listeners_by_month(_fact(spark, folder))

@@ -27,6 +27,7 @@ CASES = [
     ("event_dedup", jobs.event_dedup, reports.EVENT_DEDUP_DUCKDB_SQL),
     ("title_match_rate", jobs.title_match_rate, reports.TITLE_MATCH_RATE_DUCKDB_SQL),
     ("unmatched_play_titles", jobs.unmatched_play_titles, reports.UNMATCHED_PLAY_TITLES_DUCKDB_SQL),
+    ("artist_listeners_by_month", jobs.artist_listeners_by_month, reports.ARTIST_LISTENERS_BY_MONTH_DUCKDB_SQL),
 ]
 
 
