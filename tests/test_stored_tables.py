@@ -164,3 +164,21 @@ def test_fact_is_the_same_with_or_without_a_broadcast_catalogue(spark, odd_folde
         etl.etl_log_data(spark, jobs.event_log_path(odd_folder), root, broadcast_limit_bytes=limit)
         counts.append(read_table(spark, table_path(root, "songplays"), SONGPLAYS_SCHEMA).drop("songplay_id"))
     assert counts[0].exceptAll(counts[1]).count() == 0 and counts[1].exceptAll(counts[0]).count() == 0
+
+
+def test_compaction_splits_only_past_the_target_size(spark, folder):
+    root = fresh_location(spark, "compact")
+    etl.etl_song_data(spark, jobs.song_records_path(folder), root)
+    path = table_path(root, "songs")
+    before = read_table(spark, path, SONGS_SCHEMA)
+    expected = before.collect()
+    previous = maintenance.compact_table(spark, path, SONGS_SCHEMA, ["year", "artist_id"], target_file_bytes=1)
+    assert previous is not None
+    after = read_table(spark, path, SONGS_SCHEMA)
+    assert sorted(after.collect(), key=repr) == sorted(expected, key=repr)
+    per_dir = {}
+    for f in after.inputFiles():
+        per_dir.setdefault(f.rsplit("/", 1)[0], 0)
+        per_dir[f.rsplit("/", 1)[0]] += 1
+    rows_per_dir = after.groupBy("year", "artist_id").count().agg(F.max("count")).first()[0]
+    assert max(per_dir.values()) == rows_per_dir
