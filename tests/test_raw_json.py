@@ -107,6 +107,7 @@ def test_edge_lines(spark):
 
 
 def test_read_nested_files_round_trip(spark, tmp_path):
+    # Made-up catalogue files: one valid, one with a year written as a string.
     body = '{"song_id": "SO1", "title": "Alpha", "year": 2001, "duration": 100.5}\n'
     nested = tmp_path / "song_data" / "A" / "B" / "C"
     nested.mkdir(parents=True)
