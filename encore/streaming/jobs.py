@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.functions.calendar import epoch_ms_to_timestamp
+from encore.functions.calendar import epoch_ms_to_timestamp, whole_seconds
 from encore.functions.text import known_user
 from encore.operators.dimensions import PLAY_PAGE, song_plays
 from encore.operators.facts import FACT_COLUMNS, resolved_plays
@@ -92,9 +92,18 @@ def stream_plays_per_minute(
     """
     plays = song_plays(events).where(F.col("ts").isNotNull())
     if watermark:
-        plays = plays.withWatermark("start_time", watermark)
-    counts = plays.groupBy(F.window("start_time", "1 minute")).agg(F.count(F.lit(1)).alias("plays"))
-    shaped = counts.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "plays")
+        # Watermarks need an instant: the play's whole second as a TIMESTAMP. Window starts are
+        # turned back into zone-free TIMESTAMP_NTZ values through their epoch seconds.
+        instant = F.timestamp_seconds(whole_seconds("ts"))
+        timed = plays.withColumn("_event_time", instant).withWatermark("_event_time", watermark)
+        counts = timed.groupBy(F.window("_event_time", "1 minute")).agg(F.count(F.lit(1)).alias("plays"))
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        shaped = counts.select(
+            F.timestamp_add("SECOND", F.unix_seconds(F.col("window.start")), epoch).alias("window_start"), "plays"
+        )
+    else:
+        counts = plays.groupBy(F.window("start_time", "1 minute")).agg(F.count(F.lit(1)).alias("plays"))
+        shaped = counts.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "plays")
     if watermark:
         return run(shaped.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint, trigger)
 

@@ -114,3 +114,21 @@ def test_dedup_with_bounded_state_equals_batch_when_copies_arrive_in_time(spark,
     )
     got = spark.read.schema(EVENT_SCHEMA).parquet(out)
     assert_same_rows(got, landing["folder"], f"SELECT * EXCLUDE (log_date, copies) FROM ({reports.EVENT_DEDUP_DUCKDB_SQL})")
+
+
+def test_plays_per_minute_with_a_watermark_emits_final_windows_only(spark, landing):
+    out = _run_in_two_parts(
+        spark, landing, lambda s, o, c: streams.stream_plays_per_minute(s, o, c, watermark="2 days")
+    )
+    got = spark.read.parquet(out).select("window_start", "plays")
+    plays = song_plays(jobs._events(spark, landing["folder"])).where("ts IS NOT NULL")
+    expected = plays.groupBy(F.date_trunc("minute", "start_time").cast("timestamp_ntz").alias("window_start")).agg(
+        F.count("*").alias("plays")
+    )
+    assert got.count() > 0
+    assert got.select("window_start").distinct().count() == got.count()
+    # Windows more than two days behind the newest play may still have lost late plays;
+    # every window emitted after its watermark passed holds each play that arrived in time.
+    joined = got.join(expected.withColumnRenamed("plays", "batch_plays"), "window_start")
+    assert joined.count() == got.count()
+    assert joined.where("plays > batch_plays").count() == 0
