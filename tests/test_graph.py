@@ -85,3 +85,24 @@ def test_pagerank_fixed_point(spark, odd_folder):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for node, i in index.items():
         assert abs(got[node] - r[i]) <= 1e-4 * r[i], node
+
+
+def test_graphs_give_the_same_answer_without_broadcasts(spark, odd_folder):
+    from pyspark.sql import functions as F
+
+    from encore.operators import sessions
+
+    fact = jobs._fact(spark, odd_folder)
+    by_broadcast = {r.artist_id: (r.component, r.component_size) for r in graph.artist_components(fact).collect()}
+    by_shuffle = {r.artist_id: (r.component, r.component_size) for r in graph.artist_components(fact, broadcast_artists=0).collect()}
+    assert by_broadcast == by_shuffle
+    transitions = sessions.song_transitions(jobs._events(spark, odd_folder))
+    edges = transitions.select(
+        F.struct(F.col("from_song").alias("song"), F.col("from_artist").alias("artist")).alias("src"),
+        F.struct(F.col("to_song").alias("song"), F.col("to_artist").alias("artist")).alias("dst"),
+        F.col("transitions").cast("double").alias("weight"),
+    )
+    a = {tuple(r.node): r.score for r in graph.pagerank(edges).collect()}
+    b = {tuple(r.node): r.score for r in graph.pagerank(edges, broadcast_nodes=0).collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) <= 1e-9 * a[k] for k in a)
