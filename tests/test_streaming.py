@@ -132,3 +132,24 @@ def test_plays_per_minute_with_a_watermark_emits_final_windows_only(spark, landi
     joined = got.join(expected.withColumnRenamed("plays", "batch_plays"), "window_start")
     assert joined.count() == got.count()
     assert joined.where("plays > batch_plays").count() == 0
+
+
+def test_a_long_running_query_on_a_timer_reaches_the_batch_answer(spark, landing):
+    root = fresh_location(spark, "timer")
+    query = streams.stream_session_summary(
+        streams.event_stream(spark, landing["early"], max_files_per_trigger=5),
+        root + "/out",
+        root + "/checkpoint",
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = streams.session_rows(spark.read.parquet(root + "/out"))
+    early = spark.read.parquet(landing["early"])
+    from encore.operators.reports import user_sessions
+
+    expected = user_sessions(early)
+    assert got.exceptAll(expected.select(got.columns)).count() == 0
+    assert expected.select(got.columns).exceptAll(got).count() == 0
