@@ -44,17 +44,14 @@ def table_path(root: str, name: str) -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir, used for stored scratch tables.
 
-    Raises when the session names none: a machine-local temporary folder would be
-    lost with its executor on a cluster.
+    A session that names none gets one in its warehouse, which all executors share too.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    directory = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder (HDFS or object store) "
-            "or pass an explicit output location"
-        )
+        directory = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(directory)
     return directory.rstrip("/")
 
 
