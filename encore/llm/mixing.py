@@ -46,7 +46,7 @@ def targets(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats: i
     )
 
 
-def allot(docs: DataFrame, size: Column, source: Column, weights: Sequence[int] = (5, 2, 1), max_repeats: int = 3, slice_rows: int = 20_000) -> DataFrame:
+def allot(docs: DataFrame, size: Column, source: Column, weights: Sequence[int] = (5, 2, 1), max_repeats: int = 3, slice_rows: int = 2_000) -> DataFrame:
     """What the mix takes of every document: (row, size, source_size, target, finishes).
 
     ``row`` holds the document's own columns and ``finishes`` the virtual finish times of

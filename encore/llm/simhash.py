@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.common import hashable, stored, unused_name
+from encore.llm.common import hashable, spread, stored, unused_name
 from encore.llm.components import smallest_reachable
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -90,17 +90,18 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         flips = _masks(one + two, -(-(2 * max_bits // 3) // 2))
         parts.append(F.struct(F.lit(number).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"), flips.alias("flips")))
     on_parts = (
-        prints.select("fingerprint", F.explode(F.array(*parts)).alias("p"))
+        spread(prints, "fingerprint").select("fingerprint", F.explode(F.array(*parts)).alias("p"))
         .select("fingerprint", "p.part", "p.bits", F.explode("p.flips").alias("flip"))
         .select("fingerprint", "part", F.col("bits").bitwiseXOR(F.col("flip")).alias("point"))
     )
-    shared = on_parts.groupBy("part", "point").count().where("count > 1").drop("count")
+    # Spark sizes both joins by the tables before they grow, so they name their kind.
+    shared = on_parts.groupBy("part", "point").count().where("count > 1").drop("count").hint("merge")
     candidates = stored(on_parts.join(shared, ["part", "point"], "left_semi").select("fingerprint").distinct(), "simhash")
 
-    balls = candidates.select("fingerprint", F.explode(_masks(list(range(64)), max_bits // 2)).alias("flip")).select(
+    balls = spread(candidates, "fingerprint").select("fingerprint", F.explode(_masks(list(range(64)), max_bits // 2)).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point")
     )
-    meetings = balls.groupBy("point").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
+    meetings = balls.groupBy("point").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1").hint("merge")
     return (
         balls.join(meetings, "point")
         .select(F.col("fingerprint").alias("a"), "b")
