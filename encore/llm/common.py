@@ -24,6 +24,12 @@ def hashable(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if "map<" not in kind]
 
 
+def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of a table, chosen by a hash of their columns; all rows if it has no more."""
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(*hashable(df)), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it from there.
 

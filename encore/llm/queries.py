@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import mixing, secrets, simhash, tokens
-from encore.llm.common import stored, word_count
+from encore.llm import language, mixing, secrets, simhash, tokens, toxicity
+from encore.llm.common import bounded_sample, stored, word_count
 from encore.sources.tables import table_path
 
 
@@ -47,3 +47,32 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     taken = mixing.allot(stored(sized, "mix"), F.col("size"), F.col("source"))
     return taken.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("finishes")).alias("taken"))
+
+
+def _fold(folds: int):
+    """Which of so many parts a document belongs to, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that has not seen the labels of every fifth."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train(toxic_examples(docs.where(_fold(5) != 0), _table(spark, folder, "labels")))
+    scored = toxicity.score(docs, model, ["doc_id"])
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxic_examples(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """Texts with their label ``toxic``, of about ``max_rows`` labelled documents."""
+    labelled = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # At most some 20,000 ids, so that the texts need not move to find theirs.
+    chosen = stored(bounded_sample(labelled, max_rows), "labels")
+    return docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model that has not learnt from every fourth."""
+    docs = _table(spark, folder, "documents")
+    model = language.train(docs.where(_fold(4) != 2))
+    found = language.identify(docs, model, ["doc_id"])
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
