@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,19 @@ def word_count(text: Column) -> Column:
     """Number of words of a text as a long; NULL counts as 0."""
     trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), f"^{SPACES}|{SPACES}$", "")
     return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, SPACES))).cast("long")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` and its lambdas use it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def covered(spans: Column) -> Column:
+    """How many positions the (start, length) structs of an array cover together."""
+
+    def add(so_far: Column, span: Column) -> Column:
+        end = span.start + span.length
+        more = F.greatest(F.lit(0), end - F.greatest(so_far.end, span.start))
+        return F.struct(F.greatest(so_far.end, end).alias("end"), (so_far.total + more).alias("total"))
+
+    return F.aggregate(F.sort_array(spans), F.struct(F.lit(0).alias("end"), F.lit(0).alias("total")), add, lambda a: a.total)

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import language, mixing, secrets, simhash, tokens, toxicity
-from encore.llm.common import bounded_sample, stored, word_count
-from encore.sources.tables import table_path
+from encore.llm import decontamination, language, mixing, quality, secrets, simhash, substrings, tokens, toxicity, warc
+from encore.llm.common import bounded_sample, spread, stored, word_count
+from encore.sources.tables import fresh_location, table_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,8 +25,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document: counts by kind, and their spans with a digest."""
     docs = _table(spark, folder, "documents")
-    ledger = spark.createDataFrame([], secrets.LEDGER_SCHEMA)
-    ledger = stored(secrets.scan(docs, ledger), "secrets")
+    ledger = stored(secrets.scan(docs, spark.createDataFrame([], secrets.LEDGER_SCHEMA)), "secrets")
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
     return secrets.findings(docs, ledger, ["doc_id"]).select(
@@ -76,3 +75,52 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(_fold(4) != 2))
     found = language.identify(docs, model, ["doc_id"])
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie inside passages of the benchmark, and the items these come from."""
+    docs = _table(spark, folder, "documents")
+    found = stored(decontamination.leaks(docs, _table(spark, folder, "benchmark")), "leaks")
+    counted = docs.select(
+        "doc_id",
+        decontamination.text_key("doc_id", "text").alias("document"),
+        F.size(decontamination.words(F.col("text"), F.lower)).cast("long").alias("n_words"),
+    )
+    n_hit, items = F.coalesce("n_hit", F.lit(0)), F.coalesce("items", F.array().cast("array<string>"))
+    return counted.join(found, "document", "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept.
+
+    Too short and too repetitive texts fail at once; the other rules run as a cascade.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    rules = quality.default_rules(F.col("text"))
+    order = quality.cascade_order(docs, rules)
+    measured = docs.select("doc_id", "text", quality.measures(F.col("text")).alias("m")).select("doc_id", "text", "m.*")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    kept = F.when(failed, False).otherwise(quality.verdict(rules, order).isNull())
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), kept.alias("kept"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many repeat a passage of an earlier one, and a digest of the rest."""
+    found = substrings.remove_repeats(_table(spark, folder, "documents"), ["doc_id"])
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to a web archive and read back: payload size and digest, and what repeats another."""
+    pages = _table(spark, folder, "pages")
+    root = fresh_location(spark, "warc")
+    written = stored(warc.write_pages(pages, root if "://" in root or root.startswith("file:") else os.path.abspath(root)), "warc")
+    records = warc.read_archives(spread(written, "path")).where("type != 'gap'")
+    return records.select(
+        F.expr("try_cast(regexp_extract(record_id, '<urn:page:(.*)>', 1) AS BIGINT)").alias("page_id"),
+        "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.expr("try_cast(regexp_extract(refers_to, '<urn:page:(.*)>', 1) AS BIGINT)").alias("refers_to"),
+    )

@@ -106,3 +106,26 @@ def findings(versions: DataFrame, ledger: DataFrame, keep: list[str], rules_vers
     found = ledger.where((F.col("rules") == rules_version) & (F.size("spans") > 0)).select("blob", "spans")
     joined = versions.select(*keep, blob_id(F.col(text)).alias("blob")).join(found, "blob", "left")
     return joined.select(*keep, F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)).alias("spans"))
+
+
+def redact(versions: DataFrame, ledger: DataFrame, rules_version: str = "1", text: str = "text", mark: str = "[removed]") -> DataFrame:
+    """The versions with ``mark`` in place of every secret that the ledger has for their content.
+
+    All columns stay; secrets that overlap or touch get one mark. Texts without a secret,
+    NULL ones included, are unchanged.
+    """
+    found = ledger.where((F.col("rules") == rules_version) & (F.size("spans") > 0)).select("blob", "spans")
+
+    def cut(so_far: Column, span: Column) -> Column:
+        between = F.substring(F.col("row")[text], so_far.stop + 1, F.greatest(span.start - so_far.stop, F.lit(0)))
+        more = F.when((span.start > so_far.stop) | (so_far.stop == 0), F.concat(between, F.lit(mark))).otherwise("")
+        return F.struct(F.greatest(so_far.stop, span.stop).cast("int").alias("stop"), F.concat(so_far.text, more).alias("text"))
+
+    spans = F.transform("spans", lambda s: F.struct(s.start.cast("int").alias("start"), s.stop.cast("int").alias("stop")))
+    clean = F.aggregate(
+        spans, F.struct(F.lit(0).alias("stop"), F.lit("").alias("text")), cut,
+        lambda a: F.concat(a.text, F.substring(F.col("row")[text], a.stop + 1, F.length(F.col("row")[text]))),
+    )
+    joined = versions.select(F.struct("*").alias("row"), blob_id(F.col(text)).alias("blob")).join(found, "blob", "left")
+    redacted = F.when(F.col("spans").isNull(), F.col("row")[text]).otherwise(clean)
+    return joined.select(*(redacted.alias(c) if c == text else F.col("row")[c].alias(c) for c in versions.columns))
