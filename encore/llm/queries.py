@@ -118,7 +118,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     root = fresh_location(spark, "warc")
     written = stored(warc.write_pages(pages, root if "://" in root or root.startswith("file:") else os.path.abspath(root)), "warc")
-    records = warc.read_archives(spread(written, "path")).where("type != 'gap'")
+    records = warc.read_archives(spread(written)).where("type != 'gap'")
     return records.select(
         F.expr("try_cast(regexp_extract(record_id, '<urn:page:(.*)>', 1) AS BIGINT)").alias("page_id"),
         "payload_bytes", "payload_digest", F.col("type").alias("record_type"),

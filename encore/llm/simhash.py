@@ -90,7 +90,7 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         flips = _masks(one + two, -(-(2 * max_bits // 3) // 2))
         parts.append(F.struct(F.lit(number).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"), flips.alias("flips")))
     on_parts = (
-        spread(prints, "fingerprint").select("fingerprint", F.explode(F.array(*parts)).alias("p"))
+        spread(prints).select("fingerprint", F.explode(F.array(*parts)).alias("p"))
         .select("fingerprint", "p.part", "p.bits", F.explode("p.flips").alias("flip"))
         .select("fingerprint", "part", F.col("bits").bitwiseXOR(F.col("flip")).alias("point"))
     )
@@ -98,10 +98,13 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     shared = on_parts.groupBy("part", "point").count().where("count > 1").drop("count").hint("merge")
     candidates = stored(on_parts.join(shared, ["part", "point"], "left_semi").select("fingerprint").distinct(), "simhash")
 
-    balls = spread(candidates, "fingerprint").select("fingerprint", F.explode(_masks(list(range(64)), max_bits // 2)).alias("flip")).select(
+    balls = spread(candidates).select("fingerprint", F.explode(_masks(list(range(64)), max_bits // 2)).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point")
     )
-    meetings = balls.groupBy("point").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1").hint("merge")
+    # Close fingerprints share many points; of those where the same ones meet, one is enough.
+    members = F.struct(F.min("fingerprint").alias("b"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("fingerprint")).alias("all"))
+    meetings = balls.groupBy("point").agg(members.alias("members")).where("members.n > 1")
+    meetings = meetings.groupBy("members").agg(F.min("point").alias("point")).select("point", "members.b").hint("merge")
     return (
         balls.join(meetings, "point")
         .select(F.col("fingerprint").alias("a"), "b")
