@@ -117,10 +117,10 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", leng
                 if len(often):
                     first, second = run_hashes(words, length), run_hashes(word_hashes(value, 1), length, 1)
                     columns = [pa.repeat(document, len(often)), pa.repeat(key_, len(often)), pa.array(often.astype(np.int32))]
-                    columns += [pa.array(h[often].view(np.int64)) for h in (first, second)]
+                    columns += [pa.array(first[often].view(np.int64)), pa.array((second[often] >> _U(32)).astype(np.uint32).view(np.int32))]
                     yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    schema = T.StructType([*slim.schema.fields[:2], *(T.StructField(n, t) for n, t in (("start", T.IntegerType()), ("h1", T.LongType()), ("h2", T.LongType())))])
+    schema = T.StructType([*slim.schema.fields[:2], *(T.StructField(n, t) for n, t in (("start", T.IntegerType()), ("h1", T.LongType()), ("h2", T.IntegerType())))])
     runs = stored(slim.mapInArrow(emit, schema), "runs")
     first = runs.groupBy("h1", "h2").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
     later = runs.join(first.hint("merge"), ["h1", "h2"]).where("key > first")
