@@ -1,6 +1,6 @@
 """Approximate aggregates and sampling for cheap questions over the full log.
 
-These rely on Spark's mergeable sketches: HyperLogLog++ for distinct counts and
+These rely on Spark's mergeable sketches: HyperLogLog for distinct counts and
 the Greenwald-Khanna quantile summary behind ``percentile_approx``. Each task
 builds a small sketch of its rows and only the sketches are shuffled and merged,
 so the cost is one scan whatever the skew of the data.
@@ -16,26 +16,25 @@ from encore.functions.text import known_user
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
 
 
-def approx_daily_distinct_users(plays: DataFrame, relative_error: float = 0.002) -> DataFrame:
-    """Per UTC day: exact plays and a HyperLogLog++ estimate of distinct known users.
+def approx_daily_distinct_users(plays: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Per UTC day: exact plays and a HyperLogLog estimate of distinct known users.
 
-    The default relative error gives the sketch 2^19 registers (about 400 KB per
-    day group), enough that days with only a handful of users are counted without
-    register collisions, while large days stay within a fraction of a percent.
+    A sketch lists its users while they are few, so small days are exact, and has at most
+    2^14 registers, which keeps large days within about one percent.
     """
     return (
         plays.where(F.col("ts").isNotNull())
         .groupBy(F.to_date("start_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("plays"),
-            F.approx_count_distinct(F.when(known_user("userId"), F.col("userId")), relative_error)
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(known_user("userId"), F.col("userId")), log_registers)), F.lit(0))
             .cast("double")
             .alias("approx_users"),
         )
     )
 
 
-def approx_play_length_quantiles(plays: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_play_length_quantiles(plays: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate quantiles of played length; each value is an observed length with rank error
     at most n / accuracy."""
     summary = plays.where(F.col("length").isNotNull()).agg(
