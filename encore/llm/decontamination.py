@@ -39,15 +39,15 @@ def fingerprints(found: Column, passage: int, short: list[int]) -> Column:
     length in ``short``, all runs are kept.
     """
     window = passage - GRAM + 1
-    kept = lambda hashes: let(_runs(hashes, GRAM, lambda run: F.xxhash64(run)), lambda grams: _runs(grams, window, F.array_min))  # noqa
-    whole = lambda hashes: [_runs(hashes, size, lambda run: F.xxhash64(run, F.lit(size))) for size in short]  # noqa
+    kept = lambda hashes: let(_runs(hashes, GRAM, lambda run: F.xxhash64(run)), lambda grams: _runs(grams, window, F.array_min))
+    whole = lambda hashes: [_runs(hashes, size, lambda run: F.xxhash64(run, F.lit(size))) for size in short]
     return let(F.transform(found, lambda word: F.xxhash64(word)), lambda hashes: F.array_distinct(F.concat(kept(hashes), *whole(hashes))))
 
 
 def _items(benchmark: DataFrame, item: str, text: str, passage: int) -> DataFrame:
     """The passages of the benchmark: (item, length, passage), a short item being one."""
     found = benchmark.select(F.col(item).alias("item"), words(F.col(text)).alias("words")).where(F.size("words") > 0)
-    run = lambda r: F.array_join(r, " ")  # noqa
+    run = lambda r: F.array_join(r, " ")
     passages = F.when(F.size("words") >= passage, _runs(F.col("words"), passage, run)).otherwise(F.array(run(F.col("words"))))
     return found.select("item", "words", F.least(F.size("words"), F.lit(passage)).alias("length"), F.explode(passages).alias("passage"))
 
@@ -76,7 +76,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     found = docs.select(text_key(key, text).alias("document"), F.col(text).alias("text")).join(candidates, "document", "left_semi")
     found = found.select("document", words(F.col("text")).alias("words"))
     runs = [
-        F.transform(_runs(F.col("words"), size, lambda r: F.array_join(r, " ")), lambda p, i: F.struct(i.alias("start"), F.lit(size).alias("length"), p.alias("passage")))  # noqa
+        F.transform(_runs(F.col("words"), size, lambda r: F.array_join(r, " ")), lambda p, i: F.struct(i.alias("start"), F.lit(size).alias("length"), p.alias("passage")))
         for size in [*short, passage]
     ]
     hits = found.select("document", F.explode(F.concat(*runs)).alias("run")).select("document", "run.*")

@@ -32,7 +32,7 @@ def repeated_words(found: Column) -> Column:
     def repeats(runs: Column) -> Column:
         # Sorted by hash, equal runs are neighbours.
         at = F.sort_array(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("start"))))
-        same = lambda at, i, j: F.coalesce(F.get(at, i).run == F.get(at, j).run, F.lit(False))  # noqa
+        same = lambda at, i, j: F.coalesce(F.get(at, i).run == F.get(at, j).run, F.lit(False))
         twice = let(at, lambda at: F.filter(at, lambda _, i: same(at, i, i + 1) | same(at, i, i - 1)))
         return covered(F.transform(twice, lambda x: F.struct(x.start.alias("start"), F.lit(3).alias("length"))))
 

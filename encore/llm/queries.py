@@ -90,7 +90,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return counted.join(found, "document", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
-    )
+    )
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,4 +123,4 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("try_cast(regexp_extract(record_id, '<urn:page:(.*)>', 1) AS BIGINT)").alias("page_id"),
         "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         F.expr("try_cast(regexp_extract(refers_to, '<urn:page:(.*)>', 1) AS BIGINT)").alias("refers_to"),
-    )
+    )

@@ -36,7 +36,7 @@ RULES = (
          ("password", "passwd", "secret", "token", "api_key", "apikey")),
     Rule("access", "AKIA[A-Z0-9]+", 0, 16, ("akia",)),
     Rule("hex", "[0-9a-f]{32,}", 0, 32),
-)
+)
 
 
 def blob_id(text: Column) -> Column:
@@ -71,7 +71,7 @@ def scan(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES
         versions.select(blob_id(F.col(text)).alias("blob"), F.when(maybe, body).alias("body"))
         .groupBy("blob").agg(F.first("body").alias("body"))
         .join(seen, "blob", "left_anti")
-    )
+    )
 
     searched = [
         F.struct(
@@ -125,7 +125,7 @@ def redact(versions: DataFrame, ledger: DataFrame, rules_version: str = "1", tex
     clean = F.aggregate(
         spans, F.struct(F.lit(0).alias("stop"), F.lit("").alias("text")), cut,
         lambda a: F.concat(a.text, F.substring(F.col("row")[text], a.stop + 1, F.length(F.col("row")[text]))),
-    )
+    )
     joined = versions.select(F.struct("*").alias("row"), blob_id(F.col(text)).alias("blob")).join(found, "blob", "left")
     redacted = F.when(F.col("spans").isNull(), F.col("row")[text]).otherwise(clean)
     return joined.select(*(redacted.alias(c) if c == text else F.col("row")[c].alias(c) for c in versions.columns))

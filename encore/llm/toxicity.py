@@ -201,7 +201,7 @@ def _typical(sample: DataFrame, most: int) -> dict[str, float]:
         .withColumn("sure", F.log1p(surprise))
         .orderBy(F.desc("sure"), "word")
         .limit(10 * most)
-    )
+    )
     rows = counted.collect()
     alike = kernel([row.word for row in rows], [row.word for row in rows]) if rows else np.zeros((0, 0))
     chosen: list[int] = []

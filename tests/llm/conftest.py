@@ -9,7 +9,7 @@ TEXTS = [
     (3, "another text under the same id"), (4, None), (5, ""), (6, " \t\n "), (None, PASSAGE), (None, None), (7, "Password: 'abcdefgh12' end"),
     (8, "token=secret=abcdefgh x AKIAABCDEFGHIJKL0 " + "0f" * 20), (9, "a b a b a b a b\nline\nline\n\n  \n"), (10, "ÀÉ Straße ①\x0bx  y"),
     (11, "long " * 30_000), (12, "x" * 50_000), (13, "Ten Words of the benchmark item are hidden here, in short text"),
-]
+]
 
 
 @pytest.fixture(scope="module")
