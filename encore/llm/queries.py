@@ -61,10 +61,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def toxic_examples(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+def toxic_examples(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> DataFrame:
     """Texts with their label ``toxic``, of about ``max_rows`` labelled documents."""
     labelled = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    # At most some 20,000 ids, so that the texts need not move to find theirs.
+    # At most some 6,000 ids, so that the texts need not move to find theirs.
     chosen = stored(bounded_sample(labelled, max_rows), "labels")
     return docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 

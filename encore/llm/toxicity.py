@@ -19,7 +19,7 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ LETTERS = 40
 
 #: A number from 1 for each letter (a-z have their own), 0 for other characters and padding.
 _NUMBERS = np.array([0 if not chr(c).isalpha() else c - 96 if 97 <= c <= 122 else 27 + c % (LETTERS - 27) for c in range(1 << 16)])
-_SPELT = re.compile(r"(?<!\S)\S(?:\s+\S(?!\S)){3,}")
+_SPELT = re.compile(b"\x01{4,}")  # four or more words of one character in a row
 
 
 def _codes(strings: list[str]) -> np.ndarray:
@@ -94,17 +94,18 @@ def weigh(strings: list[str], *triple_weights: np.ndarray) -> np.ndarray:
     Strings without three letters have 0.
     """
     found = np.zeros((len(strings), len(triple_weights)))
+    table = np.stack(triple_weights, 1)  # a triple's weights lie together
+    step = max(64, 2048 // len(triple_weights))
     by_length: dict[int, list[int]] = {}
     for i, string in enumerate(strings):
         by_length.setdefault(len(string), []).append(i)
     for length, members in by_length.items():
-        for start in range(0, len(members) if length > 2 else 0, 2048):
-            some = members[start : start + 2048]
+        for start in range(0, len(members) if length > 2 else 0, step):
+            some = members[start : start + step]
             codes = _codes([strings[i] for i in some])[:, :length]
             triples, weights = _features(codes, length)
             weights = weights / np.maximum(_norms(codes), 1e-9)[:, None]
-            for k, one in enumerate(triple_weights):
-                found[some, k] = np.einsum("ij,ij->i", one[triples], weights)
+            found[some] = (weights.astype(np.float32)[:, None, :] @ table[triples])[:, 0]
     return found
 
 
@@ -115,9 +116,9 @@ def kernel(strings: list[str], landmarks: list[str]) -> np.ndarray:
 
 def strings(text: str | None) -> set[str]:
     """The distinct strings of a text to compare: its words, and words spelt out with spaces, in lower case."""
-    text = (text or "").lower()
-    spelt = _SPELT.findall(text)
-    return {*text.split(), *("".join(run.split()) for run in spelt)}
+    words = (text or "").lower().split()
+    lengths = bytes(map(min, map(len, words), repeat(2)))
+    return {*words, *("".join(words[run.start() : run.end()]) for run in _SPELT.finditer(lengths))}
 
 
 @dataclass
@@ -148,7 +149,7 @@ class ToxicityModel:
         """The largest sum in each whole text; a text without strings has the offset alone."""
         found = [strings(text) for text in texts]
         self.margins(set().union(*found))
-        return [max(self.margins(f), default=self.offset) for f in found]
+        return [max(map(self.known.__getitem__, f), default=self.offset) for f in found]
 
 
 def _highest(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str) -> DataFrame:
@@ -173,10 +174,11 @@ def _witnesses(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def compute(batches):
-        for batch in batches:
+        for batch in (whole.slice(start, 500) for whole in batches for start in range(0, len(whole), 500)):
             rows = []
-            for label, text in zip(batch.column("label").to_pylist(), batch.column("text").to_pylist()):
-                parts = sorted({part for string in strings(text) for part in windows(string)}) or [""]
+            texts = [sorted({part for string in strings(text) for part in windows(string)}) or [""] for text in batch.column("text").to_pylist()]
+            model.margins(set().union(*texts))  # all at once
+            for label, parts in zip(batch.column("label").to_pylist(), texts):
                 margins = model.margins(parts)
                 least = max(margins) - 0.1 * abs(max(margins))
                 rows += [(label, part, margin) for part, margin in zip(parts, margins) if margin >= least]
@@ -211,7 +213,7 @@ def _typical(sample: DataFrame, most: int) -> dict[str, float]:
     return {rows[i].word: rows[i].sure for i in chosen}
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 20_000, landmarks: int = 48, rounds: int = 2, strictness: float = 3e-4) -> ToxicityModel:
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 6_000, landmarks: int = 48, rounds: int = 2, strictness: float = 3e-4) -> ToxicityModel:
     """Fit a model on texts labelled 1 (toxic) or 0.
 
     Uses about ``max_rows`` of the rows, chosen by a hash of their content, and each
