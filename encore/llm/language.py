@@ -1,7 +1,7 @@
 """Language identification in two steps: the language family first, then the language within it.
 
-Both steps use one-versus-one linear support vector machines over the shares of byte
-trigrams in a text. Separating families first leaves each machine within a family only
+Both steps use one-versus-one linear support vector machines over the byte trigrams
+of a text. Separating families first leaves each machine within a family only
 the few traits that tell close relatives apart, and a text meets only its own family's.
 """
 
@@ -39,20 +39,20 @@ def trigrams(data: bytes) -> np.ndarray:
     return (folded[:-2] * 10_007 + folded[1:-1] * 211 + folded[2:] * 3) & (BUCKETS - 1)
 
 
-def _counts(text: str | None) -> np.ndarray:
-    """How often each bucket occurs in a text."""
+def _profile(text: str | None) -> np.ndarray:
+    """The square root of each bucket's share in a text, so that every text has length 1, and no frequent trigram rules."""
     data = (text or "").encode("utf-8", "replace")
     counts = np.zeros(BUCKETS)
     for start in range(0, len(data) - 2, 1 << 20):
         counts += np.bincount(trigrams(data[start : start + (1 << 20) + 2]), minlength=BUCKETS)
-    return counts
+    return np.sqrt(counts / max(counts.sum(), 1))
 
 
 @F.udf(VectorUDT())
-def _shares(text):
-    counts = _counts(text)
-    used = np.flatnonzero(counts)
-    return SparseVector(BUCKETS, used, counts[used] / max(counts.sum(), 1))
+def _features(text):
+    profile = _profile(text)
+    used = np.flatnonzero(profile)
+    return SparseVector(BUCKETS, used, profile[used])
 
 
 @dataclass
@@ -68,8 +68,7 @@ class LanguageModel:
         """The language of a text and how sure the closest decision on the way was, from 0.5 to 1."""
         if not text or not _LETTER.search(text):
             return "und", 0.0
-        counts = _counts(text)
-        margins = counts @ self.weights / max(counts.sum(), 1) + self.offsets
+        margins = _profile(text) @ self.weights + self.offsets
         family, one = self._choose(self.families, margins)
         lang, two = self._choose([(code,) for code in family], margins)
         return lang[0], float(1 / (1 + np.exp(-min(one, two, 30.0))))
@@ -85,7 +84,7 @@ class LanguageModel:
         return best, votes[best][2]
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 12_000) -> LanguageModel:
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 4_000) -> LanguageModel:
     """Fit all decisions on labelled texts.
 
     Uses about ``max_rows`` of the rows, chosen by a hash of their content; rows without a
@@ -93,7 +92,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows:
     """
     usable = labelled.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     sample = bounded_sample(usable, max_rows).where(F.col("text").rlike("\\p{L}"))
-    sample = stored(sample.select("lang", _shares("text").alias("features")), "language")
+    sample = stored(sample.select("lang", _features("text").alias("features")), "language")
+    sample = sample.coalesce(2)  # small enough for one short task or two in each of the many steps
     family = {code: name for name, codes in FAMILIES.items() for code in codes}
     groups: dict[str, tuple[str, ...]] = {}
     for row in sample.select("lang").distinct().orderBy("lang").collect():
@@ -106,7 +106,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows:
     weights, offsets = np.zeros((BUCKETS, len(pairs))), np.zeros(len(pairs))
     for column, (one, two) in enumerate(pairs):
         rows = sample.where(F.col("lang").isin(*one, *two)).select("features", F.col("lang").isin(*one).cast("double").alias("label"))
-        machine = LinearSVC(maxIter=20, tol=1e-3, regParam=1e-3).fit(rows)
+        machine = LinearSVC(maxIter=30, tol=1e-3, regParam=1e-4, standardization=False).fit(rows)
         weights[:, column], offsets[column] = machine.coefficients.toArray(), machine.intercept
     return LanguageModel(families, {pair: column for column, pair in enumerate(pairs)}, weights, offsets)
 
