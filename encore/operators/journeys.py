@@ -112,7 +112,8 @@ def session_length_stats(events: DataFrame) -> DataFrame:
 
     Sessions are first reduced to their play counts, then to the histogram of play
     counts (one row per distinct count, a table bounded by the longest session);
-    percentiles come from a running total over that small histogram.
+    percentiles come from a running total over that small histogram. Without user
+    sessions the one row has 0 sessions and NULL figures.
     """
     per_session = (
         events.groupBy("sessionId")
@@ -132,13 +133,13 @@ def session_length_stats(events: DataFrame) -> DataFrame:
         q: F.min(F.when(F.col("cum") * 100 >= F.col("n") * q, F.col("plays"))).alias(f"p{q}") for q in (50, 90, 99)
     }
     return running.agg(
-        F.first("n").alias("sessions"),
+        F.coalesce(F.first("n"), F.lit(0)).alias("sessions"),
         (F.first("total_plays") / F.first("n")).alias("mean_plays"),
         pct[50],
         pct[90],
         pct[99],
         F.first("max_plays").alias("max_plays"),
-    ).where(F.col("sessions").isNotNull())
+    )
 
 
 def top_k_with_ties(df: DataFrame, group_cols: list[str], key: str, value: str, k: int, buckets: int = 64) -> DataFrame:

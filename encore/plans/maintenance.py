@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from encore.operators.dimensions import song_plays
 from encore.operators.facts import songplays_fact
 from encore.schemas import SONGPLAYS_PARTITIONS, SONGPLAYS_SCHEMA, SONGS_PARTITIONS, SONGS_SCHEMA
-from encore.sources.tables import read_table, staging_path, swap_in, write_table
+from encore.sources.tables import read_table, staging_path, swap_in, table_path, write_table
 
 STRICT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
@@ -51,7 +51,8 @@ def rebuild_songplays_month(
 
     The log is filtered on ts before anything else, so the scan reads only row
     groups that can hold the month. New ids start above the table's current largest
-    id, so songplay_id stays unique across the table.
+    id, so songplay_id stays unique across the table. If the log holds no plays of the
+    month, its partition is left empty.
     """
     lo, hi = _month_bounds_ms(year, month)
     # A whole second may straddle the bound by up to 999 ms; the exact month test follows.
@@ -60,7 +61,11 @@ def rebuild_songplays_month(
     current = read_table(spark, songplays_path, SONGPLAYS_SCHEMA).agg(F.max("songplay_id")).first()[0]
     offset = (current if current is not None else -1) + 1
     renumbered = fact.withColumn("songplay_id", F.col("songplay_id") + F.lit(offset))
-    write_table(renumbered, songplays_path, SONGPLAYS_PARTITIONS, overwrite_partitions="dynamic")
+    if fact.isEmpty():  # a dynamic overwrite would leave the old rows
+        rows = spark.createDataFrame([], SONGPLAYS_SCHEMA).drop(*SONGPLAYS_PARTITIONS)
+        rows.write.mode("overwrite").parquet(table_path(songplays_path, f"year={year}/month={month}"))
+    else:
+        write_table(renumbered, songplays_path, SONGPLAYS_PARTITIONS, overwrite_partitions="dynamic")
 
 
 def compact_table(spark: SparkSession, path: str, schema, partition_by: list[str], target_file_bytes: int = 128 << 20) -> str | None:

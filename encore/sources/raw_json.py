@@ -1,8 +1,8 @@
 """Strict parsing of raw JSON text (log lines and catalogue file bodies) with a quarantine.
 
 A text is accepted when it is exactly one JSON object whose declared fields all hold a
-value of the declared kind: NULL or a string (a JSON number there is kept as its
-text) for string fields, an integral number without fraction or exponent for bigint
+value of the declared kind: NULL or a string (a JSON number there is kept as
+written) for string fields, an integral number without fraction or exponent for bigint
 fields, and any number for double fields. Missing fields are NULL and extra fields
 are ignored; names match case-sensitively. Blank texts are skipped. Everything else
 is rejected, never dropped silently.
@@ -11,8 +11,10 @@ The work stays in Spark's JSON reader (JVM side, no Python per row):
 
 * the typed parse with a corrupt-record column catches malformed text, non-objects
   and numbers of the wrong kind;
-* a second parse of ``[`` text ``]`` as an array catches trailing content after the
-  object, such as a line written twice onto itself;
+* a second parse of the text as the first of two elements of an array catches
+  trailing content after the object, such as a line written twice onto itself;
+* Spark renders numbers in string fields anew (``1.50`` as ``1.5``), so where a value
+  may be such a number, it is read again from the text with all numbers in quotes;
 * for the rare string-field value that reads as ``true``/``false`` or starts with
   ``{`` or ``[``, the value's JSON kind is looked up in a variant parse of the text,
   so booleans, objects and arrays are rejected while such strings are kept;
@@ -51,9 +53,27 @@ def is_blank(text: Column) -> Column:
 
 
 def _single_value(text: Column) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    """Whether a text is one JSON value and nothing else.
+
+    The text's own hash follows it in the array, which no text can hold itself: a text
+    that closes the array early loses it.
+    """
+    mark = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
     values = F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == mark), F.lit(False))
+
+
+#: What lies between two numbers of a JSON text (whole strings included), and a number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _as_written(text: Column, value: Column, name: str) -> Column:
+    """The value of a string field, with a number's text as it was written."""
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+    written = F.from_json(quoted, T.StructType([T.StructField(name, T.StringType())]), STRICT_JSON_OPTIONS)
+    rendered = value.rlike(r'^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|-?0|"-?Infinity")$')
+    return F.when(rendered, written[name]).otherwise(value)
 
 
 def _string_field_fits(text: Column, value: Column, name: str) -> Column:
@@ -86,7 +106,12 @@ def parse_strict(df: DataFrame, text_col: str, schema: T.StructType, keep: list[
     valid = reduce(lambda a, b: a & b, checks)
     with_status = parsed.withColumn(STATUS, F.when(valid, OK).otherwise(REJECTED))
     accepted = F.col(STATUS) == OK
-    fields = [F.when(accepted, F.col(f"_j.{f.name}")).alias(f.name) for f in schema.fields]
+
+    def typed(field: T.StructField) -> Column:
+        value = F.col(f"_j.{field.name}")
+        return _as_written(F.col("_text"), value, field.name) if isinstance(field.dataType, T.StringType) else value
+
+    fields = [F.when(accepted, typed(f)).alias(f.name) for f in schema.fields]
     return with_status.select(*keep, F.when(~accepted, F.col("_text")).alias(text_col), *fields, STATUS)
 
 

@@ -39,3 +39,9 @@ def test_top_k_with_ties_small_buckets(spark):
             (r.key, r.rank) for r in journeys.top_k_with_ties(df, ["g"], "key", "v", 5, buckets).collect()
         )
         assert got == sorted([("s0", 1), ("s1", 1), ("s11", 1), ("s2", 4), ("s3", 4), ("s4", 4)])
+
+
+def test_session_lengths_without_user_sessions(spark):
+    guests = spark.createDataFrame([(1, "", "NextSong")], "sessionId long, userId string, page string")  # made up
+    for events in (guests, guests.limit(0)):
+        assert [tuple(r) for r in journeys.session_length_stats(events).collect()] == [(0, None, None, None, None, None)]

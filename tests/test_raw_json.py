@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from encore.plans import jobs
-from encore.schemas import EVENT_FIELDS, SONG_FIELDS, SONG_RECORD_SCHEMA
+from encore.schemas import EVENT_FIELDS, EVENT_SCHEMA, SONG_FIELDS, SONG_RECORD_SCHEMA
 from encore.sources import raw_json
 from tests import json_rules as rules
 
@@ -119,3 +119,22 @@ def test_read_nested_files_round_trip(spark, tmp_path):
     bad = raw_json.rejected_rows(parsed, ["path"], "body").collect()
     assert [(r.song_id, r.year, r.duration) for r in ok] == [("SO1", 2001, 100.5)]
     assert [r.path.endswith("TRB.json") for r in bad] == [True]
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # Made-up lines: each holds a valid object, and all but the first two something after it.
+    lines = ['{"song": "x"}', ' {"song": "]"} ', '{"song": "x"}] junk', '{"song": "x"}]', '{"song": "x"}, 1', '{"song": "x"}{"song": "y"}', '{"song": "x"} junk']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    parsed = raw_json.parse_strict(df, "line", EVENT_SCHEMA, ["line_no"])
+    assert {r.line_no for r in parsed.where("parse_status = 'ok'").collect()} == {0, 1}
+
+
+def test_numbers_in_string_fields_stay_as_written(spark):
+    # Made-up lines with numbers where the log declares strings.
+    numbers = ["1.50", "1e3", "-0", "0", "12", "1E+400", "0.10"]
+    lines = ['{"x": {"song": 7.0}, "artist": "say \\"song\\": 2.50", "song": %s, "level": "1.50"}' % n for n in numbers]
+    lines.append('{"artist": "%s", "song": 2.50}' % ("\\n1 " * 50_000))
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    rows = raw_json.parse_strict(df, "line", EVENT_SCHEMA, ["line_no"]).orderBy("line_no").collect()
+    assert [r.song for r in rows] == [*numbers, "2.50"]
+    assert rows[0].artist == 'say "song": 2.50' and rows[0].level == "1.50"

@@ -92,6 +92,10 @@ def test_month_rebuild_leaves_other_months(spark, odd_folder):
     assert sorted(after.where("NOT (year = 2026 AND month = 12)").collect()) == sorted(before)
     ids = after.agg(F.count("*").alias("n"), F.count_distinct("songplay_id").alias("d")).first()
     assert ids.n == ids.d
+    maintenance.rebuild_songplays_month(spark, events.where("ts < 0"), songs, path, 2026, 12)
+    emptied = read_table(spark, path, SONGPLAYS_SCHEMA)
+    assert emptied.where("year = 2026 AND month = 12").count() == 0
+    assert sorted(emptied.where("NOT (year = 2026 AND month = 12)").collect()) == sorted(before)
 
 
 def test_compaction_one_file_per_directory(spark, folder):
