@@ -26,6 +26,14 @@ def words(text: Column, lowered: Callable[[Column], Column] = lambda t: F.transl
     return F.array_remove(F.split(lowered(F.coalesce(text, F.lit(""))), _BREAKS), "")
 
 
+def _folded(text: Column) -> Column:
+    """All letters in lower case, much faster than A-Z alone, and one form of sigma.
+
+    Which form a capital sigma gets depends on the text around its word.
+    """
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _runs(items: Column, size: int, each: Callable[[Column], Column]) -> Column:
     """``each`` of all runs of ``size`` neighbours in an array."""
     starts = F.when(F.size(items) >= size, F.sequence(F.lit(1), F.size(items) - size + 1)).otherwise(F.array().cast("array<int>"))
@@ -67,9 +75,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     """
     passages = stored(_items(benchmark, item, text, passage), "benchmark")
     short = sorted(row.length for row in passages.where(F.col("length") < passage).select("length").distinct().collect())
-    sought = stored(passages.select(F.explode(fingerprints(F.col("words"), passage, short)).alias("hash")).distinct(), "benchmark")
-    # Lower-casing all letters is much faster than A-Z alone and can only add candidates.
-    seen = F.explode(fingerprints(words(F.col(text), F.lower), passage, short))
+    # Both sides are hashed with all letters folded, which can only add candidates to those of the exact comparison.
+    sought = F.explode(fingerprints(F.transform("words", _folded), passage, short))
+    sought = stored(passages.select(sought.alias("hash")).distinct(), "benchmark")
+    seen = F.explode(fingerprints(words(F.col(text), _folded), passage, short))
     hashed = docs.select(text_key(key, text).alias("document"), seen.alias("hash"))
     candidates = stored(hashed.join(sought, "hash", "left_semi").select("document").distinct(), "benchmark")
 

@@ -93,6 +93,17 @@ def test_leaks_of_long_and_short_items(spark, odd_docs, no_docs):
     assert decontamination.leaks(odd_docs, items.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("in_item, in_doc", [
+    ("one two three four École Über seven eight nine ten", "one two three four École Über seven eight nine ten"),
+    ("α β γ δ ΟΔΟΣ.ΝΟΜΟΣ.η θ ι κ", "α β γ δ ΟΔΟΣ, ΝΟΜΟΣ, η θ ι κ"),  # the lower case of a last sigma depends on what follows
+])
+def test_leaks_with_capitals_beyond_ascii(spark, in_item, in_doc):
+    a, b, c, d = (" ".join(f"{side}{i}" for i in range(20)) for side in "abcd")
+    items = spark.createDataFrame([(1, f"{a} {in_item} {b}")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{c} {in_doc} {d}")], "doc_id long, text string")
+    assert [(r.n_hit, r["items"]) for r in decontamination.leaks(docs, items).collect()] == [(10, ["1"])]
+
+
 def test_quality_measures_equal_plain_counts(odd_docs):
     expected = []
     for r in odd_docs.collect():
