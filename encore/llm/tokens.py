@@ -135,12 +135,17 @@ class TokenTransducer:
 
     def word(self, word: str) -> int:
         """Tokens of one word with the space before it."""
-        if len(word) > 1 and word[-2:] not in self.joined:  # as a full stop: no token holds these two characters
-            last = word[-1]
-            return (self.counts.get(word[:-1]) or self.word(word[:-1])) + (1 if last in self.scores else len(last.encode("utf-8", "replace")))
+        total, end = 0, len(word)
+        while end > 1 and word[end - 2 : end] not in self.joined:  # as a full stop: no token holds these two characters
+            end -= 1
+            total += 1 if word[end] in self.scores else len(word[end].encode("utf-8", "replace"))
+        if end < len(word):
+            word = word[:end]
+            if word in self.counts:
+                return total + self.counts[word]
         if len(self.states) > self.max_states:
             self._restart()
-        state, total = self.start, 0
+        state = self.start
         for char in SPACE + word:
             state, more = state.get(char) or self._extend(state, char)
             total += more

@@ -17,6 +17,7 @@ def test_transducer_counts_what_the_tokenizer_gives():
     assert isinstance(transducer.tokenizer, sentencepiece.SentencePieceProcessor)
     dice = random.Random(1)
     texts = ["", " ", "a  b ", "<s>x</s>", "①① ①", " " * 40 + "x", "ab" * 3000, "\x00\n\n b"]
+    texts += ["😀" * 5000, "\ufffd" * 5000, "word" + "█" * 5000 + "."]  # made-up runs that no token joins
     texts += ["".join(dice.choice("aàe  tнh\n①▁=/-.0") for _ in range(dice.randint(1, 60))) for _ in range(500)]
     for text in texts:
         expected = len(transducer.tokenizer.encode(text))
