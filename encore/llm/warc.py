@@ -92,21 +92,20 @@ def _unpack(data: memoryview, start: int) -> tuple[bytes, int]:
     return b"".join(parts), at - len(unpacker.unused_data)
 
 
-def _parse(data: bytes | memoryview, start: int) -> tuple[dict, int]:
+def _parse(data: bytes, start: int) -> tuple[dict, int]:
     """The record whose version line is at ``start``, and where it ends; ValueError if it is unsound."""
-    head = bytes(data[start : start + 65_536])
-    end = head.find(b"\r\n\r\n")
-    if not head.startswith(_VERSION) or end < 0:
+    end = data.find(b"\r\n\r\n", start) if data.startswith(_VERSION, start) else -1
+    if end < 0:
         raise ValueError("no record header")
-    lines = [line.partition(":") for line in head[:end].decode("utf-8", "replace").split("\r\n")[1:]]
+    lines = [line.partition(":") for line in data[start:end].decode("utf-8", "replace").split("\r\n")[1:]]
     named = {name.strip().lower(): value.strip() for name, _, value in lines}
     if not named.get("content-length", "").isdigit():
         raise ValueError("no length")
-    begin = start + end + 4
+    begin = end + 4
     stop = begin + int(named["content-length"])
-    if bytes(data[stop : stop + 4]) != b"\r\n\r\n":
+    if data[stop : stop + 4] != b"\r\n\r\n":
         raise ValueError("the record is cut off or its length is wrong")
-    block, kind = bytes(data[begin:stop]), named.get("warc-type", "")
+    block, kind = data[begin:stop], named.get("warc-type", "")
     http, gap, body = block.partition(b"\r\n\r\n") if "application/http" in named.get("content-type", "") else (b"", b"", block)
     length = re.search(rb"(?i)^content-length: *(\d+)", http, re.M)
     digest = named.get("warc-payload-digest", "").removeprefix("sha1:")
@@ -132,7 +131,7 @@ def salvage(data: bytes) -> Iterator[dict]:
                     record, inner = _parse(content, inner)
                     found.append(record)
             else:
-                record, stop = _parse(view, at)
+                record, stop = _parse(data, at)
                 found = [record]
         except (ValueError, zlib.error) as error:
             if lost is None:

@@ -69,3 +69,10 @@ def test_archives_come_back_whole_and_damage_costs_only_the_damaged_record(spark
     assert [r["record_id"] for r in found if r["type"] != "gap"] == [r["record_id"] for r in whole if r is not middle]
     assert [(r["start"], r["stop"]) for r in found if r["type"] == "gap"] == [(middle["start"], middle["stop"])]
     assert [r["type"] for r in warc.salvage(data[:-5])][-1] == "gap" and list(warc.salvage(b"")) == []
+
+
+def test_pages_with_very_long_urls_come_back(spark, tmp_path):
+    url = "data:," + "x" * 100_000
+    pages = spark.createDataFrame([(1, url, "<p>one</p>"), (2, "http://b", "<p>one</p>")], "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_pages(pages, str(tmp_path)).cache()).collect()
+    assert {(r.type, r.uri, r.payload_bytes) for r in records} == {("response", url, 10), ("revisit", "http://b", 10)}
