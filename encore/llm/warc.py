@@ -1,9 +1,9 @@
 """Web archives (WARC): writing pages, and reading archives back even where they are damaged.
 
-Every record is checked: the compressed member must unpack, the record must be complete
-and its payload must have the digest that it names. After a failed check the reader looks
-for the next compressed member or version line that begins a sound record and goes on
-from there. The bytes between are reported as a gap, so that nothing is lost silently.
+Every record is checked: it must be complete and its payload must have the digest that it
+names. After a failed check the reader looks for the next compressed member or version
+line that begins a sound record, also inside a member of many records, and goes on from
+there. The bytes between are reported as a gap, so that nothing is lost silently.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RECORD_SCHEMA = """path string, start long, stop long, type string, record_id string, refers_to string, uri string,
+RECORD_SCHEMA = """path string, start long, stop long, inner_start long, inner_stop long, type string, record_id string, refers_to string, uri string,
     payload_digest string, payload_bytes long, payload binary, fault string"""
 _FIELDS = [name.split()[0] for name in RECORD_SCHEMA.split(",")]
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
+_CUT_OFF = "the compressed member is cut off"
 
 
 def _record(kind: str, number, refers_to, url: str | None, payload: bytes, digest: str, length: int, date: str) -> bytes:
@@ -81,15 +82,35 @@ def write_pages(pages: DataFrame, folder: str, key: str = "page_id", url: str =
     return rows.mapInArrow(write, "path string, records long")
 
 
-def _unpack(data: memoryview, start: int) -> tuple[bytes, int]:
-    """The content of the compressed member at ``start`` and where it ends."""
+def _unpack(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """The content of the compressed member at ``start``, where it ends, and its fault.
+
+    A member with a fault ends there, and its content is what came before.
+    """
     unpacker, parts, at = zlib.decompressobj(31), [], start
     while not unpacker.eof:
         if at >= len(data):
-            raise ValueError("the compressed member is cut off")
-        parts.append(unpacker.decompress(data[at : at + 65_536]))
+            return b"".join(parts), at, _CUT_OFF
+        try:
+            parts.append(unpacker.decompress(data[at : at + 65_536]))
+        except zlib.error:  # this piece gave nothing: go through it byte by byte up to the fault
+            unpacker = zlib.decompressobj(31)
+            unpacker.decompress(data[start:at])
+            while True:
+                try:
+                    parts.append(unpacker.decompress(data[at : at + 1]))
+                except zlib.error as error:
+                    return b"".join(parts), at, str(error)
+                at += 1
         at = min(at + 65_536, len(data))
-    return b"".join(parts), at - len(unpacker.unused_data)
+    return b"".join(parts), at - len(unpacker.unused_data), None
+
+
+def _packed_size(member: memoryview, size: int) -> int:
+    """How many bytes of a compressed member hold the first ``size`` bytes of its content."""
+    unpacker = zlib.decompressobj(31)
+    unpacker.decompress(member, size)
+    return len(member) - len(unpacker.unconsumed_tail)
 
 
 def _parse(data: bytes, start: int) -> tuple[dict, int]:
@@ -116,33 +137,71 @@ def _parse(data: bytes, start: int) -> tuple[dict, int]:
     return record | {"payload_digest": digest or None, "payload_bytes": size, "payload": body}, stop + 4
 
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """All sound records of an archive, and a ``gap`` with its fault for every stretch between them.
-
-    ``start`` and ``stop`` are byte positions in the archive, compressed or not.
-    """
-    view, at, lost, fault = memoryview(data), 0, None, ""
-    while at < len(data):
+def _inside(content: bytes) -> Iterator[dict]:
+    """All sound records in the content of a compressed member, and a ``gap`` for every stretch between them."""
+    at, lost, fault = 0, None, ""
+    while at < len(content):
         try:
-            if data.startswith(_MEMBER, at):
-                content, stop = _unpack(view, at)
-                inner, found = 0, []
-                while inner < len(content):
-                    record, inner = _parse(content, inner)
-                    found.append(record)
-            else:
-                record, stop = _parse(data, at)
-                found = [record]
-        except (ValueError, zlib.error) as error:
+            record, stop = _parse(content, at)
+        except ValueError as error:
             if lost is None:
                 lost, fault = at, str(error)
-            following = [p for p in (data.find(_MEMBER, at + 1), data.find(_VERSION, at + 1)) if p >= 0]
-            at = min(following, default=len(data))
+            following = content.find(_VERSION, at + 1)
+            at = following if following >= 0 else len(content)
             continue
         if lost is not None:
-            yield {"type": "gap", "start": lost, "stop": at, "fault": fault}
+            yield {"type": "gap", "inner_start": lost, "inner_stop": at, "fault": fault}
             lost = None
-        yield from ({"start": at, "stop": stop} | record for record in found)
+        yield {"inner_start": at, "inner_stop": stop} | record
+        at = stop
+    if lost is not None:
+        yield {"type": "gap", "inner_start": lost, "inner_stop": len(content), "fault": fault}
+
+
+def _read(data: bytes, at: int) -> tuple[list[dict], int, str | None]:
+    """The records and gaps of what begins at ``at``, where they end, and the fault that follows them."""
+    if not data.startswith(_MEMBER, at):
+        try:
+            record, stop = _parse(data, at)
+        except ValueError as error:
+            return [], at + 1, str(error)
+        return [record], stop, None
+    view = memoryview(data)
+    content, stop, fault = _unpack(view, at)
+    found = list(_inside(content))
+    if not fault and (not found or any(f["type"] != "gap" for f in found)):
+        return found, stop, None
+    if found and found[-1]["type"] == "gap":
+        fault = fault or found[-1]["fault"]
+        found.pop()  # it goes on after the member's fault
+    elif len(found) == 1 and fault != _CUT_OFF:
+        found = []  # the checksum of a single record is wrong, so the damage is in this record
+    if not found:
+        return [], at + 1, fault
+    return found, at + _packed_size(view[at:stop], found[-1]["inner_stop"]), fault
+
+
+def salvage(data: bytes) -> Iterator[dict]:
+    """All sound records of an archive, and a ``gap`` with its fault for every stretch between them.
+
+    ``start`` and ``stop`` are byte positions in the archive, compressed or not. What is in
+    a compressed member has the member's, and its own positions in the unpacked content as
+    ``inner_start`` and ``inner_stop``. If a member's checksum is wrong although each of its
+    records is sound by itself, all are kept, and the gap after them has the fault.
+    """
+    at, lost, fault = 0, None, ""
+    while at < len(data):
+        found, stop, error = _read(data, at)
+        if found or not error:
+            if lost is not None:
+                yield {"type": "gap", "start": lost, "stop": at, "fault": fault}
+                lost = None
+            yield from ({"start": at, "stop": stop} | f for f in found)
+        if error:
+            if lost is None:
+                lost, fault = stop if found else at, error
+            following = [p for p in (data.find(_MEMBER, stop), data.find(_VERSION, stop)) if p >= 0]
+            stop = min(following, default=len(data))
         at = stop
     if lost is not None:
         yield {"type": "gap", "start": lost, "stop": len(data), "fault": fault}
@@ -171,5 +230,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
 
 def _batch(rows: list[dict]) -> pa.RecordBatch:
-    types = {"start": pa.int64(), "stop": pa.int64(), "payload_bytes": pa.int64(), "payload": pa.binary()}
+    types = dict.fromkeys(("start", "stop", "inner_start", "inner_stop", "payload_bytes"), pa.int64()) | {"payload": pa.binary()}
     return pa.RecordBatch.from_arrays([pa.array([row.get(f) for row in rows], types.get(f, pa.string())) for f in _FIELDS], _FIELDS)

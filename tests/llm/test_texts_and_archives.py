@@ -1,5 +1,8 @@
 """Token counts, models on held-out texts, and archives damaged on purpose."""
 
+import base64
+import gzip
+import hashlib
 import os
 import random
 
@@ -76,3 +79,29 @@ def test_pages_with_very_long_urls_come_back(spark, tmp_path):
     pages = spark.createDataFrame([(1, url, "<p>one</p>"), (2, "http://b", "<p>one</p>")], "page_id long, url string, html string")
     records = warc.read_archives(warc.write_pages(pages, str(tmp_path)).cache()).collect()
     assert {(r.type, r.uri, r.payload_bytes) for r in records} == {("response", url, 10), ("revisit", "http://b", 10)}
+
+
+def test_damage_inside_a_member_costs_only_the_damaged_record():
+    dice = random.Random(3)
+    texts = [dice.randbytes(30_000).hex().encode() for _ in range(3)]
+    records = [
+        f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{i}>\r\nWARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(text).digest()).decode()}\r\n"
+        f"Content-Length: {len(text)}\r\n\r\n".encode() + text + b"\r\n\r\n"
+        for i, text in enumerate(texts)
+    ]
+    ids = lambda data: [r.get("record_id") or r["type"] for r in warc.salvage(data)]
+    one, two, three = records
+    damaged = two[:-100] + b"?" + two[-99:]  # made-up damage before packing
+    after = gzip.compress(records[0])
+    found = list(warc.salvage(gzip.compress(one + damaged + three) + after))
+    assert [r.get("record_id") or r["type"] for r in found] == ["<0>", "gap", "<2>", "<0>"]
+    assert (found[1]["inner_start"], found[1]["inner_stop"]) == (len(one), len(one + two))
+
+    whole = gzip.compress(b"".join(records))
+    assert ids(whole) == ["<0>", "<1>", "<2>"]
+    cut = list(warc.salvage(whole[:-1000] + after))  # the member's end is missing
+    assert [r.get("record_id") or r["type"] for r in cut] == ["<0>", "<1>", "gap", "<0>"]
+    assert cut[1]["stop"] == cut[2]["start"] and cut[2]["stop"] == cut[3]["start"] == len(whole) - 1000
+    assert ids(whole[:-1000]) == ["<0>", "<1>", "gap"]
+    assert ids(whole[:-8] + bytes(8)) == ["<0>", "<1>", "<2>", "gap"]  # only the checksum is wrong
+    assert ids(after[:-8] + bytes(8)) == ["gap"]
