@@ -7,6 +7,8 @@ strings learnt from labelled texts: those typical of toxic ones, and the harmles
 most like them. A string is described by its kernel values with the landmarks (Nyström's
 approximation), and a linear machine on these separates toxic from clean.
 
+Besides single words, all runs of neighbouring words are compared by their joined letters, so
+an insult is also seen when spaces or full stops part it, or when it has several words.
 A sentence is as toxic as its most toxic string, and a document as its most toxic sentence;
 the machine learns from that string of each labelled text. As both kernel and machine are
 linear in the triples, the trained model is one weight per triple, whatever the number of
@@ -38,6 +40,7 @@ LETTERS = 40
 
 #: A number from 1 for each letter (a-z have their own), 0 for other characters and padding.
 _NUMBERS = np.array([0 if not chr(c).isalpha() else c - 96 if 97 <= c <= 122 else 27 + c % (LETTERS - 27) for c in range(1 << 16)])
+_BLANK = np.array([chr(c).isspace() for c in range(1 << 16)])
 _SPELT = re.compile(b"\x01{4,}")  # four or more words of one character in a row
 
 
@@ -121,6 +124,40 @@ def strings(text: str | None) -> set[str]:
     return {*words, *("".join(words[run.start() : run.end()]) for run in _SPELT.finditer(lengths))}
 
 
+def joined(text: str | None, above: float, *triple_weights: np.ndarray) -> set[str]:
+    """Runs of neighbouring words, joined, whose sum (see ``weigh``) may be higher than ``above`` and 0.
+
+    A run begins with a word and ends with one, or after ``WINDOW`` letters. Only letters
+    count: full stops are no borders, as they also stand between the letters of an insult.
+    """
+    characters = np.minimum(np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32), 0xFFFF)
+    numbers = _NUMBERS[characters]
+    places = np.flatnonzero(numbers)
+    word = np.cumsum(_BLANK[characters])[places]
+    border = np.concatenate([[True], word[1:] != word[:-1], [True]])  # before each letter, and at the end
+    table = triple_weights[0] if len(triple_weights) == 1 else np.stack(triple_weights, 1)
+    found = set()
+    for begin in range(0, len(places), 1 << 14):
+        size = min(len(places) - begin, (1 << 14) + WINDOW)
+        letters = np.concatenate([numbers[places[begin : begin + size]], np.zeros(WINDOW, int)])
+        firsts, seconds = letters[:size] * LETTERS**2, letters * LETTERS
+        # For every first letter: the triples that begin there, and those of the whole run from there.
+        own, run = np.zeros((2, size, *table.shape[1:]), np.float32)
+        for span in range(2, WINDOW):
+            ends = firsts + letters[span : span + size]
+            own += np.float32(DECAY ** (span - 2)) * sum(table.take(ends + seconds[middle : middle + size], 0) for middle in range(1, span))
+            run[:-1] = run[1:]
+            run[-1] = 0
+            run += own
+            # A string's norm is least if no triple repeats.
+            high = (run if run.ndim == 1 else run.max(1)) > max(above, 0) * np.sqrt((_triples(span + 1)[1] ** 2).sum()) * (1 - 1e-4)
+            starts = begin + np.flatnonzero(high & border[begin : begin + size])
+            starts = starts[starts + span < len(places)]
+            for start in starts if span + 1 == WINDOW else starts[border[starts + span + 1]]:
+                found.add("".join(map(chr, characters[places[start : start + span + 1]])))
+    return found
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the letter triples and an offset; a sum of 0 or more is toxic.
@@ -149,7 +186,10 @@ class ToxicityModel:
         """The largest sum in each whole text; a text without strings has the offset alone."""
         found = [strings(text) for text in texts]
         self.margins(set().union(*found))
-        return [max(map(self.known.__getitem__, f), default=self.offset) for f in found]
+        highest = [max(map(self.known.__getitem__, f), default=self.offset) for f in found]
+        runs = [joined(text, high - self.offset, *self.weights) for text, high in zip(texts, highest)]
+        sums = dict(zip(new := list(set().union(*runs)), self.margins(new)))
+        return [max(high, *map(sums.__getitem__, run)) if run else high for high, run in zip(highest, runs)]
 
 
 def _highest(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str) -> DataFrame:
@@ -176,9 +216,14 @@ def _witnesses(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     def compute(batches):
         for batch in (whole.slice(start, 500) for whole in batches for start in range(0, len(whole), 500)):
             rows = []
-            texts = [sorted({part for string in strings(text) for part in windows(string)}) or [""] for text in batch.column("text").to_pylist()]
+            whole_texts = batch.column("text").to_pylist()
+            texts = [{part for string in strings(text) for part in windows(string)} or {""} for text in whole_texts]
             model.margins(set().union(*texts))  # all at once
-            for label, parts in zip(batch.column("label").to_pylist(), texts):
+            for parts, text in zip(texts, whole_texts):
+                high = max(model.margins(parts))
+                parts |= joined(text, high - 0.1 * abs(high) - model.offset, *model.weights)
+            model.margins(set().union(*texts))
+            for label, parts in zip(batch.column("label").to_pylist(), map(sorted, texts)):
                 margins = model.margins(parts)
                 least = max(margins) - 0.1 * abs(max(margins))
                 rows += [(label, part, margin) for part, margin in zip(parts, margins) if margin >= least]
@@ -189,9 +234,13 @@ def _witnesses(sample: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _typical(sample: DataFrame, most: int) -> dict[str, float]:
-    """Words that toxic texts use far more than clean ones, without close variants, and how certain that is."""
+    """Words and joined neighbours that toxic texts use far more than clean ones, without close variants, and how certain that is."""
     bad, good = (sample.where(F.col("label") == label).count() + 1 for label in (1, 0))
-    words = sample.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), SPACES))).alias("word"))
+    plain = sample.select("label", F.split(F.lower("text"), SPACES).alias("words"), F.split(F.regexp_replace(F.lower("text"), "[^\\p{L}\\x20\\x09-\\x0D]", ""), SPACES).alias("letters"))
+    run = lambda size: F.transform("letters", lambda _, i: F.substring(F.array_join(F.slice("letters", i + 1, size), ""), 1, WINDOW))
+    words = plain.select("label", F.explode(F.array_distinct(F.concat("words", run(2), run(3), run(4)))).alias("word"))
+    # Few of the many runs are in two toxic texts; only these are counted in all.
+    words = words.join(F.broadcast(words.where("label = 1").groupBy("word").count().where("count >= 2").select("word")), "word")
     share = F.col("bad") / (F.col("bad") + F.col("good"))
     usual = bad / (bad + good)
     # The log-likelihood ratio grows with both the number of texts and the purity.

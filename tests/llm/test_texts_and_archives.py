@@ -53,6 +53,21 @@ def test_toxicity_and_language_on_texts_not_trained_on(spark):
     assert {r.lang_pred for r in language.identify(odd.where("doc_id < 4"), language.train(docs), ["doc_id"]).collect()} == {"und"}
 
 
+def test_insults_parted_by_spaces_and_of_several_words(spark):
+    dice = random.Random(4)
+
+    def text(*insult):  # invented words; "grumbolt" and "zaf quo wim" stand for insults, whose words are harmless alone
+        words = ["".join(dice.choices(["th", "ing", "er", "ly", "en"], k=3)) for _ in range(30)] + ["zaf", "quo", "wim"][: dice.randint(0, 3)]
+        dice.shuffle(words)
+        return " ".join([*words[:9], *insult, *words[9:]])
+
+    made = [(text(*{0: ["grumbolt"], 4: ["zaf quo wim"]}.get(i % 8, [])), int(i % 4 == 0)) for i in range(480)]
+    model = toxicity.train(spark.createDataFrame(made, "text string, toxic int"))
+    for insult in ("grumbolt", "grum bolt", "gr umb olt", "g. r. u. m. b. o. l. t.", "zaf quo wim"):
+        assert sum(high >= 0 for high in model.highest([text(insult) for _ in range(20)])) >= 19, insult
+    assert sum(high >= 0 for high in model.highest([text() for _ in range(100)])) <= 5
+
+
 def test_archives_come_back_whole_and_damage_costs_only_the_damaged_record(spark, tmp_path):
     pages = [(1, "http://a", "<p>one</p>"), (2, None, None), (3, "http://c", "<p>one</p>"), (4, "http://d\n", "é" * 1000), (5, "e", "")]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
