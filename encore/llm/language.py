@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.common import bounded_sample, stored
+from encore.llm.common import stored
 
 #: Families of languages by ISO 639-1 code. A language that is not listed is a family of its own.
 FAMILIES = {
@@ -84,14 +84,17 @@ class LanguageModel:
         return best, votes[best][2]
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 4_000) -> LanguageModel:
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_each: int = 1_000) -> LanguageModel:
     """Fit all decisions on labelled texts.
 
-    Uses about ``max_rows`` of the rows, chosen by a hash of their content; rows without a
-    language or text teach nothing.
+    Uses about ``rows_each`` rows of every language, chosen by a hash of their content, and
+    all rows of a language that has no more; rows without a language or text teach nothing.
     """
     usable = labelled.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sample = bounded_sample(usable, max_rows).where(F.col("text").rlike("\\p{L}"))
+    usable = usable.where(F.col("text").rlike("\\p{L}"))
+    share = usable.groupBy("lang").agg((rows_each / F.count("*")).alias("share"))
+    chance = F.pmod(F.xxhash64("lang", "text"), F.lit(1 << 52)) / (1 << 52)
+    sample = usable.join(F.broadcast(share), "lang").where(chance < F.col("share"))
     sample = stored(sample.select("lang", _features("text").alias("features")), "language")
     sample = sample.coalesce(2)  # small enough for one short task or two in each of the many steps
     family = {code: name for name, codes in FAMILIES.items() for code in codes}

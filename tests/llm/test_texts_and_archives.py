@@ -120,3 +120,10 @@ def test_damage_inside_a_member_costs_only_the_damaged_record():
     assert ids(whole[:-1000]) == ["<0>", "<1>", "gap"]
     assert ids(whole[:-8] + bytes(8)) == ["<0>", "<1>", "<2>", "gap"]  # only the checksum is wrong
     assert ids(after[:-8] + bytes(8)) == ["gap"]
+
+
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    rows = [(f"the thing number {i}", "en") for i in range(3000)] + [("der schöne Weg", "de"), ("die Straße", "de")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), rows_each=20)
+    assert sorted(code for family in model.families for code in family) == ["de", "en"]
+    assert model.predict("die schöne Straße")[0] == "de"
