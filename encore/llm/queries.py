@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, language, mixing, quality, secrets, simhash, substrings, tokens, toxicity, warc
+from encore.llm import decontamination, divergence, language, mixing, personal, quality, secrets, simhash, substrings, tokens, toxicity, vector_codes, warc
 from encore.llm.common import bounded_sample, spread, stored, word_count
 from encore.sources.tables import fresh_location, table_path
 
@@ -124,3 +125,29 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         F.expr("try_cast(regexp_extract(refers_to, '<urn:page:(.*)>', 1) AS BIGINT)").alias("refers_to"),
     )
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code of every embedding, its error and that of its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(_table(spark, folder, "embeddings"), ["vec_id", "label"])
+    code = F.array_join(F.transform("codes", lambda number: F.lpad(F.lower(F.hex(number)), 2, "0")), "")
+    coded = stored(coded.select("row.vec_id", "row.label", code.alias("code"), "error"), "codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms most typical of each source."""
+    return divergence.audit(_table(spark, folder, "documents"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what is in plain form, and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = personal.find(docs, personal.train(docs), ["doc_id"])
+    count = lambda kind: F.size(F.filter("plain", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+    every = F.flatten(F.transform(F.array(*map(F.lit, personal.KINDS)), lambda kind: F.array_sort(F.filter(F.concat("plain", "rewritten"), lambda s: s.kind == kind))))
+    return found.select("row.doc_id", *map(count, personal.KINDS), F.sha2(listed("plain"), 256).alias("base_sha256"), listed(every).alias("spans"))
