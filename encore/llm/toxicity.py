@@ -36,6 +36,8 @@ from encore.llm.common import SPACES, bounded_sample, stored
 WINDOW = 12  # letters; longer strings are seen through windows that overlap by half
 DECAY = 0.6  # weight of each letter skipped within a triple
 LETTERS = 40
+#: Beyond these sizes, some 50 MB, a worker forgets the strings that it has scored.
+KNOWN_STRINGS, KNOWN_LETTERS = 250_000, 8_000_000
 
 
 #: A number from 1 for each letter (a-z have their own), 0 for other characters and padding.
@@ -168,14 +170,16 @@ class ToxicityModel:
     weights: list[np.ndarray]
     offset: float
     known: dict[str, float] = field(default_factory=dict, repr=False)
+    letters: int = 0  # of all known strings
 
     def margins(self, found: Collection[str]) -> list[float]:
         """The sum of each string; the most recent strings are remembered."""
         new = [string for string in found if string not in self.known]
         if new:
-            if len(self.known) > 1_000_000:
+            if len(self.known) > KNOWN_STRINGS or self.letters > KNOWN_LETTERS:
                 self.known.clear()
-                new = list(found)
+                self.letters, new = 0, list(found)
+            self.letters += sum(map(len, new))
             parts = [(i, part) for i, string in enumerate(new) for part in windows(string)]
             sums = np.full(len(new), -np.inf)
             np.maximum.at(sums, [i for i, _ in parts], weigh([part for _, part in parts], *self.weights).max(1) + self.offset)
@@ -192,19 +196,19 @@ class ToxicityModel:
         return [max(high, *map(sums.__getitem__, run)) if run else high for high, run in zip(highest, runs)]
 
 
-def _highest(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str) -> DataFrame:
-    """The columns ``keep`` of every row, and the largest sum in its text as ``score``."""
+def _highest(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str, name: str = "score") -> DataFrame:
+    """The columns ``keep`` of every row, and the largest sum in its text as ``name``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    slim = docs.select(*keep, F.col(text).alias("score"))
+    kept = docs.select(*keep)
+    slim = kept if text in keep else docs.select(*keep, text)  # no text travels twice
+    place = slim.columns.index(text)
 
     def compute(batches):
-        for batch in batches:
-            texts, found = batch.columns[-1], []
-            for start in range(0, len(texts), 500):
-                found += shared.value.highest(texts.slice(start, 500).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())], batch.schema.names)
+        for batch in (whole.slice(start, 500) for whole in batches for start in range(0, len(whole), 500)):
+            found = shared.value.highest(batch.column(place).to_pylist())
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(found, pa.float64())], [*keep, name])
 
-    return slim.mapInArrow(compute, T.StructType([*slim.schema.fields[:-1], T.StructField("score", T.DoubleType())]))
+    return slim.mapInArrow(compute, T.StructType([*kept.schema.fields, T.StructField(name, T.DoubleType())]))
 
 
 def _witnesses(sample: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -307,9 +311,9 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_row
     return ToxicityModel(model.weights, model.offset - float(between[np.argmin(wrong)]))
 
 
-def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of every row and the toxicity ``score`` (0 to 1) of its whole text.
+def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text", name: str = "score") -> DataFrame:
+    """The columns ``keep`` of every row and, as ``name``, the toxicity (0 to 1) of its whole text.
 
     NULL texts count as empty; these and texts without a word of three letters are clean.
     """
-    return _highest(docs, model, keep, text).withColumn("score", 1 / (1 + F.exp(-4 * F.col("score"))))
+    return _highest(docs, model, keep, text, name).withColumn(name, 1 / (1 + F.exp(-4 * F.col(name))))
