@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import decontamination, mixing, secrets, simhash, toxicity
-from encore.llm.common import stored
+from encore.llm.common import stored, unused_name
 from encore.llm.queries import toxic_examples
 from encore.sources.tables import table_path
 
@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model trained on the labelled ones finds clean."""
     labels = spark.read.parquet(table_path(folder, "labels.parquet"))
     model = toxicity.train(toxic_examples(docs, labels))
-    scored = toxicity.score(docs.select(F.struct("*").alias("row"), "text"), model, ["row"])
-    return scored.where("score < 0.5").select("row.*")
+    score = unused_name(docs, "score")
+    return toxicity.score(docs, model, docs.columns, name=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
