@@ -29,7 +29,10 @@ def hashable(df: DataFrame) -> list[str]:
 def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` rows of a table, chosen by a hash of their columns; all rows if it has no more."""
     share = min(1.0, rows / max(df.count(), 1))
-    return df.where(F.pmod(F.xxhash64(*hashable(df)), F.lit(1_000_000)) < int(share * 1_000_000))
+    digest = F.xxhash64(*hashable(df))
+    # The second part makes shares below a millionth exact, too.
+    chance = (F.pmod(digest, F.lit(1_000_000)) + F.pmod(F.shiftright(digest, 20), F.lit(1 << 40)) / (1 << 40)) / 1_000_000
+    return df.where(chance < share)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

@@ -7,7 +7,6 @@ the few traits that tell close relatives apart, and a text meets only its own fa
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -28,7 +27,6 @@ FAMILIES = {
     "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 BUCKETS = 8192
-_LETTER = re.compile(r"[^\W\d_]")
 #: A-Z become lower case, other ASCII that is no letter a space; bytes of other letters stay.
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if b >= 97 and b not in range(123, 128) else 32 for b in range(256)], np.int32)
 
@@ -66,7 +64,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and how sure the closest decision on the way was, from 0.5 to 1."""
-        if not text or not _LETTER.search(text):
+        if not self.families or not any(map(str.isalpha, text or "")):
             return "und", 0.0
         margins = _profile(text) @ self.weights + self.offsets
         family, one = self._choose(self.families, margins)
@@ -89,6 +87,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_each
 
     Uses about ``rows_each`` rows of every language, chosen by a hash of their content, and
     all rows of a language that has no more; rows without a language or text teach nothing.
+    Without any labelled text, the model finds every text ``und``.
     """
     usable = labelled.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     usable = usable.where(F.col("text").rlike("\\p{L}"))
@@ -102,8 +101,6 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_each
     for row in sample.select("lang").distinct().orderBy("lang").collect():
         name = family.get(row.lang, row.lang)
         groups[name] = (*groups.get(name, ()), row.lang)
-    if not groups:
-        raise ValueError("no labelled text to learn languages from")
     families = list(groups.values())
     pairs = dict.fromkeys([*combinations(families, 2), *(pair for g in families for pair in combinations([(code,) for code in g], 2))])
     weights, offsets = np.zeros((BUCKETS, len(pairs))), np.zeros(len(pairs))

@@ -4,8 +4,9 @@ Each source plays its documents in a shuffled order, again from the start when i
 reached the end. A document's virtual finish time is the size that its source has played
 by its end, divided by the source's target. All sources share one clock: sorting all
 documents by finish time interleaves the sources in proportion to their targets, and
-cutting the sorted mix where the total reaches the budget leaves each source at its target,
-to within one document.
+cutting the sorted mix where the total reaches the budget leaves each source at its target.
+Half of a document is taken off its finish time, so one that lies across the cut is in if
+most of it is, and a source misses its target by half a document at most.
 
 Running sizes are exact without putting a source into one task: the shuffle order is cut
 into many slices, sizes are summed per slice, and only documents of one slice are ordered
@@ -67,7 +68,7 @@ def allot(docs: DataFrame, size: Column, source: Column, weights: Sequence[int]
     within = Window.partitionBy("key", "part").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def timed(rows: DataFrame) -> DataFrame:
-        played = F.col("before") + F.sum("size").over(within)
+        played = F.col("before") + F.sum("size").over(within) - F.col("size") / 2
         return rows.withColumn("part", part).join(starts, ["key", "part"]).withColumn("played", played).withColumn(
             "finishes", F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda k: F.try_divide(k * F.col("source_size") + F.col("played"), "target"))
         )
@@ -84,7 +85,7 @@ def _last_finish(copies: DataFrame, plan: DataFrame, slices: int) -> float:
     full = by_step.where(F.col("total") > budget).select("step", F.col("total") - F.col("sum")).orderBy("step").first()
     if full is None:
         return float("inf")
-    total = full[1] + F.sum("size").over(Window.orderBy("finish"))
+    total = full[1] + F.sum("size").over(Window.orderBy("finish")) - F.col("size") / 2
     inside = copies.where(F.col("step") == full[0]).withColumn("total", total).where(F.col("total") <= budget)
     last = inside.agg(F.max("finish")).first()[0]
     return last if last is not None else copies.where(F.col("step") < full[0]).agg(F.max("finish")).first()[0] or 0.0

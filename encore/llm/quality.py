@@ -56,6 +56,10 @@ def measures(text: Column) -> Column:
     )
 
 
+#: Letters of scripts that put no spaces between words.
+UNSPACED = "[\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}]+"
+
+
 def default_rules(text: Column) -> dict[str, Column]:
     """Rules by name, each true for texts to reject."""
     text = F.coalesce(text, F.lit(""))
@@ -63,8 +67,8 @@ def default_rules(text: Column) -> dict[str, Column]:
     return {
         "symbols": symbols(text) > 0.1 * n_words,
         "repeated lines": duplicate_lines(text) > 0.5 * F.size(F.split(text, "\n")),
-        "long words": F.length(text) > 20 * n_words,
-        "few letters": F.length(F.regexp_replace(text, "[^\\p{L}]+", "")) < 0.6 * F.length(text),
+        "long words": (F.length(text) > 20 * n_words) & (F.length(F.regexp_replace(text, UNSPACED, "")) > 20 * n_words),
+        "few letters": F.length(F.regexp_replace(text, "[^\\p{L}\\p{M}]+", "")) < 0.6 * F.length(text),
     }
 
 
