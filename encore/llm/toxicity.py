@@ -36,8 +36,7 @@ from encore.llm.common import SPACES, bounded_sample, stored
 WINDOW = 12  # letters; longer strings are seen through windows that overlap by half
 DECAY = 0.6  # weight of each letter skipped within a triple
 LETTERS = 40
-#: Beyond these sizes, some 50 MB, a worker forgets the strings that it has scored.
-KNOWN_STRINGS, KNOWN_LETTERS = 250_000, 8_000_000
+KNOWN_STRINGS = 250_000  # a worker remembers up to twice as many strings, in some 100 MB
 
 
 #: A number from 1 for each letter (a-z have their own), 0 for other characters and padding.
@@ -169,30 +168,30 @@ class ToxicityModel:
 
     weights: list[np.ndarray]
     offset: float
-    known: dict[str, float] = field(default_factory=dict, repr=False)
-    letters: int = 0  # of all known strings
+    recent: dict[str, float] = field(default_factory=dict, repr=False)
+    older: dict[str, float] = field(default_factory=dict, repr=False)
 
-    def margins(self, found: Collection[str]) -> list[float]:
-        """The sum of each string; the most recent strings are remembered."""
-        new = [string for string in found if string not in self.known]
+    def sums(self, found: Collection[str]) -> dict[str, float]:
+        """The sum of each string. Those scored lately are remembered, so that frequent ones are scored once."""
+        known = {string: self.recent.get(string, self.older.get(string)) for string in found}
+        new = [string for string, value in known.items() if value is None]
         if new:
-            if len(self.known) > KNOWN_STRINGS or self.letters > KNOWN_LETTERS:
-                self.known.clear()
-                self.letters, new = 0, list(found)
-            self.letters += sum(map(len, new))
             parts = [(i, part) for i, string in enumerate(new) for part in windows(string)]
             sums = np.full(len(new), -np.inf)
             np.maximum.at(sums, [i for i, _ in parts], weigh([part for _, part in parts], *self.weights).max(1) + self.offset)
-            self.known.update(zip(new, sums.tolist()))
-        return [self.known[string] for string in found]
+            known.update(zip(new, sums.tolist()))
+        if len(self.recent) > KNOWN_STRINGS:
+            self.older, self.recent = self.recent, {}
+        self.recent.update((string, value) for string, value in known.items() if len(string) <= 2 * WINDOW)
+        return known
 
     def highest(self, texts: list[str | None]) -> list[float]:
         """The largest sum in each whole text; a text without strings has the offset alone."""
         found = [strings(text) for text in texts]
-        self.margins(set().union(*found))
-        highest = [max(map(self.known.__getitem__, f), default=self.offset) for f in found]
+        sums = self.sums(set().union(*found))
+        highest = [max(map(sums.__getitem__, f), default=self.offset) for f in found]
         runs = [joined(text, high - self.offset, *self.weights) for text, high in zip(texts, highest)]
-        sums = dict(zip(new := list(set().union(*runs)), self.margins(new)))
+        sums = self.sums(set().union(*runs))
         return [max(high, *map(sums.__getitem__, run)) if run else high for high, run in zip(highest, runs)]
 
 
@@ -222,13 +221,13 @@ def _witnesses(sample: DataFrame, model: ToxicityModel) -> DataFrame:
             rows = []
             whole_texts = batch.column("text").to_pylist()
             texts = [{part for string in strings(text) for part in windows(string)} or {""} for text in whole_texts]
-            model.margins(set().union(*texts))  # all at once
+            sums = model.sums(set().union(*texts))
             for parts, text in zip(texts, whole_texts):
-                high = max(model.margins(parts))
+                high = max(map(sums.__getitem__, parts))
                 parts |= joined(text, high - 0.1 * abs(high) - model.offset, *model.weights)
-            model.margins(set().union(*texts))
+            sums = model.sums(set().union(*texts))
             for label, parts in zip(batch.column("label").to_pylist(), map(sorted, texts)):
-                margins = model.margins(parts)
+                margins = [sums[part] for part in parts]
                 least = max(margins) - 0.1 * abs(max(margins))
                 rows += [(label, part, margin) for part, margin in zip(parts, margins) if margin >= least]
             yield pa.RecordBatch.from_pydict(dict(zip(("label", "witness", "value"), map(list, zip(*rows)))))
