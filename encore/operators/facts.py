@@ -44,28 +44,30 @@ def _fact_projection(joined: DataFrame) -> list:
     ]
 
 
-def resolved_plays(plays: DataFrame, songs: DataFrame, broadcast_songs: bool = False) -> DataFrame:
+def unresolved_plays(plays: DataFrame) -> DataFrame:
+    """Every play as a fact row without a song."""
+    nothing = F.lit(None).cast("string")
+    return plays.withColumns({"song_id": nothing, "artist_id": nothing}).select(*_fact_projection(plays))
+
+
+def resolved_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Every play joined to each songs row of the same exact title; misses keep NULL ids.
 
     Rows = sum over plays of max(1, matching titles). No surrogate key is attached.
-    ``broadcast_songs`` ships the catalogue to every task instead of shuffling the
-    plays; pass it only when the catalogue's size has been checked.
     """
     catalogue = songs.select(F.col("title").alias("_title"), "song_id", "artist_id")
-    if broadcast_songs:
-        catalogue = F.broadcast(catalogue)
     joined = plays.join(catalogue, plays["song"] == catalogue["_title"], "left")
     return joined.select(*_fact_projection(joined))
 
 
-def songplays_fact(plays: DataFrame, songs: DataFrame, broadcast_songs: bool = False) -> DataFrame:
+def songplays_fact(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The song-play fact with a unique 64-bit songplay_id.
 
     The id is assigned after the join, so each fan-out row gets its own. It encodes
     the partition index and the row's position, so it is unique without a global
     sort or a single-task row number, but not stable between runs.
     """
-    resolved = resolved_plays(plays, songs, broadcast_songs)
+    resolved = resolved_plays(plays, songs)
     return resolved.select(F.monotonically_increasing_id().alias("songplay_id"), *FACT_COLUMNS)
 
 

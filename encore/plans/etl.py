@@ -23,7 +23,7 @@ from encore.operators.dimensions import (
     time_dimension,
     users_dimension,
 )
-from encore.operators.facts import songplays_fact
+from encore.operators.facts import FACT_COLUMNS, resolved_plays
 from encore.schemas import (
     ARTISTS_SCHEMA,
     EVENT_LOG_SCHEMA,
@@ -36,7 +36,8 @@ from encore.schemas import (
     TIME_SCHEMA,
     USERS_SCHEMA,
 )
-from encore.sources.tables import count_rows, read_table, table_path, write_table
+from encore.sources.tables import count_rows, read_table, write_table
+from encore.sources.versions import live_path
 
 SONGS = "songs"
 ARTISTS = "artists"
@@ -49,10 +50,11 @@ def read_input(spark: SparkSession, path: str, schema, input_format: str = "parq
     """Read an input with its declared schema: parsed Parquet rows or raw JSON Lines files.
 
     JSON paths may be globs over nested directories (one object per file works too).
-    No inference pass is made in either case.
+    No inference pass is made in either case. A JSON text that does not fit the schema
+    stops the load; ``encore.plans.raw_load`` sets such texts aside instead.
     """
     if input_format == "json":
-        return spark.read.schema(schema).json(path)
+        return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -73,8 +75,14 @@ def store_time(time_rows: DataFrame, path: str) -> None:
 
 
 def store_songplays(fact: DataFrame, path: str) -> None:
-    """Store the songplays fact partitioned by year and month."""
-    write_table(fact, path, SONGPLAYS_PARTITIONS)
+    """Store the songplays fact partitioned by year and month, with a unique songplay_id.
+
+    The ids are given after the last shuffle, by the task that writes a row. So a task
+    that runs again, on an executor that replaces a lost one, cannot give ids of another.
+    """
+    arranged = fact.select(*FACT_COLUMNS).hint("rebalance", *SONGPLAYS_PARTITIONS)
+    rows = arranged.select(F.monotonically_increasing_id().alias("songplay_id"), "*")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SONGPLAYS_PARTITIONS).parquet(path)
 
 
 def read_songs_table(spark: SparkSession, path: str) -> DataFrame:
@@ -88,11 +96,9 @@ def read_songs_table(spark: SparkSession, path: str) -> DataFrame:
     return songs.withColumn("artist_id", F.coalesce(F.col("artist_id"), F.lit("")))
 
 
-def etl_song_data(spark: SparkSession, song_input: str, output_root: str, input_format: str = "parquet") -> DataFrame:
-    """Load the catalogue; store and count the songs and artists tables."""
-    records = read_input(spark, song_input, SONG_RECORD_SCHEMA, input_format)
-    songs_path = table_path(output_root, SONGS)
-    artists_path = table_path(output_root, ARTISTS)
+def store_song_tables(spark: SparkSession, records: DataFrame, output_root: str) -> DataFrame:
+    """Store and count the songs and artists tables of a catalogue."""
+    songs_path, artists_path = (live_path(spark, output_root, name) for name in (SONGS, ARTISTS))
     store_songs(songs_dimension(records), songs_path)
     write_table(artists_dimension(records), artists_path)
     return count_rows(read_table(spark, songs_path, SONGS_SCHEMA), SONGS).unionByName(
@@ -100,41 +106,18 @@ def etl_song_data(spark: SparkSession, song_input: str, output_root: str, input_
     )
 
 
-# Largest stored songs table (compressed Parquet bytes) that is broadcast to the fact join.
-BROADCAST_SONGS_LIMIT_BYTES = 128 << 20
+def store_log_tables(spark: SparkSession, events: DataFrame, output_root: str) -> DataFrame:
+    """Store and count users, time and songplays, resolved against the stored songs table.
 
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (one file-system summary call)."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
-def etl_log_data(
-    spark: SparkSession,
-    event_input: str,
-    output_root: str,
-    input_format: str = "parquet",
-    broadcast_limit_bytes: int = BROADCAST_SONGS_LIMIT_BYTES,
-) -> DataFrame:
-    """Load the log; store users, time and songplays (resolved against the stored songs table).
-
-    The stored songs table's size is checked first: under ``broadcast_limit_bytes``
-    the catalogue is broadcast, so the plays are joined where they are read without
-    a shuffle; above it Spark sort-merge joins, with AQE splitting very popular titles.
+    Spark broadcasts the songs where they are small, and otherwise joins by title with the
+    plays of very popular titles split over tasks.
     """
-    events = read_input(spark, event_input, EVENT_LOG_SCHEMA, input_format)
     plays = song_plays(events)
-    users_path = table_path(output_root, USERS)
-    time_path = table_path(output_root, TIME)
-    songplays_path = table_path(output_root, SONGPLAYS)
+    users_path, time_path, songplays_path = (live_path(spark, output_root, name) for name in (USERS, TIME, SONGPLAYS))
     write_table(users_dimension(plays), users_path)
     store_time(time_dimension(plays), time_path)
-    songs_path = table_path(output_root, SONGS)
-    songs = read_songs_table(spark, songs_path)
-    small = stored_bytes(spark, songs_path) <= broadcast_limit_bytes
-    store_songplays(songplays_fact(plays, songs, broadcast_songs=small), songplays_path)
+    songs = read_songs_table(spark, live_path(spark, output_root, SONGS))
+    store_songplays(resolved_plays(plays, songs), songplays_path)
     return (
         count_rows(read_table(spark, users_path, USERS_SCHEMA), USERS)
         .unionByName(count_rows(read_table(spark, time_path, TIME_SCHEMA), TIME))
@@ -142,6 +125,16 @@ def etl_log_data(
     )
 
 
+def etl_song_data(spark: SparkSession, song_input: str, output_root: str, input_format: str = "parquet") -> DataFrame:
+    """Load the catalogue; store and count the songs and artists tables."""
+    return store_song_tables(spark, read_input(spark, song_input, SONG_RECORD_SCHEMA, input_format), output_root)
+
+
+def etl_log_data(spark: SparkSession, event_input: str, output_root: str, input_format: str = "parquet") -> DataFrame:
+    """Load the log; store users, time and songplays (resolved against the stored songs table)."""
+    return store_log_tables(spark, read_input(spark, event_input, EVENT_LOG_SCHEMA, input_format), output_root)
+
+
 def etl_star_schema(
     spark: SparkSession, song_input: str, event_input: str, output_root: str, input_format: str = "parquet"
 ) -> DataFrame:

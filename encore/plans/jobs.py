@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions import calendar
-from encore.operators import basics, facts, graph, journeys, models, quality, reports, sessions, sketches
+from encore.operators import basics, concurrency, facts, graph, journeys, models, quality, reports, sessions, sketches, stored_schema
 from encore.operators import dimensions as dims
 from encore.plans import etl
 from encore.schemas import (
@@ -37,6 +37,7 @@ from encore.sources.tables import (
     table_path,
     write_table,
 )
+from encore.sources.versions import read_live
 
 
 def song_records_path(folder: str) -> str:
@@ -55,6 +56,10 @@ def song_files_path(folder: str) -> str:
     return folder.rstrip("/") + "/song_files.parquet"
 
 
+def catalogue_files_path(folder: str) -> str:
+    return folder.rstrip("/") + "/catalogue_files.parquet"
+
+
 def _records(spark, folder):
     return load_song_records(spark, song_records_path(folder))
 
@@ -138,7 +143,7 @@ def dim_time_sql(spark: SparkSession, folder: str) -> DataFrame:
 def fact_songplays(spark: SparkSession, folder: str) -> DataFrame:
     """Song-play fact with songplay_id, stored partitioned by year and month, read back."""
     path = table_path(fresh_location(spark, "songplays"), etl.SONGPLAYS)
-    etl.store_songplays(facts.songplays_fact(_plays(spark, folder), _songs(spark, folder)), path)
+    etl.store_songplays(facts.resolved_plays(_plays(spark, folder), _songs(spark, folder)), path)
     return read_table(spark, path, etl.SONGPLAYS_SCHEMA)
 
 
@@ -465,6 +470,77 @@ def etl_incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.load_daily(spark, event_log_path(folder), root)
 
 
+def etl_star_schema_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all tables from raw catalogue files and log lines; counts of stored and rejected records."""
+    from encore.plans import raw_load
+
+    files, lines = spark.read.parquet(catalogue_files_path(folder)), spark.read.parquet(log_lines_path(folder))
+    return raw_load.load_raw(spark, files, lines, fresh_location(spark, "star"))
+
+
+def erase_cancelled_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star schema, then remove all users who cancelled; row counts before and after."""
+    from encore.plans import upkeep
+
+    root = _star_schema(spark, folder)
+    return upkeep.erase_users(spark, root, upkeep.cancelled_users(_events(spark, folder)))
+
+
+def etl_catalogue_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star schema without the songs of unknown year, then merge these as a new delivery."""
+    from encore.plans import upkeep
+
+    root, records = fresh_location(spark, "star"), _records(spark, folder)
+    new = F.coalesce(F.col("year") == 0, F.lit(False))
+    etl.store_song_tables(spark, records.where(~new), root)
+    etl.store_log_tables(spark, _events(spark, folder), root)
+    return upkeep.update_catalogue(spark, root, records.where(new), _events(spark, folder))
+
+
+# --- reports over stored tables --------------------------------------------------------
+
+
+def _star_schema(spark, folder):
+    root = fresh_location(spark, "star")
+    etl.etl_star_schema(spark, song_records_path(folder), event_log_path(folder), root)
+    return root
+
+
+def _stored_tables(spark, root):
+    schemas = {etl.SONGS: SONGS_SCHEMA, etl.ARTISTS: ARTISTS_SCHEMA, etl.USERS: USERS_SCHEMA, etl.TIME: TIME_SCHEMA, etl.SONGPLAYS: etl.SONGPLAYS_SCHEMA}
+    return {name: read_live(spark, root, name, schema) for name, schema in schemas.items()}
+
+
+def stored_schema_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star schema, then audit it: row counts and broken references."""
+    return stored_schema.audit(_stored_tables(spark, _star_schema(spark, folder)))
+
+
+def profile_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star schema, then describe every column of its tables.
+
+    The folders of songs cannot hold an empty artist_id, so it counts as missing in songplays, too.
+    """
+    tables = _stored_tables(spark, _star_schema(spark, folder))
+    tables[etl.SONGPLAYS] = tables[etl.SONGPLAYS].withColumn("artist_id", F.nullif("artist_id", F.lit("")))
+    return stored_schema.profile(tables)
+
+
+def songplays_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Every song play with the columns of its time, user, song and artist."""
+    plays, records = _plays(spark, folder), _records(spark, folder)
+    songs = dims.songs_dimension(records)
+    return stored_schema.songplays_wide({
+        "songs": songs, "artists": dims.artists_dimension(records), "users": dims.users_dimension(plays),
+        "time": dims.time_dimension(plays), "songplays": facts.resolved_plays(plays, songs),
+    })
+
+
+def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the most songs playing at the same moment and when that was."""
+    return concurrency.peak_concurrent_plays(_events(spark, folder), _log_partitions(spark, folder))
+
+
 # --- streaming ----------------------------------------------------------------------
 
 
@@ -702,19 +778,8 @@ def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the five star-schema tables computed from the inputs."""
-    plays = _plays(spark, folder)
-    records = _records(spark, folder)
-    songs = dims.songs_dimension(records)
-    return basics.row_counts(
-        {
-            "songs": songs,
-            "artists": dims.artists_dimension(records),
-            "users": dims.users_dimension(plays),
-            "time": dims.time_dimension(plays),
-            "songplays": facts.resolved_plays(plays, songs),
-        }
-    )
+    """Row counts of the five star-schema tables, read back from storage."""
+    return basics.row_counts(_stored_tables(spark, _star_schema(spark, folder)))
 
 
 def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:

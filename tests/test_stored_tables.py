@@ -161,12 +161,14 @@ def test_pipeline_reads_raw_json_from_nested_folders(spark, odd_folder, tmp_path
 
 
 def test_fact_is_the_same_with_or_without_a_broadcast_catalogue(spark, odd_folder):
-    counts = []
-    for limit in (0, 1 << 40):
+    counts, usual = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for limit in ("-1", "1g"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
         root = fresh_location(spark, "limit")
         etl.etl_song_data(spark, jobs.song_records_path(odd_folder), root)
-        etl.etl_log_data(spark, jobs.event_log_path(odd_folder), root, broadcast_limit_bytes=limit)
+        etl.etl_log_data(spark, jobs.event_log_path(odd_folder), root)
         counts.append(read_table(spark, table_path(root, "songplays"), SONGPLAYS_SCHEMA).drop("songplay_id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
     assert counts[0].exceptAll(counts[1]).count() == 0 and counts[1].exceptAll(counts[0]).count() == 0
 
 
