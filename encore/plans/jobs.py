@@ -581,6 +581,16 @@ def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(out)
 
 
+def stream_user_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into the stored level history of all users and return it."""
+    from encore.plans import history
+    from encore.streaming import jobs as streams
+
+    root, checkpoints = _stream_root(spark)
+    streams.stream_user_level_history(streams.event_stream(spark, event_log_path(folder)), root, checkpoints + "/history")
+    return history.read_history(spark, root)
+
+
 def stream_user_level_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into the stored table of current user levels and return it."""
     from encore.streaming import jobs as streams
@@ -644,9 +654,9 @@ def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the log into a stored slowly changing level history and return the stored table."""
     from encore.plans import history
 
-    path = table_path(fresh_location(spark, "history"), "users_level_history")
-    history.merge_into_history(spark, _events(spark, folder), path, _log_partitions(spark, folder))
-    return history.read_history(spark, path)
+    root = fresh_location(spark, "history")
+    history.merge_into_history(spark, _events(spark, folder), root, _log_partitions(spark, folder))
+    return history.read_history(spark, root)
 
 
 # --- graphs ---------------------------------------------------------------------------

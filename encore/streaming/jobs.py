@@ -18,6 +18,7 @@ from encore.functions.calendar import epoch_ms_to_timestamp, whole_seconds
 from encore.functions.text import known_user
 from encore.operators.dimensions import PLAY_PAGE, song_plays
 from encore.operators.facts import FACT_COLUMNS, resolved_plays
+from encore.plans import history
 from encore.schemas import EVENT_LOG_SCHEMA, EVENT_SCHEMA, SONGPLAYS_PARTITIONS
 from encore.sources import raw_json
 from encore.streaming import sinks
@@ -136,6 +137,15 @@ def stream_dedup_events(
     return run(first.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint, trigger)
 
 
+def stream_user_level_history(events: DataFrame, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Merge every micro-batch into the stored level history under ``root``, in whatever order events arrive."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        history.merge_into_history(batch.sparkSession, batch, root, batch=str(batch_id))
+
+    return run(events.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
 def stream_user_level_upsert(events: DataFrame, out_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Upsert each user's latest level into a stored table; a late event never overwrites a newer one.
 

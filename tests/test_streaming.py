@@ -5,10 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import reports
+from encore.operators import reports, sessions
 from encore.operators.dimensions import song_plays, songs_dimension
 from encore.operators.facts import RESOLVED_PLAYS_DUCKDB_SQL
-from encore.plans import jobs
+from encore.plans import history, jobs
 from encore.schemas import EVENT_SCHEMA, SONGPLAYS_SCHEMA
 from encore.sources import raw_json
 from encore.sources.tables import fresh_location, read_table
@@ -29,7 +29,7 @@ def landing(spark, odd_folder):
     return {"root": root, "early": early, "late": late, "folder": odd_folder}
 
 
-def _run_in_two_parts(spark, landing, start):
+def _run_in_two_parts(spark, landing, start, files=3):
     """Stream the early files, restart, then stream early and late files with the same checkpoint."""
     root = fresh_location(spark, "run")
     source = root + "/source"
@@ -41,7 +41,7 @@ def _run_in_two_parts(spark, landing, start):
         for name in os.listdir(src):
             if name.endswith(".parquet"):
                 os.link(os.path.join(src, name), os.path.join(source.replace("file:", ""), f"{part}-{name}"))
-        start(streams.event_stream(spark, source, max_files_per_trigger=3), out, checkpoint)
+        start(streams.event_stream(spark, source, max_files_per_trigger=files), out, checkpoint)
     return out
 
 
@@ -53,6 +53,11 @@ def test_songplays_stream_equals_batch(spark, landing):
     assert stored.select("songplay_id").distinct().count() == stored.count()
 
 
+def test_level_history_stream_equals_batch(spark, landing):
+    out = _run_in_two_parts(spark, landing, streams.stream_user_level_history, files=15)
+    assert_same_rows(history.read_history(spark, out), landing["folder"], sessions.USERS_LEVEL_HISTORY_DUCKDB_SQL)
+
+
 def test_plays_per_minute_equals_batch(spark, landing):
     out = _run_in_two_parts(spark, landing, streams.stream_plays_per_minute)
     got = spark.read.parquet(out).select("window_start", "plays")
