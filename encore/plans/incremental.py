@@ -54,13 +54,18 @@ def _ensure_empty(spark: SparkSession, path: str, schema, partition_by=None) ->
         write_table(spark.createDataFrame([], schema), path, partition_by)
 
 
-def finished_days(spark: SparkSession, output_root: str) -> set:
-    """Days recorded as finished: the names of the marker files in the progress folder."""
+def finished_names(spark: SparkSession, output_root: str) -> set[str]:
+    """What is recorded as finished: the names of the marker files in the progress folder."""
     fs, folder = _fs(spark, table_path(output_root, PROGRESS))
     if not fs.exists(folder):
         return set()
     names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    return {datetime.date.fromisoformat(n) for n in names if not n.startswith(".") and not n.startswith("_")}
+    return {n for n in names if not n.startswith(".") and not n.startswith("_")}
+
+
+def finished_days(spark: SparkSession, output_root: str) -> set:
+    """Days recorded as finished."""
+    return {datetime.date.fromisoformat(name) for name in finished_names(spark, output_root)}
 
 
 def apply_day(spark: SparkSession, events: DataFrame, songs: DataFrame, output_root: str, day: datetime.date) -> None:
@@ -97,8 +102,8 @@ def apply_day(spark: SparkSession, events: DataFrame, songs: DataFrame, output_r
             done.result()
 
 
-def mark_finished(spark: SparkSession, output_root: str, day: datetime.date) -> None:
-    """Durably record a finished day: an empty marker file named by the date.
+def mark_finished(spark: SparkSession, output_root: str, name: str) -> None:
+    """Durably record a finished day or file: an empty marker file of its name.
 
     The marker is created under a temporary name and renamed into place, so it either
     exists whole or not at all; creating it costs one file-system call, not a Spark job.
@@ -106,10 +111,10 @@ def mark_finished(spark: SparkSession, output_root: str, day: datetime.date) ->
     fs, folder = _fs(spark, table_path(output_root, PROGRESS))
     fs.mkdirs(folder)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path
-    staged = jvm_path(folder, f"_{day.isoformat()}.{uuid.uuid4().hex}")
+    staged = jvm_path(folder, f"_{uuid.uuid4().hex}")
     fs.create(staged, False).close()
-    if not fs.rename(staged, jvm_path(folder, day.isoformat())) and not fs.exists(jvm_path(folder, day.isoformat())):
-        raise OSError(f"could not record {day} as finished")
+    if not fs.rename(staged, jvm_path(folder, name)) and not fs.exists(jvm_path(folder, name)):
+        raise OSError(f"could not record {name} as finished")
 
 
 def load_daily(
@@ -143,7 +148,7 @@ def load_daily(
         apply_day(spark, events, songs, output_root, day)
         if after_day_written is not None:
             after_day_written(day)
-        mark_finished(spark, output_root, day)
+        mark_finished(spark, output_root, day.isoformat())
         applied += 1
     return stored_counts(spark, output_root)
 

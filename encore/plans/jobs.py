@@ -40,6 +40,9 @@ from encore.sources.tables import (
 from encore.sources.versions import read_live
 
 
+JANUARY_2027_MS = 1_798_761_600_000
+
+
 def song_records_path(folder: str) -> str:
     return folder.rstrip("/") + "/song_records.parquet"
 
@@ -478,6 +481,15 @@ def etl_star_schema_json(spark: SparkSession, folder: str) -> DataFrame:
     return raw_load.load_raw(spark, files, lines, fresh_location(spark, "star"))
 
 
+def etl_daily_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw catalogue, then the raw daily log files one by one; all stored plays without their ids."""
+    from encore.plans import raw_load
+
+    root = fresh_location(spark, "files")
+    raw_load.load_catalogue(spark, spark.read.parquet(catalogue_files_path(folder)), root)
+    return raw_load.load_daily_files(spark, spark.read.parquet(log_lines_path(folder)), root).drop("songplay_id")
+
+
 def erase_cancelled_users(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star schema, then remove all users who cancelled; row counts before and after."""
     from encore.plans import upkeep
@@ -685,6 +697,22 @@ def song_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return models.song_recommendations(_fact(spark, folder), 10)
 
 
+def song_recommendations_unplayed(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten songs per user that they have not played, learnt from plays before 2027 and from all; hit rates are stored."""
+    from encore.plans import recommend
+
+    listens = spark.read.parquet(table_path(folder, "listens.parquet"))
+    return recommend.recommend_unplayed(spark, listens, JANUARY_2027_MS, fresh_location(spark, "unplayed"))
+
+
+def song_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """The kind of every song, learnt from plays before 2027 and from all; how well kinds fit later plays is stored."""
+    from encore.plans import recommend
+
+    listens = spark.read.parquet(table_path(folder, "listens.parquet"))
+    return recommend.group_songs(spark, listens, JANUARY_2027_MS, fresh_location(spark, "kinds"))
+
+
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Churn risk per user, with held-out users for judging the model."""
     return models.churn_prediction(_events(spark, folder))

@@ -1,14 +1,25 @@
-"""Full load of the star schema from raw JSON, with every rejected text kept in quarantine."""
+"""Loads of the star schema from raw JSON, with every rejected text kept in quarantine.
+
+:func:`load_raw` replaces all tables at once. :func:`load_daily_files` adds the daily log
+files one by one. A finished file is recorded, and all that a file has brought lies in
+partitions of its own, so a file that was stopped half-way is replaced when it is loaded again.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.operators.dimensions import song_plays, time_dimension, users_dimension
+from encore.operators.facts import FACT_COLUMNS, resolved_plays
 from encore.plans import etl
-from encore.schemas import EVENT_SCHEMA, SONG_RECORD_SCHEMA, struct_of
+from encore.plans.incremental import finished_names, mark_finished
+from encore.schemas import EVENT_SCHEMA, SONG_RECORD_SCHEMA, SONGPLAYS_SCHEMA, TIME_PARTITIONS, TIME_SCHEMA, USERS_SCHEMA, struct_of
 from encore.sources import raw_json
-from encore.sources.tables import count_rows, fresh_location, read_table, write_table
+from encore.sources.tables import count_rows, fresh_location, materialize, path_exists, read_table, table_path, write_table
 from encore.sources.versions import live_path
 
 REJECTED_SONGS = "rejected_songs"
@@ -25,6 +36,17 @@ def _parsed(spark: SparkSession, raw: DataFrame, text: str, schema: T.StructType
     return raw_json.read_parsed(spark, path, place, schema).drop(*place.fieldNames())
 
 
+def load_catalogue(spark: SparkSession, catalogue_files: DataFrame, output_root: str) -> DataFrame:
+    """Store songs, artists and rejected files, (path, body) with one JSON object each; their row counts."""
+    quarantine = live_path(spark, output_root, REJECTED_SONGS)
+    records = _parsed(spark, catalogue_files, "body", SONG_RECORD_SCHEMA, FILE_SCHEMA, quarantine)
+    return etl.store_song_tables(spark, records, output_root).unionByName(_rejected(spark, quarantine, REJECTED_SONGS, FILE_SCHEMA, "body"))
+
+
+def _rejected(spark: SparkSession, path: str, name: str, place: T.StructType, text: str) -> DataFrame:
+    return count_rows(read_table(spark, path, T.StructType([*place.fields, T.StructField(text, T.StringType())])), name)
+
+
 def load_raw(spark: SparkSession, catalogue_files: DataFrame, log_lines: DataFrame, output_root: str) -> DataFrame:
     """Store the five tables and two quarantine tables; (table_name, row_count) of what is stored.
 
@@ -33,11 +55,64 @@ def load_raw(spark: SparkSession, catalogue_files: DataFrame, log_lines: DataFra
     text that is not blank is loaded or rejected, never both: repeated lines are loaded as
     often as they occur. All seven tables are replaced whole.
     """
-    songs_path, events_path = (live_path(spark, output_root, name) for name in (REJECTED_SONGS, REJECTED_EVENTS))
-    records = _parsed(spark, catalogue_files, "body", SONG_RECORD_SCHEMA, FILE_SCHEMA, songs_path)
-    events = _parsed(spark, log_lines, "line", EVENT_SCHEMA, LINE_SCHEMA, events_path)
-    counts = etl.store_song_tables(spark, records, output_root).unionByName(etl.store_log_tables(spark, events, output_root))
-    for name, path, place, text in ((REJECTED_SONGS, songs_path, FILE_SCHEMA, "body"), (REJECTED_EVENTS, events_path, LINE_SCHEMA, "line")):
-        schema = T.StructType([*place.fields, T.StructField(text, T.StringType())])
-        counts = counts.unionByName(count_rows(read_table(spark, path, schema), name))
-    return counts
+    counts = load_catalogue(spark, catalogue_files, output_root)
+    quarantine = live_path(spark, output_root, REJECTED_EVENTS)
+    events = _parsed(spark, log_lines, "line", EVENT_SCHEMA, LINE_SCHEMA, quarantine)
+    counts = counts.unionByName(etl.store_log_tables(spark, events, output_root))
+    return counts.unionByName(_rejected(spark, quarantine, REJECTED_EVENTS, LINE_SCHEMA, "line"))
+
+
+FILE = "log_file"
+#: Bits of a songplay_id below the file's number: 2**33 rows in each of 2**10 partitions.
+FILE_ID_BITS, FILE_TASKS = 43, 1 << 10
+
+
+def load_daily_files(spark: SparkSession, log_lines: DataFrame, output_root: str) -> DataFrame:
+    """Load every unfinished daily file in the order of the names; all stored songplays.
+
+    The songs table must be stored under ``output_root`` already. Files that arrive later
+    are loaded by the next run, and finished ones never again. Users and seconds are stored
+    once, whatever number of files they are in; rejected lines are kept with their file.
+    """
+    songs = materialize(etl.read_songs_table(spark, live_path(spark, output_root, etl.SONGS)))
+    for name, schema, partitions in ((etl.USERS, USERS_SCHEMA, None), (etl.TIME, TIME_SCHEMA, TIME_PARTITIONS)):
+        if not path_exists(spark, table_path(output_root, name)):
+            write_table(spark.createDataFrame([], schema), table_path(output_root, name), partitions)
+    done = finished_names(spark, output_root)
+    for file_name in sorted(r.file_name for r in log_lines.select("file_name").distinct().collect()):
+        mark = file_name.replace("%", "%25").replace("/", "%2F")
+        if mark not in done:
+            _load_file(spark, log_lines.where(F.col("file_name") == file_name), songs, output_root, mark, len(done))
+            mark_finished(spark, output_root, mark)
+            done.add(mark)
+    return read_table(spark, table_path(output_root, etl.SONGPLAYS), SONGPLAYS_SCHEMA)
+
+
+def _load_file(spark: SparkSession, lines: DataFrame, songs: DataFrame, root: str, mark: str, number: int) -> None:
+    """Store what one file brings. Its number is that of the files finished before it."""
+    parsed = raw_json.parse_strict(lines, "line", EVENT_SCHEMA, LINE_SCHEMA.fieldNames()).persist()
+    plays = song_plays(raw_json.parsed_rows(parsed, [], EVENT_SCHEMA))
+
+    def store(rows: DataFrame, name: str, partitions: list[str]) -> None:
+        write_table(rows.withColumn(FILE, F.lit(mark)), table_path(root, name), [*partitions, FILE], overwrite_partitions="dynamic")
+
+    def store_plays() -> None:
+        rows = resolved_plays(plays, songs)
+        tasks = min(FILE_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        numbered = materialize(rows.repartition(tasks, *FACT_COLUMNS).select((F.monotonically_increasing_id() + F.lit(number << FILE_ID_BITS)).alias("songplay_id"), *FACT_COLUMNS))
+        store(numbered, etl.SONGPLAYS, etl.SONGPLAYS_PARTITIONS)
+
+    def add(rows: DataFrame, name: str, schema: T.StructType, partitions: list[str] | None) -> None:
+        path = table_path(root, name)
+        new = materialize(rows.subtract(read_table(spark, path, schema)))
+        write_table(new, path, partitions, mode="append")
+
+    with ThreadPoolExecutor(4) as pool:
+        for job in [
+            pool.submit(store_plays),
+            pool.submit(store, raw_json.rejected_rows(parsed, LINE_SCHEMA.fieldNames(), "line"), REJECTED_EVENTS, []),
+            pool.submit(add, users_dimension(plays), etl.USERS, USERS_SCHEMA, None),
+            pool.submit(add, time_dimension(plays), etl.TIME, TIME_SCHEMA, TIME_PARTITIONS),
+        ]:
+            job.result()
+    parsed.unpersist()

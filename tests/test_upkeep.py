@@ -147,3 +147,34 @@ def test_peak_plays_equal_brute_force(spark, odd_folder):
         expected[datetime.date(1970, 1, 1) + datetime.timedelta(d)] = (sum(ts // day == d for ts, _ in distinct), sum(a <= high < b for a, b in distinct), high)
     found = concurrency.peak_concurrent_plays(spark.createDataFrame(rows, EVENT_LOG_SCHEMA), 5)
     assert {r.day: r[1:] for r in found.collect()} == expected
+
+
+def test_daily_files_equal_the_full_load_also_after_stops(spark, odd_folder, monkeypatch):
+    files = spark.read.parquet(jobs.catalogue_files_path(odd_folder))
+    lines = spark.read.parquet(jobs.log_lines_path(odd_folder))
+    names = [r.file_name for r in lines.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").limit(4).collect()]
+    lines = lines.where(F.col("file_name").isin(names)).cache()
+    root, whole = fresh_location(spark, "files"), fresh_location(spark, "whole")
+    raw_load.load_catalogue(spark, files, root)
+    raw_load.load_raw(spark, files, lines, whole)
+    raw_load.load_daily_files(spark, lines.where(F.col("file_name") == min(names)), root)
+    calls = []
+
+    def stop(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return record(*args)
+
+    record = raw_load.mark_finished
+    monkeypatch.setattr(raw_load, "mark_finished", stop)  # a file is stored but not recorded
+    with pytest.raises(KeyboardInterrupt):
+        raw_load.load_daily_files(spark, lines, root)
+    plays = raw_load.load_daily_files(spark, lines, root)
+    assert len(calls) == 4
+    assert plays.select("songplay_id").distinct().count() == plays.count() > 0
+    for name, rows in jobs._stored_tables(spark, whole).items():
+        stored = plays if name == "songplays" else jobs._stored_tables(spark, root)[name]
+        assert same(stored.drop("songplay_id"), rows.drop("songplay_id")), name
+    rejected = [spark.read.parquet(table_path(r, "rejected_events")).select("file_name", "line_no", "line") for r in (root, whole)]
+    assert same(*rejected)
