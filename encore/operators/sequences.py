@@ -42,6 +42,20 @@ def arrange(df: DataFrame, keys: list[str], order: list[str], partitions: int |
     return materialize(numbered.withColumn(PART, F.shiftright(F.col(POS), _ROW_BITS)))
 
 
+def number_rows(df: DataFrame, column: str, first: int = 0) -> DataFrame:
+    """Put ``column`` in front: first, first + 1, ... without gaps, in no particular order.
+
+    The rows are checkpointed before they are counted, so a lost executor cannot change
+    which number a row has. The broadcast table has one row of two numbers per partition.
+    """
+    placed = materialize(df.withColumn(POS, F.monotonically_increasing_id()))
+    placed = placed.withColumn(PART, F.shiftright(F.col(POS), _ROW_BITS))
+    before = F.coalesce(F.sum("_rows").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = placed.groupBy(PART).agg(F.count("*").alias("_rows")).select(PART, (before + first).alias("_first"))
+    number = F.col("_first") + F.col(POS) - F.shiftleft(F.col(PART), _ROW_BITS)
+    return placed.join(F.broadcast(starts), PART).select(number.alias(column), *df.columns)
+
+
 def partitions_for(spark, paths: list[str], bytes_per_partition: int = 128 << 20) -> int:
     """A range-partition count for data read from ``paths``: one per ``bytes_per_partition`` of
     stored input (one file-system summary call per path), never below the shuffle setting."""

@@ -13,15 +13,14 @@ Idempotence per day makes a half-applied day safe to redo:
   anti-join against the stored table), so they stay distinct across days and
   across redone days.
 
-songplay_id is the day number (days since 2000-01-01) in the high bits and
-Spark's partition-and-row id in the low 48 bits, so ids stay unique across days.
+songplay_id is the day number (days since 2000-01-01) in the high bits and counts
+the day's rows in the low 48 bits, so ids stay unique across days.
 """
 
 from __future__ import annotations
 
 import datetime
 import uuid
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -30,15 +29,13 @@ from pyspark.sql import functions as F
 
 from encore.operators.dimensions import song_plays, time_dimension, users_dimension
 from encore.operators.facts import resolved_plays
-from encore.plans.etl import SONGPLAYS, TIME, USERS, read_songs_table
+from encore.operators.sequences import number_rows
+from encore.plans.etl import SONGPLAYS, SONGS, TIME, USERS, read_songs_table
 from encore.schemas import EVENT_LOG_SCHEMA, SONGPLAYS_SCHEMA, TIME_PARTITIONS, TIME_SCHEMA, USERS_SCHEMA
-from encore.sources.tables import count_rows, path_exists, read_table, table_path, write_table
+from encore.sources.tables import count_rows, file_system, path_exists, read_table, table_path, write_table
+from encore.sources.versions import live_path, read_live
 
 
-def _fs(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
 PROGRESS = "_progress"
 _DAY_ZERO = datetime.date(2000, 1, 1)
 _ID_BITS = 48
@@ -56,7 +53,7 @@ def _ensure_empty(spark: SparkSession, path: str, schema, partition_by=None) ->
 
 def finished_names(spark: SparkSession, output_root: str) -> set[str]:
     """What is recorded as finished: the names of the marker files in the progress folder."""
-    fs, folder = _fs(spark, table_path(output_root, PROGRESS))
+    fs, folder = file_system(spark, table_path(output_root, PROGRESS))
     if not fs.exists(folder):
         return set()
     names = [status.getPath().getName() for status in fs.listStatus(folder)]
@@ -78,21 +75,18 @@ def apply_day(spark: SparkSession, events: DataFrame, songs: DataFrame, output_r
     day_number = (day - _DAY_ZERO).days
 
     def write_songplays():
-        fact = resolved_plays(plays, songs).select(
-            (F.lit(day_number).cast("long") * F.lit(1 << _ID_BITS) + F.monotonically_increasing_id()).alias("songplay_id"),
-            "*",
-            F.lit(day).alias("log_date"),
-        )
-        write_table(fact, table_path(output_root, SONGPLAYS), ["year", "month", "log_date"], overwrite_partitions="dynamic")
+        fact = number_rows(resolved_plays(plays, songs), "songplay_id", day_number << _ID_BITS).withColumn("log_date", F.lit(day))
+        path = live_path(spark, output_root, SONGPLAYS)
+        write_table(fact, path, ["year", "month", "log_date"], overwrite_partitions="dynamic")
 
     def write_users():
-        users_path = table_path(output_root, USERS)
+        users_path = live_path(spark, output_root, USERS)
         stored = read_table(spark, users_path, USERS_SCHEMA)
         new_users = _anti_join_null_safe(users_dimension(plays), stored, USERS_SCHEMA.fieldNames())
         write_table(new_users, users_path, mode="append")
 
     def write_time():
-        time_path = table_path(output_root, TIME)
+        time_path = live_path(spark, output_root, TIME)
         stored = read_table(spark, time_path, TIME_SCHEMA)
         new_seconds = _anti_join_null_safe(time_dimension(plays), stored, ["start_time"])
         write_table(new_seconds, time_path, TIME_PARTITIONS, mode="append")
@@ -108,7 +102,7 @@ def mark_finished(spark: SparkSession, output_root: str, name: str) -> None:
     The marker is created under a temporary name and renamed into place, so it either
     exists whole or not at all; creating it costs one file-system call, not a Spark job.
     """
-    fs, folder = _fs(spark, table_path(output_root, PROGRESS))
+    fs, folder = file_system(spark, table_path(output_root, PROGRESS))
     fs.mkdirs(folder)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path
     staged = jvm_path(folder, f"_{uuid.uuid4().hex}")
@@ -117,52 +111,37 @@ def mark_finished(spark: SparkSession, output_root: str, name: str) -> None:
         raise OSError(f"could not record {name} as finished")
 
 
-def load_daily(
-    spark: SparkSession,
-    event_input: str,
-    output_root: str,
-    max_days: int | None = None,
-    after_day_written: Callable[[datetime.date], None] | None = None,
-) -> DataFrame:
+def load_daily(spark: SparkSession, event_input: str, output_root: str) -> DataFrame:
     """Apply every unfinished day of the log in ascending log_date; return stored row counts.
 
     The songs table must already be stored under ``output_root`` (by the catalogue
-    load). ``max_days`` bounds how many days this run applies, and
-    ``after_day_written`` is called after a day's rows are written but before the
-    day is recorded; both exist so that a stop can be scheduled at any point.
+    load). A run that stops at any point is continued by the next one.
     """
     events = spark.read.schema(EVENT_LOG_SCHEMA).parquet(event_input)
     # The stored songs table has a directory per (year, artist); reading it once into the
     # checkpoint folder keeps every day's join from listing and opening those files again.
-    songs = read_songs_table(spark, table_path(output_root, "songs")).checkpoint()
-    _ensure_empty(spark, table_path(output_root, USERS), USERS_SCHEMA)
-    _ensure_empty(spark, table_path(output_root, TIME), TIME_SCHEMA, TIME_PARTITIONS)
+    songs = read_songs_table(spark, live_path(spark, output_root, SONGS)).checkpoint()
+    _ensure_empty(spark, live_path(spark, output_root, USERS), USERS_SCHEMA)
+    _ensure_empty(spark, live_path(spark, output_root, TIME), TIME_SCHEMA, TIME_PARTITIONS)
     done = finished_days(spark, output_root)
     days = sorted(r.log_date for r in events.select("log_date").distinct().collect() if r.log_date is not None)
-    applied = 0
     for day in days:
-        if day in done:
-            continue
-        if max_days is not None and applied >= max_days:
-            break
-        apply_day(spark, events, songs, output_root, day)
-        if after_day_written is not None:
-            after_day_written(day)
-        mark_finished(spark, output_root, day.isoformat())
-        applied += 1
+        if day not in done:
+            apply_day(spark, events, songs, output_root, day)
+            mark_finished(spark, output_root, day.isoformat())
     return stored_counts(spark, output_root)
 
 
 def stored_counts(spark: SparkSession, output_root: str) -> DataFrame:
     """Row counts of the stored users, time and songplays tables."""
-    songplays_path = table_path(output_root, SONGPLAYS)
+    songplays_path = live_path(spark, output_root, SONGPLAYS)
     songplays = (
         read_table(spark, songplays_path, SONGPLAYS_SCHEMA)
         if path_exists(spark, songplays_path)
         else spark.createDataFrame([], SONGPLAYS_SCHEMA)
     )
     return (
-        count_rows(read_table(spark, table_path(output_root, USERS), USERS_SCHEMA), USERS)
-        .unionByName(count_rows(read_table(spark, table_path(output_root, TIME), TIME_SCHEMA), TIME))
+        count_rows(read_live(spark, output_root, USERS, USERS_SCHEMA), USERS)
+        .unionByName(count_rows(read_live(spark, output_root, TIME, TIME_SCHEMA), TIME))
         .unionByName(count_rows(songplays, SONGPLAYS))
     )

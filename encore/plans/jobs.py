@@ -37,7 +37,7 @@ from encore.sources.tables import (
     table_path,
     write_table,
 )
-from encore.sources.versions import read_live
+from encore.sources.versions import live_path, read_live
 
 
 JANUARY_2027_MS = 1_798_761_600_000
@@ -459,9 +459,8 @@ def compact_songs_table(spark: SparkSession, folder: str) -> DataFrame:
 
     root = fresh_location(spark, "star")
     etl.etl_song_data(spark, song_records_path(folder), root)
-    path = table_path(root, etl.SONGS)
-    maintenance.compact_songs_table(spark, path)
-    return etl.read_songs_table(spark, path)
+    maintenance.compact_songs_table(spark, root)
+    return etl.read_songs_table(spark, live_path(spark, root, etl.SONGS))
 
 
 def etl_incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -576,11 +575,12 @@ def stream_songplays(spark: SparkSession, folder: str) -> DataFrame:
 def stream_plays_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into per-minute play counts and return the stored windows."""
     from encore.streaming import jobs as streams
+    from encore.streaming import sinks
 
     root, checkpoints = _stream_root(spark)
     out = table_path(root, "plays_per_minute")
     streams.stream_plays_per_minute(streams.event_stream(spark, event_log_path(folder)), out, checkpoints + "/minutes")
-    return spark.read.parquet(out).select("window_start", "plays")
+    return sinks.read_keyed(spark, out, streams.latest_minutes)
 
 
 def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -606,31 +606,34 @@ def stream_user_level_history(spark: SparkSession, folder: str) -> DataFrame:
 def stream_user_level_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into the stored table of current user levels and return it."""
     from encore.streaming import jobs as streams
+    from encore.streaming import sinks
 
     root, checkpoints = _stream_root(spark)
     out = table_path(root, "user_levels")
     streams.stream_user_level_upsert(streams.event_stream(spark, event_log_path(folder)), out, checkpoints + "/levels")
-    return streams.user_levels(spark.read.parquet(out))
+    return streams.user_levels(sinks.read_keyed(spark, out, streams.latest_event))
 
 
 def stream_session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into per-session summaries and return the stored rows."""
     from encore.streaming import jobs as streams
+    from encore.streaming import sinks
 
     root, checkpoints = _stream_root(spark)
     out = table_path(root, "sessions")
     streams.stream_session_summary(streams.event_stream(spark, event_log_path(folder)), out, checkpoints + "/sessions")
-    return streams.session_rows(spark.read.parquet(out))
+    return streams.session_rows(sinks.read_keyed(spark, out, streams.latest_sessions))
 
 
 def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into daily plays and distinct users and return the stored days."""
     from encore.streaming import jobs as streams
+    from encore.streaming import sinks
 
     root, checkpoints = _stream_root(spark)
     out = table_path(root, "daily_users")
     streams.stream_daily_active_users(streams.event_stream(spark, event_log_path(folder)), out, checkpoints + "/daily")
-    return spark.read.parquet(out).select("day", "plays", "active_users", "paid_users")
+    return sinks.read_keyed(spark, out, streams.latest_days).select("day", "plays", "active_users", "paid_users")
 
 
 def stream_log_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -714,7 +717,7 @@ def song_kinds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Churn risk per user, with held-out users for judging the model."""
+    """Each user's risk of cancelling in the next 30 days, and earlier risks with what came of them."""
     return models.churn_prediction(_events(spark, folder))
 
 

@@ -3,7 +3,7 @@
 These jobs change a stored table in place without a table format that offers
 transactions, so each one writes its new files completely before they become
 visible: through Spark's dynamic partition overwrite (which commits whole
-partitions) or by writing a new version beside the table and swapping it in.
+partitions) or as a new version beside the table, made live by a small mark.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from encore.operators.dimensions import song_plays
 from encore.operators.facts import songplays_fact
+from encore.plans.etl import SONGS
 from encore.schemas import SONGPLAYS_PARTITIONS, SONGPLAYS_SCHEMA, SONGS_PARTITIONS, SONGS_SCHEMA
-from encore.sources.tables import read_table, staging_path, swap_in, table_path, write_table
+from encore.sources.tables import read_table, table_path, write_table
+from encore.sources.versions import live_path, replace_tables
 
 STRICT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
@@ -68,27 +70,20 @@ def rebuild_songplays_month(
         write_table(renumbered, songplays_path, SONGPLAYS_PARTITIONS, overwrite_partitions="dynamic")
 
 
-def compact_table(spark: SparkSession, path: str, schema, partition_by: list[str], target_file_bytes: int = 128 << 20) -> str | None:
+def compact_table(spark: SparkSession, root: str, name: str, schema, partition_by: list[str], target_file_bytes: int = 128 << 20) -> None:
     """Rewrite a partitioned table into one file per partition (more only past ``target_file_bytes``).
 
     Rows are hash-partitioned by the partition columns so that each directory is
     written by one task; a row cap per file, estimated from the table's bytes per
-    row, splits directories that would exceed the target size. The new version is
-    written beside the table and swapped in; the previous version's location is
-    returned and left in place.
+    row, splits directories that would exceed the target size. Readers find the old
+    table until the new one is complete (see :mod:`encore.sources.versions`).
     """
+    path = live_path(spark, root, name)
     table = read_table(spark, path, schema)
     size, rows = _table_size(spark, path), table.count()
     per_file = max(1, int(target_file_bytes / max(1.0, size / max(1, rows))))
-    staged = staging_path(path)
-    (
-        table.repartition(*partition_by)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", per_file)
-        .partitionBy(*partition_by)
-        .parquet(staged)
-    )
-    return swap_in(spark, staged, path)
+    writer = table.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    replace_tables(spark, root, {name: writer.option("maxRecordsPerFile", per_file).partitionBy(*partition_by).parquet})
 
 
 def _table_size(spark: SparkSession, path: str) -> int:
@@ -97,7 +92,6 @@ def _table_size(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hadoop_path).getLength())
 
 
-def compact_songs_table(spark: SparkSession, path: str) -> str | None:
-    """Compact the stored songs table, keeping its partitioning by year and artist_id."""
-    return compact_table(spark, path, SONGS_SCHEMA, SONGS_PARTITIONS)
-
+def compact_songs_table(spark: SparkSession, root: str) -> None:
+    """Compact the songs table stored under ``root``, keeping its partitioning by year and artist_id."""
+    compact_table(spark, root, SONGS, SONGS_SCHEMA, SONGS_PARTITIONS)

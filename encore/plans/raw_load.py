@@ -19,7 +19,7 @@ from encore.plans import etl
 from encore.plans.incremental import finished_names, mark_finished
 from encore.schemas import EVENT_SCHEMA, SONG_RECORD_SCHEMA, SONGPLAYS_SCHEMA, TIME_PARTITIONS, TIME_SCHEMA, USERS_SCHEMA, struct_of
 from encore.sources import raw_json
-from encore.sources.tables import count_rows, fresh_location, materialize, path_exists, read_table, table_path, write_table
+from encore.sources.tables import count_rows, fresh_location, materialize, path_exists, read_table, write_table
 from encore.sources.versions import live_path
 
 REJECTED_SONGS = "rejected_songs"
@@ -76,8 +76,8 @@ def load_daily_files(spark: SparkSession, log_lines: DataFrame, output_root: str
     """
     songs = materialize(etl.read_songs_table(spark, live_path(spark, output_root, etl.SONGS)))
     for name, schema, partitions in ((etl.USERS, USERS_SCHEMA, None), (etl.TIME, TIME_SCHEMA, TIME_PARTITIONS)):
-        if not path_exists(spark, table_path(output_root, name)):
-            write_table(spark.createDataFrame([], schema), table_path(output_root, name), partitions)
+        if not path_exists(spark, live_path(spark, output_root, name)):
+            write_table(spark.createDataFrame([], schema), live_path(spark, output_root, name), partitions)
     done = finished_names(spark, output_root)
     for file_name in sorted(r.file_name for r in log_lines.select("file_name").distinct().collect()):
         mark = file_name.replace("%", "%25").replace("/", "%2F")
@@ -85,7 +85,7 @@ def load_daily_files(spark: SparkSession, log_lines: DataFrame, output_root: str
             _load_file(spark, log_lines.where(F.col("file_name") == file_name), songs, output_root, mark, len(done))
             mark_finished(spark, output_root, mark)
             done.add(mark)
-    return read_table(spark, table_path(output_root, etl.SONGPLAYS), SONGPLAYS_SCHEMA)
+    return read_table(spark, live_path(spark, output_root, etl.SONGPLAYS), SONGPLAYS_SCHEMA)
 
 
 def _load_file(spark: SparkSession, lines: DataFrame, songs: DataFrame, root: str, mark: str, number: int) -> None:
@@ -94,7 +94,7 @@ def _load_file(spark: SparkSession, lines: DataFrame, songs: DataFrame, root: st
     plays = song_plays(raw_json.parsed_rows(parsed, [], EVENT_SCHEMA))
 
     def store(rows: DataFrame, name: str, partitions: list[str]) -> None:
-        write_table(rows.withColumn(FILE, F.lit(mark)), table_path(root, name), [*partitions, FILE], overwrite_partitions="dynamic")
+        write_table(rows.withColumn(FILE, F.lit(mark)), live_path(spark, root, name), [*partitions, FILE], overwrite_partitions="dynamic")
 
     def store_plays() -> None:
         rows = resolved_plays(plays, songs)
@@ -103,7 +103,7 @@ def _load_file(spark: SparkSession, lines: DataFrame, songs: DataFrame, root: st
         store(numbered, etl.SONGPLAYS, etl.SONGPLAYS_PARTITIONS)
 
     def add(rows: DataFrame, name: str, schema: T.StructType, partitions: list[str] | None) -> None:
-        path = table_path(root, name)
+        path = live_path(spark, root, name)
         new = materialize(rows.subtract(read_table(spark, path, schema)))
         write_table(new, path, partitions, mode="append")
 

@@ -118,6 +118,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that name the folders of a stored table, outermost first."""
+    fs, folder = file_system(spark, path)
+    names = []
+    while inner := [s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and "=" in s.getPath().getName()]:
+        folder = inner[0]
+        names.append(folder.getName().split("=")[0])
+    return names
+
+
 def _has_data_files(fs, path) -> bool:
     iterator = fs.listFiles(path, True)
     while iterator.hasNext():
@@ -134,42 +144,17 @@ def count_rows(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
-def swap_in(spark: SparkSession, staged: str, path: str) -> str | None:
-    """Move a fully written table at ``staged`` to ``path``, setting any previous version aside.
-
-    The new version is complete before it becomes visible, so readers see the old
-    table or the new one, never a half-written one (between the two renames a
-    reader finds no table and fails rather than reading partial files). The
-    previous version is kept at the returned location; nothing is deleted.
-    """
-    fs, target = _fs(spark, path)
-    _, source = _fs(spark, staged)
-    previous = None
-    if fs.exists(target):
-        previous = f"{path.rstrip('/')}.previous-{uuid.uuid4().hex}"
-        _, aside = _fs(spark, previous)
-        if not fs.rename(target, aside):
-            raise OSError(f"could not set {path} aside")
-    if not fs.rename(source, target):
-        raise OSError(f"could not move {staged} to {path}")
-    return previous
-
-
-def staging_path(path: str) -> str:
-    """A sibling location to write a new version of the table at ``path``."""
-    return f"{path.rstrip('/')}.staged-{uuid.uuid4().hex}"
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
 

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.functions.calendar import epoch_ms_to_timestamp, whole_seconds
 from encore.functions.text import known_user
 from encore.operators.dimensions import PLAY_PAGE, song_plays
-from encore.operators.facts import FACT_COLUMNS, resolved_plays
+from encore.operators.facts import resolved_plays
+from encore.operators.sequences import number_rows
 from encore.plans import history
 from encore.schemas import EVENT_LOG_SCHEMA, EVENT_SCHEMA, SONGPLAYS_PARTITIONS
 from encore.sources import raw_json
 from encore.streaming import sinks
 
+#: Each micro-batch has room for this many bits of songplay_id: about a million million rows.
 _ID_BITS = 40
 LOG_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -64,76 +65,46 @@ def run(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
 def stream_songplays(events: DataFrame, songs: DataFrame, out_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Append every arriving play, resolved by title against the static songs table, to songplays.
 
-    Ids carry the micro-batch number in their high bits, so they are unique across
-    the table; rows of a batch live in that batch's own partitions, so a replayed
-    batch replaces its earlier attempt. No watermark is used, so late rows are
-    never dropped.
+    Ids carry the micro-batch number in their high bits and count the rows of the batch
+    below it, so they are unique across the table; rows of a batch live in that batch's
+    own partitions, so a replayed batch replaces its earlier attempt. No watermark is
+    used, so late rows are never dropped.
     """
     resolved = resolved_plays(song_plays(events), songs)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with_ids = batch.select(
-            (F.lit(batch_id).cast("long") * F.lit(1 << _ID_BITS) + F.monotonically_increasing_id()).alias("songplay_id"),
-            *FACT_COLUMNS,
-        )
-        sinks.append_batch(with_ids, out_path, batch_id, SONGPLAYS_PARTITIONS)
+        sinks.append_batch(number_rows(batch, "songplay_id", batch_id << _ID_BITS), out_path, batch_id, SONGPLAYS_PARTITIONS)
 
     return run(resolved.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def stream_plays_per_minute(
-    events: DataFrame, out_path: str, checkpoint: str, trigger=None, watermark: str | None = None
-) -> StreamingQuery:
+def stream_plays_per_minute(events: DataFrame, out_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Plays per one-minute window of start_time, kept in checkpointed window state.
 
-    Without a watermark every play counts however late it arrives: each batch
-    emits the updated windows and they are upserted by window_start into the
-    stored table. With a watermark (such as '7 days') windows are emitted once,
-    when they can no longer change, and plays later than the watermark are dropped.
+    Every play counts however late it arrives: each batch emits the windows it changed,
+    and the stored table keeps the latest count of each.
     """
     plays = song_plays(events).where(F.col("ts").isNotNull())
-    if watermark:
-        # Watermarks need an instant: the play's whole second as a TIMESTAMP. Window starts are
-        # turned back into zone-free TIMESTAMP_NTZ values through their epoch seconds.
-        instant = F.timestamp_seconds(whole_seconds("ts"))
-        timed = plays.withColumn("_event_time", instant).withWatermark("_event_time", watermark)
-        counts = timed.groupBy(F.window("_event_time", "1 minute")).agg(F.count(F.lit(1)).alias("plays"))
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        shaped = counts.select(
-            F.timestamp_add("SECOND", F.unix_seconds(F.col("window.start")), epoch).alias("window_start"), "plays"
-        )
-    else:
-        counts = plays.groupBy(F.window("start_time", "1 minute")).agg(F.count(F.lit(1)).alias("plays"))
-        shaped = counts.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "plays")
-    if watermark:
-        return run(shaped.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint, trigger)
+    counts = plays.groupBy(F.window("start_time", "1 minute")).agg(F.count(F.lit(1)).alias("plays"))
+    shaped = counts.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "plays")
+    table = sinks.KeyedTable(out_path, latest_minutes)
+    return run(shaped.writeStream.outputMode("update").foreachBatch(table.merge), checkpoint, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(batch, out_path, ["window_start"], sinks.replace_by_key(["window_start"], "plays"))
 
-    return run(shaped.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+latest_minutes = sinks.replace_by_key(["window_start"], "plays")
 
 
-def stream_dedup_events(
-    events: DataFrame, out_path: str, checkpoint: str, trigger=None, retention: str | None = None
-) -> StreamingQuery:
+def stream_dedup_events(events: DataFrame, out_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Pass each distinct event (all columns but log_date) on once, at its first arrival.
 
-    The seen events are the deduplication state in the checkpoint; the Parquet file
-    sink commits each batch exactly once through its own log. By default every
-    event ever seen is remembered, which is exact for copies arriving any time
-    later. With ``retention`` (such as '14 days') state is bounded: copies are
-    dropped while within that span of event time (the event's second, or its
-    arrival day when ts is missing), and events arriving later than the span
-    behind the newest event time are dropped as late.
+    The deduplication state in the checkpoint holds a 256-bit digest of every event ever
+    seen, so copies are found however late they arrive; the Parquet file sink commits each
+    batch exactly once through its own log.
     """
-    keys = [f.name for f in EVENT_SCHEMA.fields]
-    if retention:
-        event_time = F.coalesce(epoch_ms_to_timestamp("ts"), F.col("log_date").cast("timestamp_ntz")).cast("timestamp")
-        timed = events.withColumn("_event_time", event_time).withWatermark("_event_time", retention)
-        first = timed.dropDuplicatesWithinWatermark(keys).select(*keys)
-    else:
-        first = events.dropDuplicates(keys).select(*keys)
+    # Adding 0.0 turns -0.0 into 0.0, which is the same number in another spelling.
+    fields = [(F.col(f.name) + 0.0).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name) for f in EVENT_SCHEMA.fields]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+    first = events.withColumn("_digest", digest).dropDuplicates(["_digest"]).select(*EVENT_SCHEMA.fieldNames())
     return run(first.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint, trigger)
 
 
@@ -154,19 +125,14 @@ def stream_user_level_upsert(events: DataFrame, out_path: str, checkpoint: str,
     replayed batches leave the same table.
     """
     valid = events.where(known_user("userId") & F.col("ts").isNotNull())
+    event = F.struct("ts", "itemInSession", "level").alias("event")
+    table = sinks.KeyedTable(out_path, latest_event)
+    return run(valid.select(F.col("userId").alias("user_id"), event).writeStream.foreachBatch(table.merge), checkpoint, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.select(
-            F.col("userId").alias("user_id"),
-            F.struct(F.col("ts"), F.col("itemInSession"), F.col("level")).alias("event"),
-        )
-        sinks.upsert(latest, out_path, ["user_id"], _latest_event)
-
-    return run(valid.writeStream.foreachBatch(write), checkpoint, trigger)
 
-
-def _latest_event(df: DataFrame) -> DataFrame:
-    return df.groupBy("user_id", sinks.BUCKET).agg(F.max("event").alias("event"))
+def latest_event(df: DataFrame) -> DataFrame:
+    """The greatest event of every user."""
+    return df.groupBy("user_id").agg(F.max("event").alias("event"))
 
 
 def user_levels(stored: DataFrame) -> DataFrame:
@@ -185,11 +151,11 @@ def stream_session_summary(events: DataFrame, out_path: str, checkpoint: str, tr
         F.max("ts").alias("last_ts"),
         F.coalesce(F.sum(F.when(play, F.col("length"))), F.lit(0.0)).alias("listen_seconds"),
     )
+    table = sinks.KeyedTable(out_path, latest_sessions)
+    return run(summary.writeStream.outputMode("update").foreachBatch(table.merge), checkpoint, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(batch, out_path, ["session_id"], sinks.replace_by_key(["session_id"], "events"))
 
-    return run(summary.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+latest_sessions = sinks.replace_by_key(["session_id"], "events")
 
 
 def session_rows(stored: DataFrame) -> DataFrame:
@@ -227,13 +193,11 @@ def stream_daily_active_users(events: DataFrame, out_path: str, checkpoint: str,
         F.count(F.when(F.col("tag") == "active", F.lit(1))).alias("active_users"),
         F.count(F.when(F.col("tag") == "paid", F.lit(1))).alias("paid_users"),
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(batch, out_path, ["day"], sinks.replace_by_key(["day"], "plays"))
-
-    return run(per_day.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    table = sinks.KeyedTable(out_path, latest_days)
+    return run(per_day.writeStream.outputMode("update").foreachBatch(table.merge), checkpoint, trigger)
 
 
+latest_days = sinks.replace_by_key(["day"], "plays")
 LINE_KEYS = ["file_name", "line_no"]
 
 

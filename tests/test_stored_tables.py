@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import dimensions, facts
-from encore.plans import etl, incremental, jobs, maintenance
-from encore.schemas import SONGPLAYS_SCHEMA, SONGS_SCHEMA, TIME_SCHEMA
-from encore.sources.tables import fresh_location, read_table, table_path
+from encore.plans import etl, incremental, jobs, maintenance, upkeep
+from encore.schemas import SONGPLAYS_SCHEMA, SONGS_SCHEMA
+from encore.sources.tables import fresh_location, read_table, table_path, write_table
+from encore.sources.versions import live_path, read_live, replace_tables
 from tests.compare import assert_same_rows, duckdb_result
 
 
@@ -108,32 +109,41 @@ def test_compaction_one_file_per_directory(spark, folder):
         assert len(data) <= 1, dirpath
 
 
-def test_daily_load_resumes_without_loss_or_repeats(spark, odd_folder):
+def test_daily_load_resumes_without_loss_or_repeats(spark, odd_folder, monkeypatch):
     root = fresh_location(spark, "daily")
     etl.etl_song_data(spark, jobs.song_records_path(odd_folder), root)
     events = jobs.event_log_path(odd_folder)
 
-    class Stop(Exception):
-        pass
+    record, calls = incremental.mark_finished, []
 
-    def stop_once(day):
-        raise Stop(day)
+    def stop(*args):
+        calls.append(args)
+        if len(calls) in (4, 5):  # a day is stored but not recorded, twice
+            raise KeyboardInterrupt
+        return record(*args)
 
-    incremental.load_daily(spark, events, root, max_days=3)
-    with pytest.raises(Stop):
-        incremental.load_daily(spark, events, root, after_day_written=stop_once)
+    monkeypatch.setattr(incremental, "mark_finished", stop)
+    for _ in range(2):
+        with pytest.raises(KeyboardInterrupt):
+            incremental.load_daily(spark, events, root)
+    # In between, tables are rewritten elsewhere: the load must follow them, and keep the days apart.
+    maintenance.compact_songs_table(spark, root)
+    upkeep.erase_users(spark, root, spark.createDataFrame([("no such user",)], "user_id string"))
+    layout = upkeep._songplays_layout(spark, root)
+    plays = read_live(spark, root, "songplays", layout[0])
+    replace_tables(spark, root, {"songplays": lambda path: write_table(plays, path, layout[1])})
     counts = {r.table_name: r.row_count for r in incremental.load_daily(spark, events, root).collect()}
     full_root = fresh_location(spark, "full")
     etl.etl_song_data(spark, jobs.song_records_path(odd_folder), full_root)
     full = {r.table_name: r.row_count for r in etl.etl_log_data(spark, events, full_root).collect()}
     assert counts == full
-    for name, schema in (("users", None), ("time", TIME_SCHEMA)):
-        a = spark.read.parquet(table_path(root, name))
+    for name in ("users", "time"):
+        a = spark.read.parquet(live_path(spark, root, name))
         b = spark.read.parquet(table_path(full_root, name))
         cols = b.columns
         assert a.select(cols).exceptAll(b.select(cols)).count() == 0
         assert b.select(cols).exceptAll(a.select(cols)).count() == 0
-    a = read_table(spark, table_path(root, "songplays"), SONGPLAYS_SCHEMA)
+    a = read_live(spark, root, "songplays", SONGPLAYS_SCHEMA)
     b = read_table(spark, table_path(full_root, "songplays"), SONGPLAYS_SCHEMA)
     assert a.drop("songplay_id").exceptAll(b.drop("songplay_id")).count() == 0
     assert b.drop("songplay_id").exceptAll(a.drop("songplay_id")).count() == 0
@@ -178,9 +188,9 @@ def test_compaction_splits_only_past_the_target_size(spark, folder):
     path = table_path(root, "songs")
     before = read_table(spark, path, SONGS_SCHEMA)
     expected = before.collect()
-    previous = maintenance.compact_table(spark, path, SONGS_SCHEMA, ["year", "artist_id"], target_file_bytes=1)
-    assert previous is not None
-    after = read_table(spark, path, SONGS_SCHEMA)
+    maintenance.compact_table(spark, root, "songs", SONGS_SCHEMA, ["year", "artist_id"], target_file_bytes=1)
+    assert read_table(spark, path, SONGS_SCHEMA).count() == 0
+    after = read_live(spark, root, "songs", SONGS_SCHEMA)
     assert sorted(after.collect(), key=repr) == sorted(expected, key=repr)
     per_dir = {}
     for f in after.inputFiles():

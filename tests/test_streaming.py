@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from encore.operators import reports, sessions
 from encore.operators.dimensions import song_plays, songs_dimension
 from encore.operators.facts import RESOLVED_PLAYS_DUCKDB_SQL
+from encore.operators.sequences import number_rows
 from encore.plans import history, jobs
 from encore.schemas import EVENT_SCHEMA, SONGPLAYS_SCHEMA
 from encore.sources import raw_json
 from encore.sources.tables import fresh_location, read_table
 from encore.streaming import jobs as streams
+from encore.streaming import sinks
 from tests.compare import assert_same_rows
 
 
@@ -60,7 +62,7 @@ def test_level_history_stream_equals_batch(spark, landing):
 
 def test_plays_per_minute_equals_batch(spark, landing):
     out = _run_in_two_parts(spark, landing, streams.stream_plays_per_minute)
-    got = spark.read.parquet(out).select("window_start", "plays")
+    got = sinks.read_keyed(spark, out, streams.latest_minutes)
     plays = song_plays(jobs._events(spark, landing["folder"])).where("ts IS NOT NULL")
     expected = plays.groupBy(F.date_trunc("minute", "start_time").cast("timestamp_ntz").alias("window_start")).agg(
         F.count("*").alias("plays")
@@ -76,19 +78,19 @@ def test_dedup_stream_equals_batch(spark, landing):
 
 def test_user_level_upsert_equals_latest_level(spark, landing):
     out = _run_in_two_parts(spark, landing, streams.stream_user_level_upsert)
-    got = streams.user_levels(spark.read.parquet(out))
+    got = streams.user_levels(sinks.read_keyed(spark, out, streams.latest_event))
     sql = f"SELECT user_id, level, last_seen_ts FROM ({reports.USER_LATEST_LEVEL_DUCKDB_SQL})"
     assert_same_rows(got, landing["folder"], sql)
 
 
 def test_session_summary_equals_batch(spark, landing):
     out = _run_in_two_parts(spark, landing, streams.stream_session_summary)
-    assert_same_rows(streams.session_rows(spark.read.parquet(out)), landing["folder"], reports.USER_SESSIONS_DUCKDB_SQL)
+    assert_same_rows(streams.session_rows(sinks.read_keyed(spark, out, streams.latest_sessions)), landing["folder"], reports.USER_SESSIONS_DUCKDB_SQL)
 
 
 def test_daily_active_users_equals_batch(spark, landing):
     out = _run_in_two_parts(spark, landing, streams.stream_daily_active_users)
-    got = spark.read.parquet(out).select("day", "plays", "active_users", "paid_users")
+    got = sinks.read_keyed(spark, out, streams.latest_days).select("day", "plays", "active_users", "paid_users")
     assert_same_rows(got, landing["folder"], reports.DAILY_ACTIVE_USERS_DUCKDB_SQL)
 
 
@@ -113,30 +115,45 @@ def test_registered_stream_jobs_run_on_a_single_file(spark, folder):
     assert_same_rows(got, folder, reports.USER_SESSIONS_DUCKDB_SQL)
 
 
-def test_dedup_with_bounded_state_equals_batch_when_copies_arrive_in_time(spark, landing):
-    out = _run_in_two_parts(
-        spark, landing, lambda s, o, c: streams.stream_dedup_events(s, o, c, retention="30 days")
-    )
-    got = spark.read.schema(EVENT_SCHEMA).parquet(out)
-    assert_same_rows(got, landing["folder"], f"SELECT * EXCLUDE (log_date, copies) FROM ({reports.EVENT_DEDUP_DUCKDB_SQL})")
-
-
-def test_plays_per_minute_with_a_watermark_emits_final_windows_only(spark, landing):
-    out = _run_in_two_parts(
-        spark, landing, lambda s, o, c: streams.stream_plays_per_minute(s, o, c, watermark="2 days")
-    )
-    got = spark.read.parquet(out).select("window_start", "plays")
-    plays = song_plays(jobs._events(spark, landing["folder"])).where("ts IS NOT NULL")
-    expected = plays.groupBy(F.date_trunc("minute", "start_time").cast("timestamp_ntz").alias("window_start")).agg(
-        F.count("*").alias("plays")
-    )
-    assert got.count() > 0
-    assert got.select("window_start").distinct().count() == got.count()
-    # Windows more than two days behind the newest play may still have lost late plays;
-    # every window emitted after its watermark passed holds each play that arrived in time.
-    joined = got.join(expected.withColumnRenamed("plays", "batch_plays"), "window_start")
-    assert joined.count() == got.count()
-    assert joined.where("plays > batch_plays").count() == 0
+def test_ids_stay_unique_over_any_number_of_partitions(spark):
+    # Two invented batches in more partitions than a fixed part of the id could tell apart.
+    ids = [number_rows(spark.range(600).repartition(300), "songplay_id", batch << 40) for batch in (0, 1)]
+    assert sorted(r.songplay_id for r in ids[0].unionByName(ids[1]).collect()) == [*range(600), *range(1 << 40, (1 << 40) + 600)]
+    assert number_rows(spark.range(0), "songplay_id").count() == 0
+
+
+def test_keyed_table_survives_stops_and_repeats(spark, monkeypatch):
+    combine = sinks.replace_by_key(["key"], "version")
+    path, expected = fresh_location(spark, "keyed"), {}
+    table = sinks.KeyedTable(path, combine, fold_after=3)
+    stored = lambda: {r.key: r.version for r in sinks.read_keyed(spark, path, combine).collect()}
+    with pytest.raises(FileNotFoundError):
+        stored()
+    for turn in range(11):
+        rows = [(key, (turn * 7 + key * 5) % 13) for key in range(turn, turn + 4)]  # some are older than what is stored
+        updates = spark.createDataFrame(rows, "key int, version int")
+        if turn:
+            with monkeypatch.context() as patch:  # stopped when the rows are written, before they count
+                patch.setattr(sinks, "file_system", stop_at_mark(sinks.file_system))
+                with pytest.raises(KeyboardInterrupt):
+                    table.merge(updates)
+            assert stored() == expected
+        if turn == 6:
+            table = sinks.KeyedTable(path, combine, fold_after=3)  # another run goes on
+        for _ in range(1 + turn % 2):
+            table.merge(updates)
+        expected = {key: max(version, expected.get(key, -1)) for key, version in {**expected, **dict(rows)}.items()}
+        assert stored() == expected
+    assert len(sinks._parts(spark, path)) <= 3
+
+
+def stop_at_mark(file_system):
+    def opened(spark, path):
+        if "/marks/" in path:
+            raise KeyboardInterrupt
+        return file_system(spark, path)
+
+    return opened
 
 
 def test_a_long_running_query_on_a_timer_reaches_the_batch_answer(spark, landing):
@@ -151,7 +168,7 @@ def test_a_long_running_query_on_a_timer_reaches_the_batch_answer(spark, landing
         query.processAllAvailable()
     finally:
         query.stop()
-    got = streams.session_rows(spark.read.parquet(root + "/out"))
+    got = streams.session_rows(sinks.read_keyed(spark, root + "/out", streams.latest_sessions))
     early = spark.read.parquet(landing["early"])
     from encore.operators.reports import user_sessions
 
