@@ -61,8 +61,8 @@ def _items(benchmark: DataFrame, item: str, text: str, passage: int) -> DataFram
 
 
 def text_key(*columns: str | Column) -> Column:
-    """What tells documents apart: a hash of their id and text."""
-    return F.xxhash64(*columns)
+    """What tells documents apart: 96 bits of hashes of their id and text, enough for billions of documents."""
+    return F.struct(F.xxhash64(*columns).alias("high"), F.hash(*columns).alias("low"))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", passage: int = 10) -> DataFrame:

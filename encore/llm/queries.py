@@ -23,10 +23,13 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets found in every document: counts by kind, and their spans with a digest."""
+def secret_spans(spark: SparkSession, folder: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets found in every document: counts by kind, and their spans with a digest.
+
+    With a ``ledger_path`` that earlier runs have used, only new contents are scanned.
+    """
     docs = _table(spark, folder, "documents")
-    ledger = stored(secrets.scan(docs, spark.createDataFrame([], secrets.LEDGER_SCHEMA)), "secrets")
+    ledger = secrets.extend_ledger(docs, ledger_path or fresh_location(spark, "secrets"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
     return secrets.findings(docs, ledger, ["doc_id"]).select(
@@ -119,7 +122,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     root = fresh_location(spark, "warc")
     written = stored(warc.write_pages(pages, root if "://" in root or root.startswith("file:") else os.path.abspath(root)), "warc")
-    records = warc.read_archives(spread(written)).where("type != 'gap'")
+    records = warc.intact(warc.read_archives(spread(written)))
     return records.select(
         F.expr("try_cast(regexp_extract(record_id, '<urn:page:(.*)>', 1) AS BIGINT)").alias("page_id"),
         "payload_bytes", "payload_digest", F.col("type").alias("record_type"),

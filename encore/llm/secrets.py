@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.llm.common import unused_name
+from encore.sources.tables import path_exists
+
 LEDGER_SCHEMA = "blob binary, rules string, spans array<struct<start: bigint, rank: int, kind: string, stop: bigint>>"
 
 
@@ -101,11 +104,29 @@ def scan(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES
     )
 
 
+def extend_ledger(versions: DataFrame, path: str, **options) -> DataFrame:
+    """Scan what the ledger stored at ``path`` lacks, add it there, and return the whole ledger.
+
+    The first scan creates the ledger. One that was stopped half-way is completed by the next,
+    which scans only what has not been stored.
+    """
+    spark = versions.sparkSession
+    ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    if path_exists(spark, path):
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    scan(versions, ledger, **options).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
 def findings(versions: DataFrame, ledger: DataFrame, keep: list[str], rules_version: str = "1", text: str = "text") -> DataFrame:
-    """The columns ``keep`` of every version and the ``spans`` that the ledger has for its content."""
+    """The columns ``keep`` of every version and the ``spans`` that the ledger has for its content.
+
+    If a column in ``keep`` is named ``spans`` already, the result's name gets underscores.
+    """
     found = ledger.where((F.col("rules") == rules_version) & (F.size("spans") > 0)).select("blob", "spans")
-    joined = versions.select(*keep, blob_id(F.col(text)).alias("blob")).join(found, "blob", "left")
-    return joined.select(*keep, F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)).alias("spans"))
+    joined = versions.select(F.struct(*keep).alias("row"), blob_id(F.col(text)).alias("blob")).join(found, "blob", "left")
+    spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
+    return joined.select("row.*", spans.alias(unused_name(versions.select(*keep), "spans")))
 
 
 def redact(versions: DataFrame, ledger: DataFrame, rules_version: str = "1", text: str = "text", mark: str = "[removed]") -> DataFrame:

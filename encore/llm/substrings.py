@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.common import stored
+from encore.llm.common import stored, unused_name
 
 ROWS = 2  # of the sketch
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -85,7 +85,7 @@ def _cells(hashes: np.ndarray, cells: int) -> np.ndarray:
 def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50, cells: int = 1 << 26) -> DataFrame:
     """Runs of ``length`` words that also start in a document with a smaller key.
 
-    One row per document that has any: (document, starts), where ``document`` is a hash of
+    One row per document that has any: (document, key, starts), where ``document`` is a hash of
     key and text and ``starts`` the word positions from 0. Rows with a NULL key take no
     part. The sketch has ``cells`` cells in each of its rows, one bit of each is sent to
     all tasks.
@@ -124,18 +124,19 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", leng
     runs = stored(slim.mapInArrow(emit, schema), "runs")
     first = runs.groupBy("h1", "h2").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
     later = runs.join(first.hint("merge"), ["h1", "h2"]).where("key > first")
-    return later.groupBy("document").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    return later.groupBy("document", "key").agg(F.sort_array(F.collect_set("start")).alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text", length: int = 50, **sketch) -> DataFrame:
     """The columns ``keep`` of every row, its ``n_words``, ``n_removed`` and the ``kept`` text.
 
     Every word inside a repeated run is removed, judged on the documents as they came; the
-    words kept are joined by single spaces. A NULL text has no words.
+    words kept are joined by single spaces. A NULL text has no words. A result whose name a
+    column in ``keep`` has already gets underscores.
     """
     found = stored(repeated_runs(docs, key, text, length, **sketch), "repeats")
-    slim = docs.select(*keep, F.xxhash64(key, text).alias("document"), F.col(text).alias("text"))
-    joined = slim.join(found, "document", "left").select(*keep, "text", "starts")
+    slim = docs.select(F.struct(*keep).alias("row"), F.xxhash64(key, text).alias("document"), F.col(key).alias("key"), F.col(text).alias("text"))
+    joined = slim.join(found, ["document", "key"], "left").select("row", "text", "starts")
     schema = T.StructType([*joined.schema.fields[:-2], *(T.StructField(n, t) for n, t in (("n_words", T.LongType()), ("n_removed", T.LongType()), ("kept", T.StringType())))])
 
     def cut(batches: Iterator[pa.RecordBatch]):
@@ -155,4 +156,5 @@ def remove_repeats(docs: DataFrame, keep: list[str], key: str = "doc_id", text:
             if rows:
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], schema.names)
 
-    return joined.mapInArrow(cut, schema)
+    results = [F.col(name).alias(unused_name(docs.select(*keep), name)) for name in schema.names[1:]]
+    return joined.mapInArrow(cut, schema).select("row.*", *results)

@@ -229,6 +229,12 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return archives.select("path").mapInArrow(read, RECORD_SCHEMA)
 
 
+def intact(records: DataFrame) -> DataFrame:
+    """The records that were read, for archives that must be whole: a gap in one stops the job."""
+    gap = F.concat_ws(" ", F.lit("damaged archive:"), "path", F.lit("from byte"), "start", F.lit("to"), "stop", "fault")
+    return records.where(F.when(F.col("type") == "gap", F.raise_error(gap).cast("boolean")).otherwise(True))
+
+
 def _batch(rows: list[dict]) -> pa.RecordBatch:
     types = dict.fromkeys(("start", "stop", "inner_start", "inner_stop", "payload_bytes"), pa.int64()) | {"payload": pa.binary()}
     return pa.RecordBatch.from_arrays([pa.array([row.get(f) for row in rows], types.get(f, pa.string())) for f in _FIELDS], _FIELDS)

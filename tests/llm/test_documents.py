@@ -63,6 +63,26 @@ def test_secrets_are_found_scanned_once_and_masked(spark, odd_docs, no_docs):
     assert masked.where("doc_id = 7").first().text == "[removed]' end"
 
 
+def test_a_stored_ledger_grows_by_new_contents_alone(spark, odd_docs, tmp_path):
+    path, old = str(tmp_path / "ledger"), odd_docs.where("doc_id < 8")
+    first = secrets.extend_ledger(old, path).collect()
+    whole = secrets.extend_ledger(odd_docs, path).collect()
+    assert len(whole) == len({r.blob for r in whole}) == odd_docs.select(F.coalesce("text", F.lit(""))).distinct().count() > len(first)
+    new = secrets.scan(odd_docs, spark.createDataFrame(first, secrets.LEDGER_SCHEMA)).collect()
+    assert {r.blob for r in new}.isdisjoint(r.blob for r in first) and len(new) == len(whole) - len(first)
+    assert secrets.extend_ledger(old, path).count() == len(whole)
+
+
+def test_names_of_results_make_way_for_kept_columns(spark, odd_docs):
+    docs = odd_docs.withColumns({"spans": F.lit(1), "blob": F.lit(2), "kept": F.lit(3), "document": F.lit(4), "row": F.lit(5)})
+    ledger = secrets.scan(docs, spark.createDataFrame([], secrets.LEDGER_SCHEMA))
+    found = secrets.findings(docs, ledger, docs.columns)
+    assert found.columns == [*docs.columns, "spans_"] and found.where("spans = 1 and blob = 2").count() == docs.count()
+    left = substrings.remove_repeats(docs, docs.columns)
+    assert left.columns == [*docs.columns, "n_words", "n_removed", "kept_"]
+    assert left.where("kept = 3 and document = 4 and row = 5").count() == docs.count()
+
+
 def test_repeated_runs_equal_plain_search(odd_docs, no_docs):
     docs = [(r.doc_id, WORD.findall(r.text or "")) for r in odd_docs.collect()]
     first = {}

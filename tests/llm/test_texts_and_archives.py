@@ -89,6 +89,18 @@ def test_archives_come_back_whole_and_damage_costs_only_the_damaged_record(spark
     assert [r["type"] for r in warc.salvage(data[:-5])][-1] == "gap" and list(warc.salvage(b"")) == []
 
 
+def test_a_lost_page_stops_the_job(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "a", "text" * i) for i in range(5)], "page_id long, url string, html string").coalesce(1)
+    written = warc.write_pages(pages, str(tmp_path)).cache()
+    assert warc.intact(warc.read_archives(written)).count() == 5
+    path = written.first().path.removeprefix("file:")
+    with open(path, "r+b") as file:  # made-up damage
+        file.truncate(os.path.getsize(path) - 5)
+    assert warc.read_archives(written).where("type = 'gap'").count() == 1
+    with pytest.raises(Exception, match="damaged archive"):
+        warc.intact(warc.read_archives(written)).collect()
+
+
 def test_pages_with_very_long_urls_come_back(spark, tmp_path):
     url = "data:," + "x" * 100_000
     pages = spark.createDataFrame([(1, url, "<p>one</p>"), (2, "http://b", "<p>one</p>")], "page_id long, url string, html string")
