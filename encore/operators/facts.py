@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import normalize_title
-from encore.operators.dimensions import PLAYS_DUCKDB_CTE
+from encore.operators.dimensions import PLAYS_DUCKDB_CTE, artists_dimension, songs_dimension
 
 FACT_COLUMNS = [
     "start_time",
@@ -105,6 +105,31 @@ def strict_songplays(plays: DataFrame, song_records: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def likeliest_songs(plays: DataFrame, song_records: DataFrame) -> DataFrame:
+    """The most likely song of every title, artist and length played: (song, artist, length, song_id, artist_id).
+
+    It has the play's title, and best also an artist of the play's artist name; then the length
+    closest to the play's decides. Each combination is looked up once, however often it was played.
+    """
+    asked = plays.where(F.col("song").isNotNull()).select("song", "artist", "length").distinct()
+    asked = asked.withColumns({"title": normalize_title("song"), "name": normalize_title("artist")})
+    songs = songs_dimension(song_records).select(normalize_title("title").alias("title"), "song_id", "artist_id", "duration")
+    names = artists_dimension(song_records).select("artist_id", normalize_title("name").alias("name"), F.lit(0).alias("other_artist")).distinct()
+    apart = F.nanvl(F.abs(F.col("length") - F.col("duration")), F.lit(None).cast("double"))
+    choice = F.struct(F.coalesce("other_artist", F.lit(1)), apart.isNull(), apart, "song_id", "artist_id")
+    found = asked.join(songs, "title").join(names, ["artist_id", "name"], "left")
+    best = found.groupBy("song", "artist", "length").agg(F.min(choice).alias("best"))
+    return best.select("song", "artist", "length", "best.song_id", "best.artist_id")
+
+
+def single_song_plays(plays: DataFrame, song_records: DataFrame) -> DataFrame:
+    """Every play as one fact row, with its most likely song or none."""
+    best = likeliest_songs(plays, song_records).withColumnsRenamed({"song": "_song", "artist": "_artist", "length": "_length"})
+    same = (F.col("song") == F.col("_song")) & F.col("artist").eqNullSafe(F.col("_artist")) & F.col("length").eqNullSafe(F.col("_length"))
+    joined = plays.join(best, same, "left")
+    return joined.select(*_fact_projection(joined))
+
+
 # --- DuckDB statements of the same results ---------------------------------------
 
 _SONGS_CTE = """
@@ -133,3 +158,24 @@ SELECT DISTINCT p.start_time, p.userId AS user_id, p.level, s.song_id, s.artist_
   p.sessionId AS session_id, p.location, p.userAgent AS user_agent
 FROM plays p JOIN song_records s ON p.song = s.title AND p.artist = s.artist_name
 """
+
+SINGLE_SONG_PLAYS_DUCKDB_SQL = """
+WITH p AS (
+  SELECT *, row_number() OVER () AS play, make_timestamp((ts // 1000) * 1000000) AS start_time,
+    lower(trim(regexp_replace(song, '\\s+', ' ', 'g'))) AS title, lower(trim(regexp_replace(artist, '\\s+', ' ', 'g'))) AS name
+  FROM (SELECT DISTINCT * EXCLUDE (log_date) FROM event_log WHERE page = 'NextSong')
+),
+s AS (
+  SELECT DISTINCT song_id, artist_id, duration, lower(trim(regexp_replace(title, '\\s+', ' ', 'g'))) AS title
+  FROM song_records WHERE song_id IS NOT NULL AND artist_id IS NOT NULL
+),
+a AS (SELECT DISTINCT artist_id, lower(trim(regexp_replace(artist_name, '\\s+', ' ', 'g'))) AS name FROM song_records WHERE artist_id IS NOT NULL),
+m AS (
+  SELECT p.*, s.song_id, s.artist_id, a.name IS NULL AS other_artist,
+    CASE WHEN NOT isnan(length - duration) THEN abs(length - duration) END AS apart
+  FROM p LEFT JOIN s ON p.title = s.title LEFT JOIN a ON a.artist_id = s.artist_id AND a.name = p.name
+)
+SELECT start_time, year(start_time)::INTEGER AS year, month(start_time)::INTEGER AS month, userId AS user_id, level,
+  song_id, artist_id, sessionId AS session_id, location, userAgent AS user_agent
+FROM m QUALIFY row_number() OVER (PARTITION BY play ORDER BY other_artist, apart NULLS LAST, song_id, artist_id) = 1
+"""

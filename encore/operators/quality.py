@@ -147,6 +147,17 @@ SONG_RECORD_NUMERIC_COLUMNS = ["num_songs", "artist_latitude", "artist_longitude
 EVENT_LOG_NUMERIC_COLUMNS = ["itemInSession", "length", "registration", "sessionId", "status", "ts"]
 
 
+def record_differences(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct records that two tables of the same columns hold differently often, with ``in_files`` and ``in_table``.
+
+    A record that changed on its way gives two rows, one for each version. NULLs are equal, and so are NaNs.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    both = delivered.select("*", one.alias("in_files"), none.alias("in_table")).unionByName(stored.select("*", none.alias("in_files"), one.alias("in_table")))
+    counted = both.groupBy(*delivered.columns).agg(F.sum("in_files").alias("in_files"), F.sum("in_table").alias("in_table"))
+    return counted.where("in_files <> in_table")
+
+
 # --- DuckDB statements of the same results ---------------------------------------
 
 CATALOGUE_QUALITY_REPORT_DUCKDB_SQL = """

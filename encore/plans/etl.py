@@ -24,6 +24,7 @@ from encore.operators.dimensions import (
     users_dimension,
 )
 from encore.operators.facts import FACT_COLUMNS, resolved_plays
+from encore.operators.play_reports import reported_plays_fact
 from encore.schemas import (
     ARTISTS_SCHEMA,
     EVENT_LOG_SCHEMA,
@@ -44,6 +45,7 @@ ARTISTS = "artists"
 USERS = "users"
 TIME = "time"
 SONGPLAYS = "songplays"
+PLAY_REPORTS = "play_reports"
 
 
 def read_input(spark: SparkSession, path: str, schema, input_format: str = "parquet") -> DataFrame:
@@ -142,3 +144,13 @@ def etl_star_schema(
     song_counts = etl_song_data(spark, song_input, output_root, input_format)
     log_counts = etl_log_data(spark, event_input, output_root, input_format)
     return song_counts.unionByName(log_counts)
+
+
+def etl_play_reports(
+    spark: SparkSession, listens: DataFrame, events: DataFrame, song_records: DataFrame, output_root: str, partitions: int | None = None
+) -> DataFrame:
+    """Load the plays that players reported as a second fact table, partitioned by year and month, and read it back."""
+    fact = reported_plays_fact(listens, events, song_records, partitions)
+    path = live_path(spark, output_root, PLAY_REPORTS)
+    write_table(fact, path, SONGPLAYS_PARTITIONS)
+    return read_table(spark, path, fact.schema)

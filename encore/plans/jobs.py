@@ -9,6 +9,7 @@ they read back from storage.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions import calendar
-from encore.operators import basics, concurrency, facts, graph, journeys, models, quality, reports, sessions, sketches, stored_schema
+from encore.operators import basics, concurrency, facts, graph, journeys, models, privacy, quality, reports, sessions, sketches, stored_schema
 from encore.operators import dimensions as dims
 from encore.plans import etl
 from encore.schemas import (
@@ -396,9 +397,9 @@ def _stored_log_lines(spark, folder):
     return path
 
 
-def _stored_song_files(spark, folder):
+def _stored_song_files(spark, files_path):
     path = table_path(fresh_location(spark, "song-files"), "parsed_files")
-    files = spark.read.parquet(song_files_path(folder))
+    files = spark.read.parquet(files_path)
     raw_json.store_parsed(raw_json.parse_strict(files, "body", SONG_RECORD_SCHEMA, ["path"]), path)
     return path
 
@@ -415,7 +416,7 @@ def malformed_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_json_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Parse raw catalogue files strictly into a stored songs table and quarantine; return the songs."""
-    return raw_json.read_parsed(spark, _stored_song_files(spark, folder), PATH_KEY_SCHEMA, SONG_RECORD_SCHEMA)
+    return raw_json.read_parsed(spark, _stored_song_files(spark, song_files_path(folder)), PATH_KEY_SCHEMA, SONG_RECORD_SCHEMA)
 
 
 def infer_json_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -508,6 +509,37 @@ def etl_catalogue_update(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.update_catalogue(spark, root, records.where(new), _events(spark, folder))
 
 
+def etl_keyed_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a star schema with unique keys and return its songplays: each play once, with its most likely song."""
+    from encore.plans import keyed
+
+    root = fresh_location(spark, "keyed")
+    keyed.load_keyed_star_schema(spark, _records(spark, folder), _events(spark, folder), root)
+    return _stored_tables(spark, root)[etl.SONGPLAYS].drop("songplay_id")
+
+
+def _listens(spark, folder):
+    return spark.read.parquet(table_path(folder, "listens.parquet"))
+
+
+def etl_play_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the plays that players reported, with their artists and the levels of their users at the time."""
+    inputs = _listens(spark, folder), _events(spark, folder), _records(spark, folder)
+    return etl.etl_play_reports(spark, *inputs, fresh_location(spark, "reports"), _log_partitions(spark, folder))
+
+
+def publish_anonymous_plays(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """Song plays under pseudonyms. Without a ``secret`` to keep them alike between runs, each run has new ones."""
+    return privacy.anonymous_plays(_events(spark, folder), secret or secrets.token_bytes(32))
+
+
+def catalogue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Song records lost, added or changed between the raw catalogue files and the parsed catalogue."""
+    parsed = _stored_song_files(spark, catalogue_files_path(folder))
+    delivered = raw_json.read_parsed(spark, parsed, PATH_KEY_SCHEMA, SONG_RECORD_SCHEMA).drop("path")
+    return quality.record_differences(delivered, _records(spark, folder))
+
+
 # --- reports over stored tables --------------------------------------------------------
 
 
@@ -552,6 +584,11 @@ def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
     return concurrency.peak_concurrent_plays(_events(spark, folder), _log_partitions(spark, folder))
 
 
+def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who play songs in several sessions at the same moment, and for how long."""
+    return concurrency.shared_accounts(_events(spark, folder), _log_partitions(spark, folder))
+
+
 # --- streaming ----------------------------------------------------------------------
 
 

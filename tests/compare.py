@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["song_records", "event_log", "log_lines", "song_files"]
+TABLES = ["song_records", "event_log", "log_lines", "song_files", "listens"]
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
