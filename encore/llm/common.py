@@ -21,6 +21,12 @@ def unused_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def result_names(docs: DataFrame, keep: list[str], *names: str) -> list[str]:
+    """Names for results beside the columns ``keep``: as given, with underscores added where a kept column has that name."""
+    kept = docs.select(*keep)
+    return [unused_name(kept, name) for name in names]
+
+
 def hashable(df: DataFrame) -> list[str]:
     """The columns that Spark can hash: all but maps."""
     return [name for name, kind in df.dtypes if "map<" not in kind]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.common import stored
+from encore.llm.common import result_names, stored
 
 #: Families of languages by ISO 639-1 code. A language that is not listed is a family of its own.
 FAMILIES = {
@@ -114,11 +114,13 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_each
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row, with ``lang_pred`` and ``score`` of its whole text.
 
-    Texts that are NULL or hold no letter are ``und`` with score 0.
+    Texts that are NULL or hold no letter are ``und`` with score 0. A result whose name a
+    column in ``keep`` has already gets underscores.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    slim = docs.select(*keep, F.col(text).alias("text"))
-    schema = T.StructType([*slim.schema.fields[:-1], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    lang_pred, score = result_names(docs, keep, "lang_pred", "score")
+    slim = docs.select(*keep, F.col(text).alias(score))
+    schema = T.StructType([*slim.schema.fields[:-1], T.StructField(lang_pred, T.StringType()), T.StructField(score, T.DoubleType())])
 
     def compute(batches):
         for batch in batches:

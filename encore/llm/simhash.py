@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.common import hashable, spread, stored, unused_name
+from encore.llm.common import hashable, result_names, spread, stored, unused_name
 from encore.llm.components import smallest_reachable
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -53,15 +53,19 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, keep: list[str], text: str = "text", shingle_words: int = 4) -> DataFrame:
-    """The columns ``keep`` of every row, and the ``fingerprint`` (long) of its text."""
-    slim = docs.select(*keep, F.col(text).alias("fingerprint"))
+    """The columns ``keep`` of every row, and the ``fingerprint`` (long) of its text.
+
+    Where ``keep`` has a column of that name, the result's gets underscores.
+    """
+    [result] = result_names(docs, keep, "fingerprint")
+    slim = docs.select(*keep, F.col(text).alias(result))
 
     def compute(batches):
         for batch in batches:
             values = [fingerprint(t.as_py(), shingle_words) for t in batch.column(len(keep))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values, pa.int64())], batch.schema.names)
 
-    return slim.mapInArrow(compute, T.StructType([*slim.schema.fields[:-1], T.StructField("fingerprint", T.LongType())]))
+    return slim.mapInArrow(compute, T.StructType([*slim.schema.fields[:-1], T.StructField(result, T.LongType())]))
 
 
 def _masks(bits: list[int], flips: int) -> Column:

@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from encore.llm.common import stored, unused_name
 
 ROWS = 2  # of the sketch
+#: Fewest and most cells in a row of the sketch. One bit of each cell goes to every task, at most 128 MB in all.
+CELLS = 1 << 26, 1 << 29
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _U = np.uint64
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), dtype=_U)
@@ -82,15 +84,22 @@ def _cells(hashes: np.ndarray, cells: int) -> np.ndarray:
     return np.stack([(_mix(hashes + _U(row + 1)) % _U(cells)).astype(np.int64) + row * cells for row in range(ROWS)])
 
 
-def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50, cells: int = 1 << 26) -> DataFrame:
+def sketch_cells(n_bytes: int) -> int:
+    """Cells in a row of the sketch for so many bytes of text: eight for each hash to expect, as far as ``CELLS`` allows."""
+    hashes = n_bytes // 80  # one for every 13 words or so
+    return min(max(CELLS[0], 1 << (8 * hashes).bit_length()), CELLS[1])
+
+
+def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50, cells: int | None = None) -> DataFrame:
     """Runs of ``length`` words that also start in a document with a smaller key.
 
     One row per document that has any: (document, key, starts), where ``document`` is a hash of
     key and text and ``starts`` the word positions from 0. Rows with a NULL key take no
-    part. The sketch has ``cells`` cells in each of its rows, one bit of each is sent to
-    all tasks.
+    part. The sketch has ``cells`` cells in each of its rows, by default as many as the
+    texts need; one bit of each is sent to all tasks.
     """
     slim = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.xxhash64(key, text).alias("document"), F.col(key).alias("key"), F.col(text).alias("text"))
+    cells = cells or sketch_cells(slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def occupy(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
@@ -123,6 +132,7 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", leng
     schema = T.StructType([*slim.schema.fields[:2], *(T.StructField(n, t) for n, t in (("start", T.IntegerType()), ("h1", T.LongType()), ("h2", T.IntegerType())))])
     runs = stored(slim.mapInArrow(emit, schema), "runs")
     first = runs.groupBy("h1", "h2").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
+    first = stored(first, "first")  # as a table of its own, Spark can split the join of a run that very many documents share
     later = runs.join(first.hint("merge"), ["h1", "h2"]).where("key > first")
     return later.groupBy("document", "key").agg(F.sort_array(F.collect_set("start")).alias("starts"))
 

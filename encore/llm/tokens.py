@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.llm.common import result_names
+
 SPACE = "▁"  # what the tokenizer writes for a space
 
 
@@ -220,11 +222,13 @@ def count_tokens(docs: DataFrame, model_file: str, keep: list[str], text: str =
 
     ``model_file`` is a sentencepiece byte-pair model that the driver can read; its tokens
     are counted without begin or end marks, and strings that look like special tokens are
-    ordinary text. NULL and empty texts have no bytes and no tokens.
+    ordinary text. NULL and empty texts have no bytes and no tokens. A result whose name a
+    column in ``keep`` has already gets underscores.
     """
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    slim = docs.select(*keep, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), F.col(text).alias("n_tokens"))
+    n_bytes, n_tokens = result_names(docs, keep, "n_bytes", "n_tokens")
+    slim = docs.select(*keep, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias(n_bytes), F.col(text).alias(n_tokens))
 
     def compute(batches):
         transducer = _transducer(model.value)
@@ -232,4 +236,4 @@ def count_tokens(docs: DataFrame, model_file: str, keep: list[str], text: str =
             counts = [transducer.count(t.as_py() or "") for t in batch.columns[-1]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(counts, pa.int64())], batch.schema.names)
 
-    return slim.mapInArrow(compute, T.StructType([*slim.schema.fields[:-1], T.StructField("n_tokens", T.LongType())]))
+    return slim.mapInArrow(compute, T.StructType([*slim.schema.fields[:-1], T.StructField(n_tokens, T.LongType())]))

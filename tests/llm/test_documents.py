@@ -1,13 +1,15 @@
 """The corpus operations against plain Python on small and odd tables."""
 
+import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, mixing, quality, secrets, simhash, substrings
+from encore.llm import decontamination, language, mixing, quality, secrets, simhash, substrings, tokens
 from encore.llm.common import word_count
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -81,6 +83,22 @@ def test_names_of_results_make_way_for_kept_columns(spark, odd_docs):
     left = substrings.remove_repeats(docs, docs.columns)
     assert left.columns == [*docs.columns, "n_words", "n_removed", "kept_"]
     assert left.where("kept = 3 and document = 4 and row = 5").count() == docs.count()
+    taken = docs.select("doc_id", "text", *(F.lit(6).alias(n) for n in ("fingerprint", "n_tokens", "score", "lang_pred")))
+    model = language.LanguageModel([], {}, np.zeros((1, 0)), np.zeros(0))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    results = [
+        (simhash.fingerprints(taken, taken.columns), ["fingerprint_"]),
+        (tokens.count_tokens(taken, tokenizer, taken.columns), ["n_bytes", "n_tokens_"]),
+        (language.identify(taken, model, taken.columns), ["lang_pred_", "score_"]),
+    ]
+    for found, names in results:
+        assert found.columns == [*taken.columns, *names]
+        assert found.where("fingerprint = 6 and n_tokens = 6 and score = 6 and lang_pred = 6").count() == docs.count()
+
+
+def test_the_sketch_grows_with_the_texts_up_to_its_bound():
+    assert substrings.sketch_cells(0) == substrings.sketch_cells(500 << 20) == 1 << 26
+    assert substrings.sketch_cells(3 << 30) == 1 << 29 == substrings.sketch_cells(100 << 40)
 
 
 def test_repeated_runs_equal_plain_search(odd_docs, no_docs):
