@@ -132,7 +132,6 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", leng
     schema = T.StructType([*slim.schema.fields[:2], *(T.StructField(n, t) for n, t in (("start", T.IntegerType()), ("h1", T.LongType()), ("h2", T.IntegerType())))])
     runs = stored(slim.mapInArrow(emit, schema), "runs")
     first = runs.groupBy("h1", "h2").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
-    first = stored(first, "first")  # as a table of its own, Spark can split the join of a run that very many documents share
     later = runs.join(first.hint("merge"), ["h1", "h2"]).where("key > first")
     return later.groupBy("document", "key").agg(F.sort_array(F.collect_set("start")).alias("starts"))
 
