@@ -82,8 +82,7 @@ def compact_table(spark: SparkSession, root: str, name: str, schema, partition_b
     table = read_table(spark, path, schema)
     size, rows = _table_size(spark, path), table.count()
     per_file = max(1, int(target_file_bytes / max(1.0, size / max(1, rows))))
-    writer = table.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    replace_tables(spark, root, {name: writer.option("maxRecordsPerFile", per_file).partitionBy(*partition_by).parquet})
+    replace_tables(spark, root, {name: lambda new: write_table(table, new, partition_by, one_task_per_directory=True, rows_per_file=per_file)})
 
 
 def _table_size(spark: SparkSession, path: str) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.schemas import EVENT_LOG_SCHEMA, SONG_RECORD_SCHEMA
+from encore.sources.folders import local_folder, write_folders
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -68,6 +69,7 @@ def write_table(
     sort_within: list[str] | None = None,
     overwrite_partitions: str = "static",
     one_task_per_directory: bool = False,
+    rows_per_file: int | None = None,
 ) -> None:
     """Store a DataFrame as Parquet at ``path``.
 
@@ -84,7 +86,11 @@ def write_table(
     into the session's shuffle-partition count, so each directory gets exactly one
     file and the directories are written in parallel. (The adaptive rebalance would
     merge such a small table into one task that creates every directory in turn.)
+    A directory gets more files only if it holds more than ``rows_per_file`` rows.
     """
+    if partition_by and one_task_per_directory and mode == "overwrite" and overwrite_partitions == "static":
+        if folder := local_folder(df.sparkSession, path):
+            return write_folders(df, path, folder, partition_by, rows_per_file)
     writer_df = df
     if sort_within:
         writer_df = df.sortWithinPartitions(*sort_within)
@@ -96,6 +102,8 @@ def write_table(
     writer = writer_df.write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", overwrite_partitions)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

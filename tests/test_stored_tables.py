@@ -198,3 +198,17 @@ def test_compaction_splits_only_past_the_target_size(spark, folder):
         per_dir[f.rsplit("/", 1)[0]] += 1
     rows_per_dir = after.groupBy("year", "artist_id").count().agg(F.max("count")).first()[0]
     assert max(per_dir.values()) == rows_per_dir
+
+
+def test_a_small_folder_is_a_single_file_with_its_values_restored(spark, tmp_path):
+    # Invented songs, with artist ids that a folder's name cannot hold as they are.
+    ids = ["007", "", "a=b/c%41", "Björk: {x}[y]", "dots..", "plain"]
+    rows = [(f"S{i}", None if i % 5 == 0 else f"title {i}", ids[i % 6], None if i % 7 == 0 else i % 3, None if i % 4 == 0 else i / 4) for i in range(60)]
+    songs = spark.createDataFrame(rows, SONGS_SCHEMA)
+    path = str(tmp_path / "many songs")
+    for _ in range(2):
+        etl.store_songs(songs, path)
+    assert sorted(map(str, etl.read_songs_table(spark, path).collect())) == sorted(map(str, songs.collect()))
+    folders = [files for _, folders, files in os.walk(path) if not folders]
+    assert len(folders) == songs.select("year", "artist_id").distinct().count()
+    assert all(len(files) == 1 for files in folders)
