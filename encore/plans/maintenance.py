@@ -79,7 +79,7 @@ def compact_table(spark: SparkSession, root: str, name: str, schema, partition_b
     table until the new one is complete (see :mod:`encore.sources.versions`).
     """
     path = live_path(spark, root, name)
-    table = read_table(spark, path, schema)
+    table = read_table(spark, path, schema, partition_by)
     size, rows = _table_size(spark, path), table.count()
     per_file = max(1, int(target_file_bytes / max(1.0, size / max(1, rows))))
     replace_tables(spark, root, {name: lambda new: write_table(table, new, partition_by, one_task_per_directory=True, rows_per_file=per_file)})

@@ -212,3 +212,7 @@ def test_a_small_folder_is_a_single_file_with_its_values_restored(spark, tmp_pat
     folders = [files for _, folders, files in os.walk(path) if not folders]
     assert len(folders) == songs.select("year", "artist_id").distinct().count()
     assert all(len(files) == 1 for files in folders)
+
+
+def test_the_driver_holds_no_file_of_the_songs_table(spark, odd_folder):
+    assert jobs.dim_songs(spark, odd_folder).inputFiles() == []
