@@ -58,3 +58,15 @@ def test_history_takes_events_in_any_order(spark):
     assert rows() == sorted(expected, key=repr)
     history.merge_into_history(spark, spark.createDataFrame([("", 1, 1, "free"), (None, 1, 1, "free"), ("u1", None, 1, "free")], schema), root)
     assert rows() == sorted(expected, key=repr)
+
+
+def test_distinct_events_shuffle_the_needed_columns_only(spark):
+    """Invented events that agree in the columns asked for, and differ elsewhere by a NULL's place, a number or only the log_date."""
+    schema = "userId string, ts bigint, first string, last string, length double, log_date string"
+    rows = [("u", 1, None, "a", 0.0, "d1"), ("u", 1, "a", None, 0.0, "d1"), ("u", 1, "a", None, -0.0, "d2"), ("u", 1, "a", "", 0.0, "d1"),
+            ("u", 1, None, "a", None, "d1"), ("u", 1, None, "a", float("nan"), "d1"), ("u", 1, None, "a", float("nan"), "d3")]
+    events = spark.createDataFrame(rows, schema)
+    found = sessions.distinct_events(events, "userId", "ts")
+    assert [tuple(r) for r in found.collect()] == [("u", 1)] * events.drop("log_date").distinct().count() == [("u", 1)] * 5
+    plan = found._jdf.queryExecution().optimizedPlan()
+    assert [c.name() for c in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(plan.children().head().output())] == ["userId", "ts", "_row"]
