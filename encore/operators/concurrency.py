@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from encore.functions.text import known_user
 from encore.operators.dimensions import PLAY_PAGE
 from encore.operators.sequences import PART, POS, arrange
+from encore.operators.sessions import distinct_events
 
 DAY_MS = 86_400_000
 
 
-def timed_plays(events: DataFrame) -> DataFrame:
-    """Distinct plays with the millisecond they begin and the one they have ended by: (ts, stop).
+def timed_plays(events: DataFrame, *keys: str) -> DataFrame:
+    """Distinct plays with the millisecond they begin and the one they have ended by: (keys, ts, stop).
 
     Rows that differ only in the day of their log file are one play. Plays without a time or
     a length from a millisecond to a day are left out.
     """
     plays = events.where((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull() & F.col("length").between(0.001, 86_400))
-    return plays.drop("log_date").distinct().withColumn("stop", F.col("ts") + (F.col("length") * 1000).cast("long"))
+    return distinct_events(plays, *keys, "ts", (F.col("ts") + (F.col("length") * 1000).cast("long")).alias("stop"))
 
 
 def _starts_and_stops(plays: DataFrame, *keys: str) -> DataFrame:
@@ -48,7 +49,7 @@ def peak_concurrent_plays(events: DataFrame, partitions: int | None = None) -> D
     that are alike in size, not days; what plays at the start of a stretch comes from the sums
     of those before it. So neither a busy day nor a play across midnight needs special care.
     """
-    plays = timed_plays(events).select("ts", "stop")
+    plays = timed_plays(events)
     by_day = plays.groupBy(F.floor(F.col("ts") / DAY_MS).alias("day")).agg(F.count("*").alias("plays"))
     midnights = by_day.select((F.col("day") * DAY_MS).alias("ts"), F.lit(0).alias("n"))  # plays may run on into a day
     moments = _starts_and_stops(plays).unionByName(midnights).groupBy("ts").agg(F.sum("n").alias("n"))
@@ -68,7 +69,7 @@ def shared_accounts(events: DataFrame, partitions: int | None = None) -> DataFra
     play that starts also stops, so each session and user adds up to nothing, and one running
     total serves all of them in a row, however many events one user has.
     """
-    plays = timed_plays(events.where(known_user("userId")))
+    plays = timed_plays(events.where(known_user("userId")), "userId", "sessionId")
     moments = _starts_and_stops(plays, "userId", "sessionId").groupBy("userId", "sessionId", "ts").agg(F.sum("n").alias("n"))
     in_session = _running_total(moments, ["userId", "sessionId", "ts"], partitions)
     now, before = F.col("total"), F.col("total") - F.col("n")
