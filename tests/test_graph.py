@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators import graph
 from encore.plans import jobs
@@ -106,3 +107,18 @@ def test_graphs_give_the_same_answer_without_broadcasts(spark, odd_folder):
     b = {tuple(r.node): r.score for r in graph.pagerank(edges, broadcast_nodes=0).collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) <= 1e-9 * a[k] for k in a)
+
+
+def test_pagerank_iterations_do_not_move_the_links(spark, monkeypatch):
+    plans, keep = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    ring = spark.range(30).select(F.struct("id").alias("src"), F.struct(((F.col("id") + 1) % 30).alias("id")).alias("dst"), F.lit(1.0).alias("weight"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scores = [r.score for r in graph.pagerank(ring, broadcast_nodes=0).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert len(scores) == 30 and all(abs(score - 1 / 30) < 1e-9 for score in scores)
+    before_the_links = plans[0].split("InMemoryTableScan")[0].splitlines()[-2]
+    assert "Exchange" not in before_the_links
