@@ -14,7 +14,7 @@ from pyspark.sql import Window
 
 from encore.functions.calendar import calendar_fields, epoch_ms_to_timestamp, epoch_ms_to_utc_date
 from encore.functions.text import known_user, normalize_title, platform_of
-from encore.operators.dimensions import PLAY_PAGE, PLAYS_DUCKDB_CTE
+from encore.operators.dimensions import HOUR, PLAY_PAGE, PLAYS_DUCKDB_CTE, by_session_hour
 
 
 def _is_play() -> F.Column:
@@ -287,7 +287,9 @@ def late_arrivals_report(events: DataFrame) -> DataFrame:
 def event_dedup(events: DataFrame) -> DataFrame:
     """One row per distinct event (all columns but log_date), at its earliest log_date, with its copies."""
     keys = [c for c in events.columns if c != "log_date"]
-    return events.groupBy(*keys).agg(F.min("log_date").alias("log_date"), F.count(F.lit(1)).alias("copies"))
+    dealt = by_session_hour(events, "sessionId", F.floor(F.col("ts") / 3_600_000))
+    copies = dealt.groupBy(*keys, HOUR).agg(F.min("log_date").alias("log_date"), F.count(F.lit(1)).alias("copies"))
+    return copies.drop(HOUR)
 
 
 def title_match_rate(plays: DataFrame, songs: DataFrame) -> DataFrame:
