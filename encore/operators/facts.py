@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import normalize_title
-from encore.operators.dimensions import PLAYS_DUCKDB_CTE, artists_dimension, songs_dimension
+from encore.operators.dimensions import HOUR, PLAYS_DUCKDB_CTE, artists_dimension, by_session_hour, songs_dimension
 
 FACT_COLUMNS = [
     "start_time",
@@ -93,7 +93,7 @@ def strict_songplays(plays: DataFrame, song_records: DataFrame) -> DataFrame:
         (plays["song"] == catalogue["_title"]) & (plays["artist"] == catalogue["_artist_name"]),
         "inner",
     )
-    return joined.select(
+    rows = joined.select(
         "start_time",
         F.col("userId").alias("user_id"),
         "level",
@@ -102,7 +102,8 @@ def strict_songplays(plays: DataFrame, song_records: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
-    ).distinct()
+    )
+    return by_session_hour(rows, "session_id", F.date_trunc("hour", "start_time")).distinct().drop(HOUR)
 
 
 def likeliest_songs(plays: DataFrame, song_records: DataFrame) -> DataFrame:
