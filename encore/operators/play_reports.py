@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.calendar import epoch_ms_to_timestamp
 from encore.functions.text import known_user
-from encore.operators.sequences import PART, POS, arrange
+from encore.operators.sequences import PART, POS, arrange, one_stretch_per_task
 
 #: What tells the events of a user apart, in their order.
 _EVENT_ORDER = ["ts", "itemInSession", "level", "location", "userAgent"]
@@ -25,6 +25,7 @@ def reported_plays_fact(listens: DataFrame, events: DataFrame, song_records: Dat
     known = events.where(known_user("userId") & F.col("ts").isNotNull()).select("userId", *_EVENT_ORDER, F.lit(0).alias("is_play"))
     order = ["ts", "is_play", *_EVENT_ORDER[1:], "event_id"]
     rows = arrange(known.unionByName(plays, allowMissingColumns=True), ["userId"], order, partitions)
+    rows = one_stretch_per_task(rows, partitions)
 
     is_event = F.col("is_play") == 0
     event = F.when(is_event, F.struct("userId", "level", "location", "userAgent"))

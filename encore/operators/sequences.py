@@ -35,13 +35,27 @@ def arrange(df: DataFrame, keys: list[str], order: list[str], partitions: int |
     execution can merge small range partitions but never splits large ones. The
     default is the larger of the shuffle-partition setting and the cluster's cores.
     """
-    spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    n = partitions or _default_partitions(df)
     sorted_rows = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
     numbered = sorted_rows.withColumn(POS, F.monotonically_increasing_id())
     return materialize(numbered.withColumn(PART, F.shiftright(F.col(POS), _ROW_BITS)))
 
 
+def _default_partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def one_stretch_per_task(arranged: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal arranged rows out for windows over their partition index, each former partition to one task.
+
+    Without this, adaptive execution puts as many of them into one task as fit its target size when
+    compressed, and windows hold all rows of a task in memory several times. ``partitions`` is the
+    number given to :func:`arrange`.
+    """
+    return arranged.repartitionByRange(partitions or _default_partitions(arranged), PART)
+
+
 def number_rows(df: DataFrame, column: str, first: int = 0) -> DataFrame:
     """Put ``column`` in front: first, first + 1, ... without gaps, in no particular order.
 
@@ -56,9 +70,11 @@ def number_rows(df: DataFrame, column: str, first: int = 0) -> DataFrame:
     return placed.join(F.broadcast(starts), PART).select(number.alias(column), *df.columns)
 
 
-def partitions_for(spark, paths: list[str], bytes_per_partition: int = 128 << 20) -> int:
+def partitions_for(spark, paths: list[str], bytes_per_partition: int = 16 << 20) -> int:
     """A range-partition count for data read from ``paths``: one per ``bytes_per_partition`` of
-    stored input (one file-system summary call per path), never below the shuffle setting."""
+    stored input (one file-system summary call per path), never below the shuffle setting.
+
+    A log compresses well in Parquet: 16 MB can hold almost a million events."""
     total = 0
     for path in paths:
         hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators import sequences
 
@@ -59,3 +60,9 @@ def test_a_hot_key_is_split_across_partitions(spark):
     assert max(per_part.values()) < n / 3 * 0.6
     counts = sequences.running_count(arranged.withColumn("f", F.lit(True)), ["k"], "f", "n")
     assert counts.where("k = 'hot'").agg(F.max("n")).first()[0] == n // 3
+
+
+def test_each_task_gets_one_stretch(spark):
+    arranged = sequences.arrange(spark.range(2000).selectExpr("id % 7 AS k", "id"), ["k"], ["id"], 12)
+    dealt = sequences.one_stretch_per_task(arranged, 12).groupBy(F.spark_partition_id()).agg(F.count_distinct(sequences.PART).alias("stretches"))
+    assert [r.stretches for r in dealt.collect()] == [1] * 12
