@@ -62,10 +62,11 @@ def artists_dimension(song_records: DataFrame) -> DataFrame:
     )
 
 
-def users_dimension(plays: DataFrame) -> DataFrame:
+def users_dimension(plays: DataFrame, *more: str) -> DataFrame:
     """Distinct user attribute tuples seen on plays with a non-NULL userId ('' included).
 
-    A user seen at two levels has two rows, so user_id is not unique.
+    A user seen at two levels has two rows, so user_id is not unique. Columns named in
+    ``more`` are kept and told apart, too.
     """
     return (
         plays.where(F.col("userId").isNotNull())
@@ -75,20 +76,21 @@ def users_dimension(plays: DataFrame) -> DataFrame:
             F.col("lastName").alias("last_name"),
             "gender",
             "level",
+            *more,
         )
         .distinct()
     )
 
 
-def time_dimension(plays: DataFrame) -> DataFrame:
+def time_dimension(plays: DataFrame, *more: str) -> DataFrame:
     """Each distinct second in which a play began, with its calendar fields.
 
     start_time is deduplicated first, so the calendar fields are computed once per
-    second rather than once per play.
+    second rather than once per play. Columns named in ``more`` are kept and told apart, too.
     """
-    seconds = plays.select("start_time").where(F.col("start_time").isNotNull()).distinct()
+    seconds = plays.select("start_time", *more).where(F.col("start_time").isNotNull()).distinct()
     fields = calendar_fields("start_time")
-    return seconds.select("start_time", *[fields[k].alias(k) for k in ("hour", "day", "week", "month", "year", "weekday")])
+    return seconds.select("start_time", *[fields[k].alias(k) for k in ("hour", "day", "week", "month", "year", "weekday")], *more)
 
 
 # --- SQL forms over named views -------------------------------------------------

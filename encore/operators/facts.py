@@ -50,14 +50,15 @@ def unresolved_plays(plays: DataFrame) -> DataFrame:
     return plays.withColumns({"song_id": nothing, "artist_id": nothing}).select(*_fact_projection(plays))
 
 
-def resolved_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
+def resolved_plays(plays: DataFrame, songs: DataFrame, *more: str) -> DataFrame:
     """Every play joined to each songs row of the same exact title; misses keep NULL ids.
 
-    Rows = sum over plays of max(1, matching titles). No surrogate key is attached.
+    Rows = sum over plays of max(1, matching titles). No surrogate key is attached. Columns of
+    the plays named in ``more`` are kept, too.
     """
     catalogue = songs.select(F.col("title").alias("_title"), "song_id", "artist_id")
     joined = plays.join(catalogue, plays["song"] == catalogue["_title"], "left")
-    return joined.select(*_fact_projection(joined))
+    return joined.select(*_fact_projection(joined), *more)
 
 
 def songplays_fact(plays: DataFrame, songs: DataFrame) -> DataFrame:

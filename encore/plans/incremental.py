@@ -9,28 +9,27 @@ Idempotence per day makes a half-applied day safe to redo:
 * songplays rows of a day live in their own ``log_date=`` sub-partitions under
   ``year=/month=`` and are written with dynamic partition overwrite, so redoing a
   day replaces exactly that day's rows;
-* users and time rows are appended only when not already stored (a null-safe
-  anti-join against the stored table), so they stay distinct across days and
-  across redone days.
+* users and time rows are appended with the first day that brings them, and only when
+  not already stored (a null-safe anti-join against the stored table), so they stay
+  distinct across days and across redone days.
+
+The log is read once for all unfinished days (see :mod:`encore.plans.portions`).
 
 songplay_id is the day number (days since 2000-01-01) in the high bits and counts
-the day's rows in the low 48 bits, so ids stay unique across days.
+the rows of a run in the low 48 bits, so ids stay unique across days.
 """
 
 from __future__ import annotations
 
 import datetime
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.dimensions import song_plays, time_dimension, users_dimension
-from encore.operators.facts import resolved_plays
-from encore.operators.sequences import number_rows
+from encore.operators.dimensions import song_plays
 from encore.plans.etl import SONGPLAYS, SONGS, TIME, USERS, read_songs_table
+from encore.plans.portions import prepare_portions, store_portion
 from encore.schemas import EVENT_LOG_SCHEMA, SONGPLAYS_SCHEMA, TIME_PARTITIONS, TIME_SCHEMA, USERS_SCHEMA
 from encore.sources.tables import count_rows, file_system, path_exists, read_table, table_path, write_table
 from encore.sources.versions import live_path, read_live
@@ -41,11 +40,6 @@ _DAY_ZERO = datetime.date(2000, 1, 1)
 _ID_BITS = 48
 
 
-def _anti_join_null_safe(new: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
-    condition = reduce(lambda a, b: a & b, [new[c].eqNullSafe(stored[c]) for c in columns])
-    return new.join(stored, condition, "left_anti")
-
-
 def _ensure_empty(spark: SparkSession, path: str, schema, partition_by=None) -> None:
     if not path_exists(spark, path):
         write_table(spark.createDataFrame([], schema), path, partition_by)
@@ -65,37 +59,6 @@ def finished_days(spark: SparkSession, output_root: str) -> set:
     return {datetime.date.fromisoformat(name) for name in finished_names(spark, output_root)}
 
 
-def apply_day(spark: SparkSession, events: DataFrame, songs: DataFrame, output_root: str, day: datetime.date) -> None:
-    """Apply one daily file's plays to the stored tables (safe to repeat).
-
-    The three writes depend only on the day's plays and the stored tables, so they
-    are submitted as concurrent Spark jobs; the call returns when all have committed.
-    """
-    plays = song_plays(events.where(F.col("log_date") == F.lit(day)))
-    day_number = (day - _DAY_ZERO).days
-
-    def write_songplays():
-        fact = number_rows(resolved_plays(plays, songs), "songplay_id", day_number << _ID_BITS).withColumn("log_date", F.lit(day))
-        path = live_path(spark, output_root, SONGPLAYS)
-        write_table(fact, path, ["year", "month", "log_date"], overwrite_partitions="dynamic")
-
-    def write_users():
-        users_path = live_path(spark, output_root, USERS)
-        stored = read_table(spark, users_path, USERS_SCHEMA)
-        new_users = _anti_join_null_safe(users_dimension(plays), stored, USERS_SCHEMA.fieldNames())
-        write_table(new_users, users_path, mode="append")
-
-    def write_time():
-        time_path = live_path(spark, output_root, TIME)
-        stored = read_table(spark, time_path, TIME_SCHEMA)
-        new_seconds = _anti_join_null_safe(time_dimension(plays), stored, ["start_time"])
-        write_table(new_seconds, time_path, TIME_PARTITIONS, mode="append")
-
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        for done in [pool.submit(write_songplays), pool.submit(write_users), pool.submit(write_time)]:
-            done.result()
-
-
 def mark_finished(spark: SparkSession, output_root: str, name: str) -> None:
     """Durably record a finished day or file: an empty marker file of its name.
 
@@ -118,16 +81,16 @@ def load_daily(spark: SparkSession, event_input: str, output_root: str) -> DataF
     load). A run that stops at any point is continued by the next one.
     """
     events = spark.read.schema(EVENT_LOG_SCHEMA).parquet(event_input)
-    # The stored songs table has a directory per (year, artist); reading it once into the
-    # checkpoint folder keeps every day's join from listing and opening those files again.
-    songs = read_songs_table(spark, live_path(spark, output_root, SONGS)).checkpoint()
     _ensure_empty(spark, live_path(spark, output_root, USERS), USERS_SCHEMA)
     _ensure_empty(spark, live_path(spark, output_root, TIME), TIME_SCHEMA, TIME_PARTITIONS)
     done = finished_days(spark, output_root)
     days = sorted(r.log_date for r in events.select("log_date").distinct().collect() if r.log_date is not None)
-    for day in days:
-        if day not in done:
-            apply_day(spark, events, songs, output_root, day)
+    if waiting := [day for day in days if day not in done]:
+        songs = read_songs_table(spark, live_path(spark, output_root, SONGS))
+        plays = song_plays(events.where(F.col("log_date").isin(waiting)))
+        arrived = prepare_portions(spark, plays, songs, output_root, "log_date")
+        for day in waiting:
+            store_portion(spark, arrived, output_root, "log_date", day, (day - _DAY_ZERO).days << _ID_BITS)
             mark_finished(spark, output_root, day.isoformat())
     return stored_counts(spark, output_root)
 

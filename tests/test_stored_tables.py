@@ -1,5 +1,6 @@
 """Stored-table jobs: pipelines, read-back, appends, month rebuilds, compaction and daily loads."""
 
+import datetime
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import dimensions, facts
 from encore.plans import etl, incremental, jobs, maintenance, upkeep
-from encore.schemas import SONGPLAYS_SCHEMA, SONGS_SCHEMA
+from encore.schemas import SONG_RECORD_SCHEMA, SONGPLAYS_SCHEMA, SONGS_SCHEMA
 from encore.sources.tables import fresh_location, read_table, table_path, write_table
 from encore.sources.versions import live_path, read_live, replace_tables
 from tests.compare import assert_same_rows, duckdb_result
@@ -216,3 +217,19 @@ def test_a_small_folder_is_a_single_file_with_its_values_restored(spark, tmp_pat
 
 def test_the_driver_holds_no_file_of_the_songs_table(spark, odd_folder):
     assert jobs.dim_songs(spark, odd_folder).inputFiles() == []
+
+
+def test_daily_load_needs_few_jobs_for_each_day(spark):
+    root, jobs_run = fresh_location(spark, "days"), []
+    songs = spark.createDataFrame([("A song", "s", "a")], "title string, song_id string, artist_id string")
+    etl.store_song_tables(spark, songs.selectExpr(*(f.name if f.name in songs.columns else f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in SONG_RECORD_SCHEMA)), root)
+    for first, last in ((1, 2), (3, 12)):
+        plays = [(datetime.date(2026, 11, day), "A song", "NextSong", 1_793_500_000_000 + day * 86_400_000, str(day)) for day in range(first, last + 1)]
+        rows = spark.createDataFrame(plays, "log_date date, song string, page string, ts bigint, userId string")
+        path = table_path(fresh_location(spark, "log"), "event_log")
+        rows.write.parquet(path)
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        counts = incremental.load_daily(spark, path, root)
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before)
+        assert {r.row_count for r in counts.collect()} == {last}
+    assert jobs_run[1] - jobs_run[0] <= 8 * 4
