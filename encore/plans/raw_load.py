@@ -7,19 +7,17 @@ partitions of its own, so a file that was stopped half-way is replaced when it i
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.operators.dimensions import song_plays, time_dimension, users_dimension
-from encore.operators.facts import FACT_COLUMNS, resolved_plays
+from encore.operators.dimensions import song_plays
 from encore.plans import etl
 from encore.plans.incremental import finished_names, mark_finished
+from encore.plans.portions import keep_apart, prepare_portions, store_portion
 from encore.schemas import EVENT_SCHEMA, SONG_RECORD_SCHEMA, SONGPLAYS_SCHEMA, TIME_PARTITIONS, TIME_SCHEMA, USERS_SCHEMA, struct_of
 from encore.sources import raw_json
-from encore.sources.tables import count_rows, fresh_location, materialize, path_exists, read_table, write_table
+from encore.sources.tables import count_rows, fresh_location, path_exists, read_table, write_table
 from encore.sources.versions import live_path
 
 REJECTED_SONGS = "rejected_songs"
@@ -63,8 +61,13 @@ def load_raw(spark: SparkSession, catalogue_files: DataFrame, log_lines: DataFra
 
 
 FILE = "log_file"
-#: Bits of a songplay_id below the file's number: 2**33 rows in each of 2**10 partitions.
-FILE_ID_BITS, FILE_TASKS = 43, 1 << 10
+#: Bits of a songplay_id below the file's number, which count the rows of a run.
+FILE_ID_BITS = 43
+
+
+def _mark(file_name: str) -> str:
+    """The name under which a file is recorded and its rows are kept."""
+    return file_name.replace("%", "%25").replace("/", "%2F")
 
 
 def load_daily_files(spark: SparkSession, log_lines: DataFrame, output_root: str) -> DataFrame:
@@ -74,45 +77,25 @@ def load_daily_files(spark: SparkSession, log_lines: DataFrame, output_root: str
     are loaded by the next run, and finished ones never again. Users and seconds are stored
     once, whatever number of files they are in; rejected lines are kept with their file.
     """
-    songs = materialize(etl.read_songs_table(spark, live_path(spark, output_root, etl.SONGS)))
     for name, schema, partitions in ((etl.USERS, USERS_SCHEMA, None), (etl.TIME, TIME_SCHEMA, TIME_PARTITIONS)):
         if not path_exists(spark, live_path(spark, output_root, name)):
             write_table(spark.createDataFrame([], schema), live_path(spark, output_root, name), partitions)
     done = finished_names(spark, output_root)
-    for file_name in sorted(r.file_name for r in log_lines.select("file_name").distinct().collect()):
-        mark = file_name.replace("%", "%25").replace("/", "%2F")
-        if mark not in done:
-            _load_file(spark, log_lines.where(F.col("file_name") == file_name), songs, output_root, mark, len(done))
-            mark_finished(spark, output_root, mark)
-            done.add(mark)
+    names = sorted(r.file_name for r in log_lines.select("file_name").distinct().collect())
+    if waiting := [name for name in names if _mark(name) not in done]:
+        arrived = _prepare_files(spark, log_lines.where(F.col("file_name").isin(waiting)), output_root)
+        for number, name in enumerate(waiting, len(done)):
+            store_portion(spark, arrived, output_root, FILE, _mark(name), number << FILE_ID_BITS)
+            mark_finished(spark, output_root, _mark(name))
     return read_table(spark, live_path(spark, output_root, etl.SONGPLAYS), SONGPLAYS_SCHEMA)
 
 
-def _load_file(spark: SparkSession, lines: DataFrame, songs: DataFrame, root: str, mark: str, number: int) -> None:
-    """Store what one file brings. Its number is that of the files finished before it."""
-    parsed = raw_json.parse_strict(lines, "line", EVENT_SCHEMA, LINE_SCHEMA.fieldNames()).persist()
-    plays = song_plays(raw_json.parsed_rows(parsed, [], EVENT_SCHEMA))
-
-    def store(rows: DataFrame, name: str, partitions: list[str]) -> None:
-        write_table(rows.withColumn(FILE, F.lit(mark)), live_path(spark, root, name), [*partitions, FILE], overwrite_partitions="dynamic")
-
-    def store_plays() -> None:
-        rows = resolved_plays(plays, songs)
-        tasks = min(FILE_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        numbered = materialize(rows.repartition(tasks, *FACT_COLUMNS).select((F.monotonically_increasing_id() + F.lit(number << FILE_ID_BITS)).alias("songplay_id"), *FACT_COLUMNS))
-        store(numbered, etl.SONGPLAYS, etl.SONGPLAYS_PARTITIONS)
-
-    def add(rows: DataFrame, name: str, schema: T.StructType, partitions: list[str] | None) -> None:
-        path = live_path(spark, root, name)
-        new = materialize(rows.subtract(read_table(spark, path, schema)))
-        write_table(new, path, partitions, mode="append")
-
-    with ThreadPoolExecutor(4) as pool:
-        for job in [
-            pool.submit(store_plays),
-            pool.submit(store, raw_json.rejected_rows(parsed, LINE_SCHEMA.fieldNames(), "line"), REJECTED_EVENTS, []),
-            pool.submit(add, users_dimension(plays), etl.USERS, USERS_SCHEMA, None),
-            pool.submit(add, time_dimension(plays), etl.TIME, TIME_SCHEMA, TIME_PARTITIONS),
-        ]:
-            job.result()
-    parsed.unpersist()
+def _prepare_files(spark: SparkSession, lines: DataFrame, output_root: str) -> dict[str, DataFrame]:
+    """What the lines of all these files add to each table, by file. Each line is parsed once."""
+    path = fresh_location(spark, "parsed")
+    raw_json.store_parsed(raw_json.parse_strict(lines, "line", EVENT_SCHEMA, LINE_SCHEMA.fieldNames()), path)
+    mark = F.replace(F.replace("file_name", F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+    events = raw_json.read_parsed(spark, path, LINE_SCHEMA, EVENT_SCHEMA).withColumn(FILE, mark)
+    rejected = raw_json.read_quarantine(spark, path, LINE_SCHEMA, "line").withColumn(FILE, mark)
+    songs = etl.read_songs_table(spark, live_path(spark, output_root, etl.SONGS))
+    return prepare_portions(spark, song_plays(events), songs, output_root, FILE) | {REJECTED_EVENTS: keep_apart(rejected, FILE)}
