@@ -321,6 +321,9 @@ def unmatched_play_titles(plays: DataFrame, songs: DataFrame) -> DataFrame:
     unmatched = plays.where(F.col("song").isNotNull()).join(
         exact_titles, F.col("song") == F.col("_exact"), "left_anti"
     )
+    # Almost every row is a group of its own when users are told apart, so grouping before the
+    # shuffle would only hold a whole input split in memory.
+    unmatched = unmatched.select("song", "artist", "userId").repartition("song", "artist", "userId")
     counted = unmatched.groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"), _distinct_known_users().alias("users")
     )

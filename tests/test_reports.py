@@ -2,8 +2,10 @@
 
 import pytest
 
-from encore.operators import reports
+from encore.operators import facts, reports
+from encore.operators.dimensions import song_plays
 from encore.plans import jobs
+from encore.schemas import EVENT_LOG_SCHEMA, SONG_RECORD_SCHEMA, SONGS_SCHEMA
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -44,3 +46,21 @@ def test_preview_time_in_order(spark, folder):
 def test_text_roundtrip_law(spark, folder):
     rows = jobs.timestamp_text_roundtrip(spark, folder).where("parsed <> start_time OR parsed IS NULL").count()
     assert rows == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_rows_are_sought_after_the_shuffle_only(spark):
+    events = spark.createDataFrame([], EVENT_LOG_SCHEMA)
+    plan = _plan(reports.event_dedup(events))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    plan = _plan(facts.strict_songplays(song_plays(events), spark.createDataFrame([], SONG_RECORD_SCHEMA)))
+    assert "Aggregate" not in plan.split("Exchange")[1].split("Join")[0]
+
+
+def test_unmatched_titles_are_grouped_after_the_shuffle_only(spark):
+    plays = song_plays(spark.createDataFrame([], EVENT_LOG_SCHEMA))
+    plan = _plan(reports.unmatched_play_titles(plays, spark.createDataFrame([], SONGS_SCHEMA)))
+    assert "Aggregate" not in plan.split("REPARTITION_BY_COL")[1].split("Join")[0]
