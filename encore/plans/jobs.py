@@ -461,8 +461,7 @@ def compact_songs_table(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_location(spark, "star")
     etl.etl_song_data(spark, song_records_path(folder), root)
     maintenance.compact_songs_table(spark, root)
-    # Read by Spark itself, so that the result names its files.
-    return read_live(spark, root, etl.SONGS, SONGS_SCHEMA).withColumn("artist_id", F.coalesce("artist_id", F.lit("")))
+    return maintenance.read_compacted_songs(spark, root).withColumn("artist_id", F.coalesce("artist_id", F.lit("")))
 
 
 def etl_incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,9 @@ from encore.operators.dimensions import song_plays
 from encore.operators.facts import songplays_fact
 from encore.plans.etl import SONGS
 from encore.schemas import SONGPLAYS_PARTITIONS, SONGPLAYS_SCHEMA, SONGS_PARTITIONS, SONGS_SCHEMA
+from encore.sources.folders import has_more_folders, local_folder, measure_folders
 from encore.sources.tables import read_table, table_path, write_table
-from encore.sources.versions import live_path, replace_tables
+from encore.sources.versions import live_path, read_live, replace_tables
 
 STRICT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
@@ -80,7 +81,8 @@ def compact_table(spark: SparkSession, root: str, name: str, schema, partition_b
     """
     path = live_path(spark, root, name)
     table = read_table(spark, path, schema, partition_by)
-    size, rows = _table_size(spark, path), table.count()
+    folder = local_folder(spark, path)
+    size, rows = measure_folders(spark, folder, partition_by) if folder else (_table_size(spark, path), table.count())
     per_file = max(1, int(target_file_bytes / max(1.0, size / max(1, rows))))
     replace_tables(spark, root, {name: lambda new: write_table(table, new, partition_by, one_task_per_directory=True, rows_per_file=per_file)})
 
@@ -94,3 +96,13 @@ def _table_size(spark: SparkSession, path: str) -> int:
 def compact_songs_table(spark: SparkSession, root: str) -> None:
     """Compact the songs table stored under ``root``, keeping its partitioning by year and artist_id."""
     compact_table(spark, root, SONGS, SONGS_SCHEMA, SONGS_PARTITIONS)
+
+
+def read_compacted_songs(spark: SparkSession, root: str, most_folders: int = 10_000) -> DataFrame:
+    """The songs stored under ``root``. With up to ``most_folders`` folders the result names its files.
+
+    Spark then reads them itself; the driver has to hold every file for that, so tasks list larger tables.
+    """
+    folder = local_folder(spark, live_path(spark, root, SONGS))
+    many = folder and has_more_folders(folder, len(SONGS_PARTITIONS), most_folders)
+    return read_live(spark, root, SONGS, SONGS_SCHEMA, SONGS_PARTITIONS if many else None)

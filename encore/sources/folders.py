@@ -16,7 +16,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -38,6 +38,17 @@ def local_folder(spark: SparkSession, path: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
+def has_more_folders(folder: str, levels: int, most: int) -> bool:
+    """Whether a table with so many ``levels`` of partition folders has more than ``most`` innermost ones."""
+
+    def innermost(place: str, below: int) -> Iterator[str]:
+        for entry in os.scandir(place):
+            if "=" in entry.name and entry.is_dir():
+                yield from innermost(entry.path, below - 1) if below > 1 else (entry.path,)
+
+    return next(islice(innermost(folder, levels), most, None), None) is not None
+
+
 def write_folders(df: DataFrame, path: str, folder: str, partition_by: list[str], rows_per_file: int | None = None) -> None:
     """Replace the table at ``path``, whose place on disk is ``folder``, with one file per partition folder.
 
@@ -92,17 +103,27 @@ def write_folders(df: DataFrame, path: str, folder: str, partition_by: list[str]
     arranged.mapInArrow(store, "nothing int").write.format("noop").mode("overwrite").save()
 
 
-def read_folders(spark: SparkSession, folder: str, schema: T.StructType, partition_by: list[str], rows_per_batch: int = 10_000) -> DataFrame:
-    """The rows of a table with partition folders on disk, listed and read by tasks."""
-    arrow = to_arrow_schema(schema)
-    columns = [name for name in schema.fieldNames() if name not in partition_by]
+def _places(spark: SparkSession, folder: str, partition_by: list[str], names_per_batch: int = 10_000) -> DataFrame:
+    """The innermost partition folders of a table on disk, listed by tasks and dealt out to them: (place)."""
 
     def inner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for outer in batch.column(0).to_pylist():
                 names = [f"{outer}/{entry.name}" for entry in os.scandir(f"{folder}/{outer}") if "=" in entry.name and entry.is_dir()]
-                for start in range(0, len(names), rows_per_batch):
-                    yield pa.RecordBatch.from_pydict({"place": names[start : start + rows_per_batch]})
+                for start in range(0, len(names), names_per_batch):
+                    yield pa.RecordBatch.from_pydict({"place": names[start : start + names_per_batch]})
+
+    outermost = [(entry.name,) for entry in os.scandir(folder) if "=" in entry.name and entry.is_dir()]
+    places = spark.createDataFrame(outermost, "place string")
+    for _ in partition_by[1:]:
+        places = places.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(inner, "place string")
+    return places.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def read_folders(spark: SparkSession, folder: str, schema: T.StructType, partition_by: list[str], rows_per_batch: int = 10_000) -> DataFrame:
+    """The rows of a table with partition folders on disk, listed and read by tasks."""
+    arrow = to_arrow_schema(schema)
+    columns = [name for name in schema.fieldNames() if name not in partition_by]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, held = [], 0
@@ -125,8 +146,20 @@ def read_folders(spark: SparkSession, folder: str, schema: T.StructType, partiti
         if tables:
             yield from pa.concat_tables(tables).combine_chunks().to_batches()
 
-    outermost = [(entry.name,) for entry in os.scandir(folder) if "=" in entry.name and entry.is_dir()]
-    places = spark.createDataFrame(outermost, "place string")
-    for _ in partition_by[1:]:
-        places = places.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(inner, "place string")
-    return places.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(rows, schema)
+    return _places(spark, folder, partition_by, rows_per_batch).mapInArrow(rows, schema)
+
+
+def measure_folders(spark: SparkSession, folder: str, partition_by: list[str]) -> tuple[int, int]:
+    """The bytes and rows of a table with partition folders on disk, from what its files say of themselves."""
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = rows = 0
+        for batch in batches:
+            for place in batch.column(0).to_pylist():
+                for entry in os.scandir(f"{folder}/{place}"):
+                    if entry.name[0] not in "_.":
+                        size, rows = size + entry.stat().st_size, rows + pq.read_metadata(entry.path).num_rows
+        yield pa.RecordBatch.from_pydict({"size": [size], "rows": [rows]})
+
+    total = _places(spark, folder, partition_by).mapInArrow(sizes, "size long, rows long").agg(F.sum("size"), F.sum("rows")).first()
+    return total[0] or 0, total[1] or 0

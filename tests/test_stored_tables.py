@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from encore.operators import dimensions, facts
 from encore.plans import etl, incremental, jobs, maintenance, upkeep
-from encore.schemas import SONG_RECORD_SCHEMA, SONGPLAYS_SCHEMA, SONGS_SCHEMA
+from encore.schemas import SONG_RECORD_SCHEMA, SONGPLAYS_SCHEMA, SONGS_PARTITIONS, SONGS_SCHEMA
+from encore.sources.folders import local_folder, measure_folders
 from encore.sources.tables import fresh_location, read_table, table_path, write_table
 from encore.sources.versions import live_path, read_live, replace_tables
 from tests.compare import assert_same_rows, duckdb_result
@@ -110,6 +111,19 @@ def test_compaction_one_file_per_directory(spark, folder):
         assert len(data) <= 1, dirpath
 
 
+def test_compacted_songs_in_many_folders_are_listed_by_tasks(spark, odd_folder):
+    root = fresh_location(spark, "star")
+    etl.etl_song_data(spark, jobs.song_records_path(odd_folder), root)
+    by_spark = maintenance.read_compacted_songs(spark, root)
+    by_tasks = maintenance.read_compacted_songs(spark, root, most_folders=1)
+    assert by_spark.inputFiles() and by_tasks.inputFiles() == []
+    assert sorted(map(str, by_tasks.collect())) == sorted(map(str, by_spark.collect())) != []
+    folder = local_folder(spark, root + "/songs")
+    size, rows = measure_folders(spark, folder, SONGS_PARTITIONS)
+    files = [os.path.join(place, f) for place, _, names in os.walk(folder) for f in names if f.endswith(".parquet") and f[0] not in "_."]
+    assert (size, rows) == (sum(map(os.path.getsize, files)), by_spark.count())
+
+
 def test_daily_load_resumes_without_loss_or_repeats(spark, odd_folder, monkeypatch):
     root = fresh_location(spark, "daily")
     etl.etl_song_data(spark, jobs.song_records_path(odd_folder), root)
